@@ -41,6 +41,18 @@ def parse_payload(text: Column | str, ddl: str = CLICK_EVENT_DDL) -> Column:
     return F.when(text.rlike(OBJECT_PATTERN), parsed)
 
 
+def is_object(text: Column | str) -> Column:
+    """True when the text is exactly one well-formed JSON object.
+
+    Parsed with every field as text, so only the syntax can fail, not a type;
+    ``{}`` is well-formed.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"}
+    probe = F.from_json(text, "_corrupt_record STRING", options)
+    return F.coalesce(text.rlike(OBJECT_PATTERN) & probe["_corrupt_record"].isNull(), F.lit(False))
+
+
 def event_time(text: Column | str) -> Column:
     """ISO-8601 text to a timestamp; text without an offset is read as UTC.
 

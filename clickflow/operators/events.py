@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.payload import (
     event_time,
+    is_object,
     minute_of_hour,
     parse_payload,
     payload_text,
@@ -57,7 +58,7 @@ def quarantine_reason(decoded_value: str = "value") -> F.Column:
     text = payload_text(decoded_value)
     return (
         F.when(F.col(decoded_value).isNull() | (F.length(F.col(decoded_value)) == 0), F.lit("empty"))
-        .when(F.col("event").isNull(), F.lit("malformed"))
+        .when(~is_object(text), F.lit("malformed"))
         .when(
             F.col("event.user_id").isNull()
             | F.col("event.product_id").isNull()
