@@ -49,3 +49,12 @@ def shared_dir(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, unused path under the shared folder, one per run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def local_path(path: str) -> str:
+    """A ``file:`` URI as a plain path, for libraries that open files themselves."""
+    if path.startswith("file://"):
+        return path[len("file://"):]
+    if path.startswith("file:"):
+        return path[len("file:"):]
+    return path

@@ -14,6 +14,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path the file stream source accepts: a lone file becomes a one-file glob.
+
+    The stream source watches folders; a single file is given as a glob that
+    matches only itself.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(hpath):
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_table_stream(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -25,4 +39,4 @@ def read_table_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return reader.parquet(stream_path(spark, path))

@@ -68,4 +68,6 @@ def file_topic_stream(
     reader = spark.readStream.schema(MESSAGE_DDL)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    from clickflow.sources.tables import stream_path
+
+    return reader.parquet(stream_path(spark, path))
