@@ -127,6 +127,10 @@ def activity_job(
     """
     spark = messages.sparkSession
     use_rocksdb_state(spark)
+    # An idle trigger would otherwise run a batch without data that moves the
+    # watermark on; after a stop and restart the backlog would then meet a
+    # later watermark than in an uninterrupted run.
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     plan = activity_counts_stream(messages, products, delay, size)
 
     def each(df: DataFrame, batch_id: int) -> None:
