@@ -134,3 +134,14 @@ def upserted_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
     target = read_table(spark, base_dir, "activity_counts").select(*ACTIVITY_COLUMNS)
     return merge_counts(target, activity_batch(spark, base_dir))
+
+
+def activity_from_latest(messages: DataFrame, products: DataFrame, started_at) -> DataFrame:
+    """The table the live job leaves when started at ``started_at`` from the latest offset.
+
+    Starting from the latest offset skips the backlog: only messages the broker
+    appends after the start are read, and batches are numbered from the start.
+    Live, pass ``kafka_options(..., starting_offsets="latest")``.
+    """
+    arrived = messages.where(F.col("timestamp") > F.lit(started_at))
+    return fold_changes(change_feed_from(arrived, products))
