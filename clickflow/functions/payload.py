@@ -16,8 +16,8 @@ from clickflow.schemas import CLICK_EVENT_DDL
 ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
 ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
-# One JSON object and nothing after it (whitespace aside).
-OBJECT_PATTERN = r"^\s*\{[\s\S]*\}\s*$"
+# JSON whitespace, trimmed before checking that the text is braced.
+JSON_WHITESPACE = " \t\r\n"
 
 JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
 
@@ -38,19 +38,33 @@ def parse_payload(text: Column | str, ddl: str = CLICK_EVENT_DDL) -> Column:
     """
     text = F.col(text) if isinstance(text, str) else text
     parsed = F.from_json(text, ddl, JSON_OPTIONS)
-    return F.when(text.rlike(OBJECT_PATTERN), parsed)
+    return F.when(braced(text), parsed)
 
 
-def is_object(text: Column | str) -> Column:
+def braced(text: Column) -> Column:
+    """Text that starts with '{' and ends with '}', JSON whitespace aside.
+
+    A cheap guard against trailing text after an object, which the JSON
+    reader would otherwise ignore.
+    """
+    core = F.btrim(text, F.lit(JSON_WHITESPACE))
+    return core.startswith("{") & core.endswith("}")
+
+
+def is_object(text: Column | str, flagged: Column | None = None) -> Column:
     """True when the text is exactly one well-formed JSON object.
 
     Parsed with every field as text, so only the syntax can fail, not a type;
-    ``{}`` is well-formed.
+    ``{}`` is well-formed. ``flagged``, when given, is the corrupt-record flag
+    of a typed parse of the same text: only flagged rows (a bad type or bad
+    syntax) need the second parse.
     """
     text = F.col(text) if isinstance(text, str) else text
     options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"}
-    probe = F.from_json(text, "_corrupt_record STRING", options)
-    return F.coalesce(text.rlike(OBJECT_PATTERN) & probe["_corrupt_record"].isNull(), F.lit(False))
+    probe = F.from_json(text, "_corrupt_record STRING", options)["_corrupt_record"].isNull()
+    if flagged is not None:
+        probe = F.when(flagged, probe).otherwise(F.lit(True))
+    return F.coalesce(braced(text) & probe, F.lit(False))
 
 
 def event_time(text: Column | str) -> Column:

@@ -49,46 +49,46 @@ def decode_raw_time(messages: DataFrame, keep_cols: list[str] | None = None) ->
     return with_payload(messages).select(*(keep_cols or []), "event.*")
 
 
-def quarantine_reason(decoded_value: str = "value") -> F.Column:
-    """Why a message cannot become a complete event; null when it can.
+def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split messages into (complete decoded events, rejected messages).
 
-    The first that applies: ``empty`` (null or no bytes), ``malformed`` (not one
-    well-formed object), ``field`` (an id or the action is null) or ``time``.
+    Rejected rows carry ``topic, partition, offset, timestamp, reason,
+    payload``; complete events are the ``decode_messages`` rows with all four
+    fields set. The reason is the first that applies: ``empty`` (null or no
+    bytes), ``malformed`` (not one well-formed object), ``field`` (an id or
+    the action is null) or ``time``. Both sides come from one typed parse;
+    only rows it flags as corrupt are parsed again to tell bad syntax from a
+    bad field type.
     """
-    text = payload_text(decoded_value)
-    return (
-        F.when(F.col(decoded_value).isNull() | (F.length(F.col(decoded_value)) == 0), F.lit("empty"))
-        .when(~is_object(text), F.lit("malformed"))
+    text = payload_text("value")
+    ddl = CLICK_EVENT_DDL + ", _corrupt_record STRING"
+    options = {"allowSingleQuotes": "true", "mode": "PERMISSIVE",
+               "columnNameOfCorruptRecord": "_corrupt_record"}
+    checked = messages.withColumn("__text", text).withColumn(
+        "event", F.from_json(F.col("__text"), ddl, options)
+    ).withColumn("event_timestamp", event_time(F.col("event.event_timestamp")))
+    flagged = F.col("event._corrupt_record").isNotNull()
+    reason = (
+        F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty"))
+        .when(~is_object(F.col("__text"), flagged), F.lit("malformed"))
         .when(
             F.col("event.user_id").isNull()
             | F.col("event.product_id").isNull()
             | F.col("event.action").isNull(),
             F.lit("field"),
         )
-        .when(event_time(F.col("event.event_timestamp")).isNull(), F.lit("time"))
-        .otherwise(F.lit(None).cast("string"))
-        .alias("reason")
-    ), text
-
-
-def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split messages into (complete decoded events, rejected messages).
-
-    Rejected rows carry ``topic, partition, offset, timestamp, reason,
-    payload``; complete events are the ``decode_messages`` rows with all four
-    fields set. Both sides come from one decode of the payload.
-    """
-    reason, text = quarantine_reason()
-    checked = with_payload(messages).withColumn("reason", reason)
+        .when(F.col("event_timestamp").isNull(), F.lit("time"))
+    )
+    checked = checked.withColumn("reason", reason)
     rejected = checked.where(F.col("reason").isNotNull()).select(
-        *POSITION_COLUMNS, "reason", text.alias("payload")
+        *POSITION_COLUMNS, "reason", F.col("__text").alias("payload")
     )
     complete = checked.where(F.col("reason").isNull()).select(
         *POSITION_COLUMNS,
         F.col("event.user_id").alias("user_id"),
         F.col("event.product_id").alias("product_id"),
         F.col("event.action").alias("action"),
-        event_time(F.col("event.event_timestamp")).alias("event_timestamp"),
+        "event_timestamp",
     )
     return complete, rejected
 

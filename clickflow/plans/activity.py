@@ -88,7 +88,7 @@ def change_feed_from(
 def activity_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The changed window counts each batch of the live job upserts."""
     use_utc(spark)
-    return change_feed_from(read_table(spark, base_dir, "messages"), read_table(spark, base_dir, "products"))
+    return change_feed_from(read_table(spark, base_dir, "messages", spread=True), read_table(spark, base_dir, "products"))
 
 
 def activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 def activity_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch form of the job's counts over the whole topic, with no lateness rule."""
     use_utc(spark)
-    return activity_from(read_table(spark, base_dir, "messages"), read_table(spark, base_dir, "products"))
+    return activity_from(read_table(spark, base_dir, "messages", spread=True), read_table(spark, base_dir, "products"))
 
 
 def busiest_groups_per_window(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -70,7 +70,7 @@ def replay_safe_write(spark: SparkSession, base_dir: str, trigger_seconds: int =
     use_utc(spark)
     location = location or new_location(spark, "by-batch")
     events = prepared_from_messages(
-        with_batches(read_table(spark, base_dir, "messages"), trigger_seconds), keep_cols=["batch_id"]
+        with_batches(read_table(spark, base_dir, "messages", spread=True), trigger_seconds), keep_cols=["batch_id"]
     )
     for _ in range(runs):
         (events.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

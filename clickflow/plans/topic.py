@@ -24,7 +24,7 @@ from clickflow.streaming.replay import (
 
 def messages_of(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, "messages")
+    return read_table(spark, base_dir, "messages", spread=True)
 
 
 def decode_messages_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ SLIDING_SLIDE = "5 minutes"
 
 def messages_of(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, "messages")
+    return read_table(spark, base_dir, "messages", spread=True)
 
 
 def prepared(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,9 +9,23 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """The current contents of table ``name`` stored under ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, spread: bool = False) -> DataFrame:
+    """The current contents of table ``name`` stored under ``base_dir``.
+
+    With ``spread``, a table whose files give fewer scan tasks than the
+    cluster has cores (a small file with one row group) is spread evenly over
+    them before any per-row work; a large table is left as it is scanned.
+    """
+    df = spark.read.parquet(table_path(base_dir, name))
+    return spread_rows(df) if spread else df
+
+
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the default parallelism if it has fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_path(spark: SparkSession, path: str) -> str:
