@@ -145,3 +145,11 @@ def activity_from_latest(messages: DataFrame, products: DataFrame, started_at) -
     """
     arrived = messages.where(F.col("timestamp") > F.lit(started_at))
     return fold_changes(change_feed_from(arrived, products))
+
+
+# DuckDB statements of the same answers, over a view named activity_counts.
+ACTIVITY_WITHOUT_USER_1_SQL = "SELECT * FROM activity_counts WHERE user_id <> 1 ORDER BY count DESC"
+ACTIVITY_OF_USER_18_PRODUCT_44_VIEW_SQL = (
+    "SELECT * FROM activity_counts WHERE user_id = 18 AND product_id = 44 AND action = 'view' "
+    "ORDER BY count DESC"
+)

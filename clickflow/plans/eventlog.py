@@ -40,3 +40,34 @@ def new_keys_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def replayed_versions_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return replayed_versions(event_log_of(spark, base_dir))
+
+
+# DuckDB statements of the same answers, over a view named event_log.
+ROWS_AS_OF_VERSION_2_SQL = "SELECT * FROM event_log WHERE version <= 2"
+COUNT_AS_OF_VERSION_2_SQL = "SELECT count(*) AS count FROM event_log WHERE version <= 2"
+VERSION_HISTORY_SQL = (
+    "SELECT version, min(committed_at) AS committed_at, count(*) AS rows "
+    "FROM event_log GROUP BY version ORDER BY version DESC"
+)
+FIRST_VERSION_OF_EACH_KEY_SQL = (
+    "SELECT min(version) AS version, user_id, product_id, action "
+    "FROM event_log GROUP BY user_id, product_id, action"
+)
+REPLAYED_VERSIONS_SQL = """
+WITH pairs AS (
+  SELECT version, user_id, product_id, action, event_timestamp, minute, second, count(*) AS mult
+  FROM event_log GROUP BY ALL),
+sizes AS (SELECT version, count(*) AS pairs, sum(mult) AS rows FROM pairs GROUP BY version),
+matched AS (
+  SELECT a.version, count(*) AS matched FROM pairs a JOIN pairs b
+    ON b.version = a.version - 1 AND a.mult = b.mult
+   AND a.user_id IS NOT DISTINCT FROM b.user_id AND a.product_id IS NOT DISTINCT FROM b.product_id
+   AND a.action IS NOT DISTINCT FROM b.action AND a.event_timestamp IS NOT DISTINCT FROM b.event_timestamp
+   AND a.minute IS NOT DISTINCT FROM b.minute AND a.second IS NOT DISTINCT FROM b.second
+  GROUP BY a.version)
+SELECT s.version, s.rows FROM sizes s JOIN matched m USING (version)
+JOIN sizes p ON p.version = s.version - 1
+WHERE m.matched = s.pairs AND p.pairs = s.pairs
+"""
+ALL_EVENT_LOG_ROWS_SQL = "SELECT * FROM event_log"
+ROWS_PER_ACTION_SQL = "SELECT action, count(*) AS count FROM event_log GROUP BY action"

@@ -113,3 +113,11 @@ def append_widened(spark: SparkSession, location: str, rows: DataFrame) -> DataF
 def greatest_version(log: DataFrame) -> int:
     """The greatest version in the table, -1 when it is empty (one aggregated value)."""
     return int(log.agg(F.coalesce(F.max("version"), F.lit(-1)).alias("v")).first()["v"])
+
+
+# DuckDB statements of the same answers. A table partitioned by action stores
+# an empty action as null.
+ACTIVITY_PARTITIONED_ROWS_SQL = (
+    "SELECT * REPLACE (nullif(action, '') AS action) FROM activity_counts"
+)
+PURCHASE_ROWS_SQL = "SELECT * FROM activity_counts WHERE action = 'purchase'"

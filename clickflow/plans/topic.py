@@ -116,3 +116,12 @@ def view_purchase_pairs(events: DataFrame, within_seconds: int) -> DataFrame:
         & (F.col("purchase_time") <= F.col("view_time") + F.expr(f"INTERVAL {within_seconds} SECONDS"))
     )
     return pairs.select("user_id", "product_id", "view_time", "purchase_time")
+
+
+# DuckDB statement of the same answer, over a view named messages.
+REDELIVERED_KEYS_SQL = """
+SELECT CAST(key AS VARCHAR) AS key, count(*) AS copies,
+       count(DISTINCT value) + max(CASE WHEN value IS NULL THEN 1 ELSE 0 END) AS distinct_values,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM messages WHERE key IS NOT NULL GROUP BY key HAVING count(*) >= 2
+"""
