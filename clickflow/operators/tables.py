@@ -149,15 +149,15 @@ def compacted_file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -
     return max(1, math.ceil(size / target_bytes))
 
 
-def compact_partitioned(df: DataFrame, location: str, partition_col: str = "action",
-                        target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Rewrite a partitioned table into about one file per target size per partition.
+def compact_partitioned(df: DataFrame, location: str, partition_col: str = "action") -> None:
+    """Rewrite a partitioned table into few, large files per partition.
 
-    A rebalance on the partition column lets adaptive execution size the
-    write tasks, so each partition gets few, large files.
+    The rebalance hint groups rows by the partition column and lets adaptive
+    execution size the write tasks (``spark.sql.adaptive.advisoryPartitionSizeInBytes``):
+    small partitions share a task and a dominant action (most rows are views)
+    is split over many tasks instead of written by one.
     """
-    n = compacted_file_count(df, target_bytes)
-    (df.repartition(n, partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("overwrite")
      .partitionBy(partition_col).parquet(location))
 
 
@@ -187,10 +187,11 @@ def compact_versions(log: DataFrame, location: str, target_bytes: int = TARGET_F
 
     Rows are range-partitioned and sorted on ``version``, so every file covers
     a contiguous run of versions and its min/max statistics let an as-of read
-    skip the files of later versions.
+    skip the files of later versions. Event time breaks ties in the range key,
+    so one very large version is split over several files.
     """
     n = compacted_file_count(log, target_bytes)
-    (log.repartitionByRange(n, "version").sortWithinPartitions("version")
+    (log.repartitionByRange(n, "version", "event_timestamp").sortWithinPartitions("version")
      .write.mode("overwrite").parquet(location))
 
 
@@ -220,7 +221,9 @@ def zorder_versions(log: DataFrame, location: str, cols: list[str],
     """
     n = max(min_files, compacted_file_count(log, target_bytes))
     z = z_value(cols)
-    (log.withColumn("__z", z).repartitionByRange(n, "__z").sortWithinPartitions("__z")
+    # The row's event time breaks ties, so one hot (user, product) pair can
+    # still be split over several files.
+    (log.withColumn("__z", z).repartitionByRange(n, "__z", "event_timestamp").sortWithinPartitions("__z")
      .drop("__z").write.mode("overwrite").parquet(location))
 
 

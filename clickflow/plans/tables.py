@@ -73,7 +73,7 @@ def replay_safe_write(spark: SparkSession, base_dir: str, trigger_seconds: int =
         with_batches(read_table(spark, base_dir, "messages", spread=True), trigger_seconds), keep_cols=["batch_id"]
     )
     for _ in range(runs):
-        (events.repartition("batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (events.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(location))
     return spark.read.parquet(location).select(*PREPARED_COLUMNS, F.col("batch_id").cast("bigint"))
 
