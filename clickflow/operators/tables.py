@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_DDL, ACTIVITY_KEY, EVENT_LOG_COLUMNS
@@ -104,17 +104,22 @@ def upsert_into_table(spark: SparkSession, location: str, incoming: DataFrame,
     """Merge ``incoming`` into the activity table at ``location`` in place.
 
     Only partitions that ``incoming`` touches are rewritten (dynamic partition
-    overwrite). The merged rows are checkpointed to the shared folder first,
-    since a Parquet path cannot be overwritten while it is being read.
+    overwrite). The merged rows are first written to a table of their own in
+    the shared folder, since a Parquet path cannot be overwritten while it is
+    being read.
     """
+    from clickflow.session import new_location
+
     target = spark.read.schema(ACTIVITY_DDL).parquet(location)
     touched = incoming.select(partition_col).distinct()
     merged = merge_counts(target, incoming)
     merged = merged.join(
         touched, merged[partition_col].eqNullSafe(touched[partition_col]), "left_semi"
-    ).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(location))
+    )
+    staged = new_location(spark, "merged")
+    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
+    (spark.read.schema(ACTIVITY_DDL).parquet(staged).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(location))
 
 
 def fold_changes(changes: DataFrame, keys: list[str] | None = None,
@@ -123,18 +128,15 @@ def fold_changes(changes: DataFrame, keys: list[str] | None = None,
 
     A key with every part non-null keeps its latest row (updates replace the
     count); a key with a null part never matches on upsert, so each of its
-    change rows stays a row of its own.
+    change rows stays a row of its own. One shuffle on the key serves both.
     """
     keys = keys or ACTIVITY_KEY
     complete = F.lit(True)
     for k in keys:
         complete = complete & F.col(k).isNotNull()
-    full = changes.where(complete)
-    latest = full.groupBy(*keys).agg(
-        F.max_by(F.struct(*[c for c in ACTIVITY_COLUMNS if c not in keys]), F.col(order_col)).alias("v")
-    ).select(*keys, "v.*")
-    partial = changes.where(~complete)
-    return latest.select(*ACTIVITY_COLUMNS).unionByName(partial.select(*ACTIVITY_COLUMNS))
+    latest = F.max(order_col).over(Window.partitionBy(*keys))
+    kept = changes.withColumn("__latest", latest).where(~complete | (F.col(order_col) == F.col("__latest")))
+    return kept.select(*ACTIVITY_COLUMNS)
 
 
 def file_count(df: DataFrame) -> int:

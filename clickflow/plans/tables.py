@@ -34,11 +34,14 @@ def activity_partitioned_write(spark: SparkSession, base_dir: str, name: str = "
 def compact_activity_table(spark: SparkSession, location: str) -> DataFrame:
     """Rewrite the activity table at ``location`` into few files per action partition.
 
-    The rows are checkpointed to the shared folder first, which cuts the read
-    of ``location`` out of the plan before the folder is overwritten.
+    The rows are first copied, compacted, to a table of their own in the
+    shared folder, which cuts the read of ``location`` out of the plan before
+    the folder is overwritten with that copy.
     """
-    rows = spark.read.schema(ACTIVITY_DDL).parquet(location).checkpoint(eager=True)
-    compact_partitioned(rows, location)
+    staged = new_location(spark, "compacted")
+    compact_partitioned(spark.read.schema(ACTIVITY_DDL).parquet(location), staged)
+    (spark.read.schema(ACTIVITY_DDL).parquet(staged).write.mode("overwrite")
+     .partitionBy("action").parquet(location))
     return spark.read.schema(ACTIVITY_DDL).parquet(location).select(*ACTIVITY_COLUMNS)
 
 
