@@ -30,8 +30,13 @@ def create_partitioned_table(
 ) -> None:
     """Drop any old definition of ``name`` and create it empty at ``location``.
 
-    Dropping an external table leaves its files alone.
+    Only an external definition is dropped, which leaves its files alone; a
+    managed table of that name (whose drop would delete data) is refused.
     """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind and kind.upper() == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop it yourself to replace it")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({ddl}) USING PARQUET "
@@ -100,26 +105,24 @@ def merge_counts(target: DataFrame, incoming: DataFrame, keys: list[str] | None
 
 
 def upsert_into_table(spark: SparkSession, location: str, incoming: DataFrame,
-                      partition_col: str = "action") -> None:
-    """Merge ``incoming`` into the activity table at ``location`` in place.
+                      partition_col: str = "action", name: str | None = None) -> str:
+    """Merge ``incoming`` into the activity table at ``location``; return the new version's location.
 
-    Only partitions that ``incoming`` touches are rewritten (dynamic partition
-    overwrite). The merged rows are first written to a table of their own in
-    the shared folder, since a Parquet path cannot be overwritten while it is
-    being read.
+    The merged table is written, partitioned by ``partition_col``, to a new
+    location in the shared folder (copy on write): readers of the old
+    location are never disturbed, and no file is deleted. With ``name``, the
+    catalog table is pointed at the new version.
     """
     from clickflow.session import new_location
 
     target = spark.read.schema(ACTIVITY_DDL).parquet(location)
-    touched = incoming.select(partition_col).distinct()
     merged = merge_counts(target, incoming)
-    merged = merged.join(
-        touched, merged[partition_col].eqNullSafe(touched[partition_col]), "left_semi"
-    )
-    staged = new_location(spark, "merged")
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staged)
-    (spark.read.schema(ACTIVITY_DDL).parquet(staged).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(location))
+    new = new_location(spark, "activity-version")
+    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(new)
+    if name:
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
+        spark.catalog.refreshTable(name)
+    return new
 
 
 def fold_changes(changes: DataFrame, keys: list[str] | None = None,
@@ -152,14 +155,14 @@ def compacted_file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -
 
 
 def compact_partitioned(df: DataFrame, location: str, partition_col: str = "action") -> None:
-    """Rewrite a partitioned table into few, large files per partition.
+    """Write ``df`` to a new ``location`` as few, large files per partition.
 
     The rebalance hint groups rows by the partition column and lets adaptive
     execution size the write tasks (``spark.sql.adaptive.advisoryPartitionSizeInBytes``):
     small partitions share a task and a dominant action (most rows are views)
     is split over many tasks instead of written by one.
     """
-    (df.hint("rebalance", partition_col).write.mode("overwrite")
+    (df.hint("rebalance", partition_col).write.mode("errorifexists")
      .partitionBy(partition_col).parquet(location))
 
 
@@ -194,7 +197,7 @@ def compact_versions(log: DataFrame, location: str, target_bytes: int = TARGET_F
     """
     n = compacted_file_count(log, target_bytes)
     (log.repartitionByRange(n, "version", "event_timestamp").sortWithinPartitions("version")
-     .write.mode("overwrite").parquet(location))
+     .write.mode("errorifexists").parquet(location))
 
 
 def z_value(cols: list[str], bits: int = 31) -> Column:
@@ -226,7 +229,7 @@ def zorder_versions(log: DataFrame, location: str, cols: list[str],
     # The row's event time breaks ties, so one hot (user, product) pair can
     # still be split over several files.
     (log.withColumn("__z", z).repartitionByRange(n, "__z", "event_timestamp").sortWithinPartitions("__z")
-     .drop("__z").write.mode("overwrite").parquet(location))
+     .drop("__z").write.mode("errorifexists").parquet(location))
 
 
 def new_keys_per_version(log: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,17 +34,14 @@ def activity_partitioned_write(spark: SparkSession, base_dir: str, name: str = "
 
 
 def compact_activity_table(spark: SparkSession, location: str) -> DataFrame:
-    """Rewrite the activity table at ``location`` into few files per action partition.
+    """The activity table at ``location`` rewritten into few files per action partition.
 
-    The rows are first copied, compacted, to a table of their own in the
-    shared folder, which cuts the read of ``location`` out of the plan before
-    the folder is overwritten with that copy.
+    The compacted version goes to a new location in the shared folder; the
+    old files are left for whoever owns them to remove.
     """
-    staged = new_location(spark, "compacted")
-    compact_partitioned(spark.read.schema(ACTIVITY_DDL).parquet(location), staged)
-    (spark.read.schema(ACTIVITY_DDL).parquet(staged).write.mode("overwrite")
-     .partitionBy("action").parquet(location))
-    return spark.read.schema(ACTIVITY_DDL).parquet(location).select(*ACTIVITY_COLUMNS)
+    compacted = new_location(spark, "activity-compacted")
+    compact_partitioned(spark.read.schema(ACTIVITY_DDL).parquet(location), compacted)
+    return spark.read.schema(ACTIVITY_DDL).parquet(compacted).select(*ACTIVITY_COLUMNS)
 
 
 def compact_table(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
@@ -66,19 +65,21 @@ def replay_safe_write(spark: SparkSession, base_dir: str, trigger_seconds: int =
                       location: str | None = None, runs: int = 1) -> DataFrame:
     """Prepared events written under the batch id a live trigger gives them.
 
-    Each batch id is its own partition, replaced with dynamic partition
-    overwrite, so writing the batches again (``runs`` times in all, as after
-    a replay) leaves one copy of each row.
+    Every write of a batch is tagged with a new write id and only the last
+    write of each batch is read, so writing the batches again (``runs`` times
+    in all, as after a replay) leaves one copy of each row.
     """
+    from clickflow.streaming.sinks import latest_writes
+
     use_utc(spark)
     location = location or new_location(spark, "by-batch")
     events = prepared_from_messages(
         with_batches(read_table(spark, base_dir, "messages", spread=True), trigger_seconds), keep_cols=["batch_id"]
     )
     for _ in range(runs):
-        (events.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(location))
-    return spark.read.parquet(location).select(*PREPARED_COLUMNS, F.col("batch_id").cast("bigint"))
+        (events.withColumn("write_id", F.lit(time.time_ns() // 1000).cast("bigint"))
+         .write.mode("append").parquet(location))
+    return latest_writes(spark.read.parquet(location)).select(*PREPARED_COLUMNS, F.col("batch_id").cast("bigint"))
 
 
 def version_appends(messages: DataFrame, base_version: int,

@@ -39,21 +39,37 @@ def append_parquet(path: str, partition_by: list[str] | None = None) -> BatchFn:
     return write
 
 
-def replay_safe_parquet(path: str, batch_col: str = "batch_id", extra_partitions: list[str] | None = None) -> BatchFn:
-    """Write each batch under its batch id, so a replayed batch replaces its own output.
-
-    Uses dynamic partition overwrite: only the partitions of this batch id
-    are replaced; earlier batches are never rewritten.
+def replay_safe_parquet(path: str, batch_col: str = "batch_id",
+                        extra_partitions: list[str] | None = None) -> BatchFn:
+    """Write each batch under its batch id so that a replayed batch replaces its own output.
+
+    Every write appends its rows tagged with the batch id and a write id that
+    grows with each write; ``latest_writes`` keeps, per batch id, the rows of
+    its last write. Nothing is ever deleted or rewritten, and a write that
+    fails before its commit leaves no files.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        (df.withColumn(batch_col, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*(extra_partitions or []), batch_col).parquet(path))
+        writer = (df.withColumn(batch_col, F.lit(batch_id).cast("bigint"))
+                  .withColumn("write_id", F.lit(time.time_ns() // 1000).cast("bigint"))
+                  .write.mode("append"))
+        if extra_partitions:
+            writer = writer.partitionBy(*extra_partitions)
+        writer.parquet(path)
 
     return write
 
 
+def latest_writes(df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
+    """Rows of the last write of each batch id (see ``replay_safe_parquet``).
+
+    The last write id per batch is a small aggregate joined back, so a large
+    batch is never gathered into one task.
+    """
+    last = df.groupBy(batch_col).agg(F.max("write_id").alias("write_id"))
+    return df.join(last, [batch_col, "write_id"], "left_semi").drop("write_id")
+
+
 def insert_into_table(name: str) -> BatchFn:
     """Append each batch to a catalog table, matching columns by name."""
 
@@ -153,9 +169,16 @@ class JsonLinesWriter:
 def upsert_change_log(location: str) -> BatchFn:
     """Upsert sink for cumulative counts, as a log of changes per batch.
 
-    Each batch's changed rows are stored under ``action=<a>/batch_id=<n>``
-    with dynamic partition overwrite, so the cost of a batch is the size of
-    its changes, never of the table, and a replayed batch replaces itself.
-    ``clickflow.operators.tables.fold_changes`` reads the upserted table.
+    Each batch's changed rows are appended under ``action=<a>`` with their
+    batch id, so the cost of a batch is the size of its changes, never of the
+    table, and a replayed batch replaces itself. ``read_upserted`` reads the
+    upserted table.
     """
     return replay_safe_parquet(location, "batch_id", extra_partitions=["action"])
+
+
+def read_upserted(spark, location: str) -> DataFrame:
+    """The activity table that an ``upsert_change_log`` sink holds."""
+    from clickflow.operators.tables import fold_changes
+
+    return fold_changes(latest_writes(spark.read.parquet(location)))

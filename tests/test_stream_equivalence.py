@@ -15,7 +15,7 @@ from clickflow.plans.activity import change_feed_from
 from clickflow.sources.dimension import product_dimension
 from clickflow.sources.topic import file_topic_stream
 from clickflow.streaming import jobs
-from clickflow.streaming.sinks import upsert_change_log
+from clickflow.streaming.sinks import read_upserted, upsert_change_log
 
 D = dt.datetime(2024, 1, 1)
 BASE = dt.datetime(2024, 1, 1, 13, 0, 0)
@@ -87,7 +87,7 @@ def test_live_job_matches_replay_and_edge_cases(spark, topic_folder):
         tempfile.mkdtemp(prefix="ck-"), "available_now", show=False,
     )
     jobs.drain(q, 600)
-    live = fold_changes(spark.read.parquet(table))
+    live = read_upserted(spark, table)
     replay = fold_changes(change_feed_from(spark.read.parquet(topic_folder), products))
     assert spark_bag(live) == spark_bag(replay)
     assert spark_bag(live) == spark_bag(spark.createDataFrame(expected_rows(), live.schema))
@@ -129,5 +129,5 @@ def test_restart_resumes_without_loss(spark, topic_folder):
         os.utime(dst, (st.st_mtime, st.st_mtime))
     jobs.drain(jobs.activity_job(file_topic_stream(spark, partial, 1), products, upsert_change_log(table),
                                  ck, "available_now", show=False), 600)
-    live = fold_changes(spark.read.parquet(table))
+    live = read_upserted(spark, table)
     assert spark_bag(live) == spark_bag(spark.createDataFrame(expected_rows(), live.schema))
