@@ -72,7 +72,12 @@ def window_value_stats_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_drop_counts(spark: SparkSession, base_dir: str,
                      trigger_seconds: int = JOB_TRIGGER_SECONDS, delay: str = JOB_DELAY) -> DataFrame:
     """Per batch of the live job: messages read and events the watermark dropped."""
-    decoded = decode_messages(messages_of(spark, base_dir), keep=["timestamp"])
+    return late_drop_counts_from(messages_of(spark, base_dir), trigger_seconds, delay)
+
+
+def late_drop_counts_from(messages: DataFrame, trigger_seconds: int = JOB_TRIGGER_SECONDS,
+                          delay: str = JOB_DELAY) -> DataFrame:
+    decoded = decode_messages(messages, keep=["timestamp"])
     numbers = batch_numbers(decoded, trigger_seconds)
     checked = with_lateness(with_batches(decoded, trigger_seconds), numbers, duration_seconds(delay))
     return checked.groupBy("batch_id", "slot_start").agg(
@@ -88,7 +93,12 @@ def dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def view_to_purchase(spark: SparkSession, base_dir: str, within: str = "10 minutes") -> DataFrame:
     """Each purchase paired with the same user's views of the product shortly before it."""
-    admitted = admitted_events(messages_of(spark, base_dir)).select(*EVENT_FIELDS).dropDuplicates(EVENT_FIELDS)
+    return view_to_purchase_from(messages_of(spark, base_dir), within)
+
+
+def view_to_purchase_from(messages: DataFrame, within: str = "10 minutes") -> DataFrame:
+    """Pairs among the distinct events the live job admits."""
+    admitted = admitted_events(messages).select(*EVENT_FIELDS).dropDuplicates(EVENT_FIELDS)
     return view_purchase_pairs(admitted, duration_seconds(within))
 
 

@@ -119,11 +119,17 @@ def sliding_top_per_batch(spark: SparkSession, base_dir: str, k: int = 20,
 
 def watermark_counts(spark: SparkSession, base_dir: str, trigger_seconds: int = 10,
                      delay: str = "5 minutes", size: str = "10 minutes") -> DataFrame:
-    """Tumbling counts per product and action; windows closed by the watermark drop late rows.
+    """Tumbling counts per product and action; windows closed by the watermark drop late rows."""
+    return watermark_counts_from(messages_of(spark, base_dir), trigger_seconds, delay, size)
 
-    A row is dropped when its window ends at or before the batch's watermark.
+
+def watermark_counts_from(messages: DataFrame, trigger_seconds: int = 10,
+                          delay: str = "5 minutes", size: str = "10 minutes") -> DataFrame:
+    """What the watermarked tumbling count leaves after the last batch.
+
+    A prepared event is dropped when its window ends at or before the
+    watermark of its batch; the rest are counted per product, action and window.
     """
-    messages = messages_of(spark, base_dir)
     numbers = batch_numbers(messages, trigger_seconds)
     events = prepared_in_batches(messages, trigger_seconds).withColumn(
         "window", F.window("event_timestamp", size)

@@ -14,7 +14,9 @@ from clickflow.operators.tables import fold_changes
 from clickflow.plans.activity import change_feed_from
 from clickflow.sources.dimension import product_dimension
 from clickflow.sources.topic import file_topic_stream
-from clickflow.streaming import jobs
+from pyspark.sql import functions as F
+
+from clickflow.streaming import jobs, sinks
 from clickflow.streaming.sinks import read_upserted, upsert_change_log
 
 D = dt.datetime(2024, 1, 1)
@@ -131,3 +133,68 @@ def test_restart_resumes_without_loss(spark, topic_folder):
                                  ck, "available_now", show=False), 600)
     live = read_upserted(spark, table)
     assert spark_bag(live) == spark_bag(spark.createDataFrame(expected_rows(), live.schema))
+
+
+def test_watermark_counts_stream_matches_replay(spark, topic_folder):
+    from clickflow.plans.tutorial import watermark_counts_from
+
+    out = tempfile.mkdtemp(prefix="wm-")
+    plan = jobs.watermark_counts_stream(jobs.prepared_stream(file_topic_stream(spark, topic_folder, 1)))
+    fn = sinks.with_report(lambda df: df, sinks.append_parquet(out), show=False)
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    jobs.run_batches(plan, fn, tempfile.mkdtemp(prefix="ck-"), "available_now", "update", 600)
+    keys = ["product_id", "action", "window_start"]
+    live = spark.read.parquet(out).groupBy(*keys).agg(
+        F.max_by(F.struct("window_end", "count"), "batch_id").alias("v")).select(*keys, "v.*")
+    replay = watermark_counts_from(spark.read.parquet(topic_folder), trigger_seconds=20)
+    assert spark_bag(live) == spark_bag(replay)
+
+
+def test_late_drops_match_stream_progress(spark, topic_folder):
+    from clickflow.plans.topic import late_drop_counts_from
+
+    products = product_dimension(spark, 1, 101, 1)
+    q = jobs.activity_job(file_topic_stream(spark, topic_folder, 1), products,
+                          upsert_change_log(tempfile.mkdtemp(prefix="a-")), tempfile.mkdtemp(prefix="ck-"),
+                          "available_now", show=False)
+    jobs.drain(q, 600)
+    live = {p["batchId"]: sum(op["numRowsDroppedByWatermark"] for op in p["stateOperators"])
+            for p in q.recentProgress}
+    replay = {r["batch_id"]: r["dropped"] for r in late_drop_counts_from(spark.read.parquet(topic_folder)).collect()}
+    assert live == replay
+
+
+def test_view_purchase_stream_emits_admitted_pairs(spark):
+    from clickflow.plans.topic import view_to_purchase_from
+
+    # Made-up views and purchases of one user, some pairs within ten minutes.
+    folder = tempfile.mkdtemp(prefix="vp-")
+    events = [
+        [("view", "12:00"), ("view", "12:05"), ("purchase", "12:09")],
+        [("purchase", "12:16"), ("view", "12:20")],
+        [("purchase", "12:31"), ("view", "12:40"), ("purchase", "12:40")],
+    ]
+    schema = pa.schema([("key", pa.binary()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()),
+                        ("timestamp", pa.timestamp("us", tz="UTC")), ("timestampType", pa.int32())])
+    offset = 0
+    for b, batch in enumerate(events):
+        rows = []
+        for i, (action, t) in enumerate(batch):
+            payload = '{"user_id": 3, "product_id": 9, "action": "%s", "event_timestamp": "%s"}' % (
+                action, clock(t).isoformat())
+            rows.append({"key": b"k", "value": payload.encode(), "topic": "t", "partition": 0, "offset": offset,
+                         "timestamp": (BASE + dt.timedelta(seconds=20 * b + i)).replace(tzinfo=dt.timezone.utc),
+                         "timestampType": 1})
+            offset += 1
+        path = os.path.join(folder, f"b{b}.parquet")
+        pq.write_table(pa.Table.from_pylist(rows, schema), path)
+        os.utime(path, (1_600_000_000 + b, 1_600_000_000 + b))
+    out = tempfile.mkdtemp(prefix="pairs-")
+    q = jobs.file_sink(jobs.view_purchase_stream(file_topic_stream(spark, folder, 1)), out,
+                       tempfile.mkdtemp(prefix="ck-"), "available_now")
+    jobs.drain(q, 600)
+    live = spark_bag(spark.read.parquet(out))
+    replay = spark_bag(view_to_purchase_from(spark.read.parquet(folder)))
+    assert live == replay
+    assert len(replay) == 3  # (12:00, 12:09), (12:05, 12:09), (12:40, 12:40)
