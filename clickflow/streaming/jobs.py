@@ -176,6 +176,21 @@ def memory_sink(df: DataFrame, name: str, mode: str = "append", trigger: str | N
     return start(df.writeStream.format("memory").outputMode(mode), trigger, checkpoint, name=name)
 
 
+def console_sink(df: DataFrame, mode: str = "append", trigger: str | None = None,
+                 rows: int = 20, checkpoint: str | None = None) -> StreamingQuery:
+    """Print each batch's first ``rows`` rows on the driver's console."""
+    writer = df.writeStream.format("console").outputMode(mode).option("numRows", rows).option("truncate", False)
+    return start(writer, trigger, checkpoint)
+
+
+def event_log_job(messages: DataFrame, location: str, checkpoint: str, base_version: int,
+                  trigger: str | None = "10 seconds") -> StreamingQuery:
+    """Append prepared events to the versioned event table, one version per batch."""
+    from clickflow.streaming.sinks import version_append
+
+    return each_batch(prepared_stream(messages), version_append(location, base_version), checkpoint, trigger)
+
+
 def foreach_rows(df: DataFrame, writer, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
     """Hand each row to ``writer`` (with open/process/close) on the workers.
 
@@ -234,6 +249,24 @@ def view_purchase_stream(messages: DataFrame, within: str = "10 minutes", delay:
     return purchases.join(views, cond, "inner").select("user_id", "product_id", "view_time", "purchase_time")
 
 
+def window_report_job(counts: DataFrame, sink: BatchFn, checkpoint: str,
+                      trigger: str | None = "10 seconds", order=None, show: bool = True) -> StreamingQuery:
+    """Emit changed window counts every trigger (update mode), print each batch
+    sorted (count, then product id, both descending, by default) and hand it to ``sink``."""
+    order = order or [F.col("count").desc(), F.col("product_id").desc()]
+
+    def each(df: DataFrame, batch_id: int) -> None:
+        df.persist()
+        try:
+            if show:
+                print_batch(df.orderBy(*order), batch_id)
+            sink(df, batch_id)
+        finally:
+            df.unpersist()
+
+    return start(counts.writeStream.outputMode("update").foreachBatch(each), trigger, checkpoint)
+
+
 def run_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                 trigger: str | None = "available_now", mode: str = "append",
                 timeout: float = 1800.0) -> StreamingQuery:

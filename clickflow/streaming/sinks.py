@@ -182,3 +182,47 @@ def read_upserted(spark, location: str) -> DataFrame:
     from clickflow.operators.tables import fold_changes
 
     return fold_changes(latest_writes(spark.read.parquet(location)))
+
+
+def print_sorted(order, rows: int = 20) -> BatchFn:
+    """Print each batch's rows in ``order`` (for example count, greatest first)."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        print_batch(df.orderBy(*order), batch_id, rows)
+
+    return write
+
+
+def version_append(location: str, base_version: int, version_col: str = "version") -> BatchFn:
+    """Append each batch to a versioned table as version ``base_version + 1 + batch_id``.
+
+    Versions are partitions. A batch whose version folder already exists was
+    committed before a restart and is skipped, so each batch is appended once;
+    earlier versions are never rewritten. ``committed_at`` is the write time.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        version = base_version + 1 + batch_id
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{version_col}={version}")
+        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(folder):
+            return
+        (df.withColumn(version_col, F.lit(version).cast("bigint"))
+         .withColumn("committed_at", F.current_timestamp())
+         .write.mode("append").partitionBy(version_col).parquet(location))
+
+    return write
+
+
+def publish_to_topic(df: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
+    """Write ``key`` and ``value`` columns to a Kafka topic (needs the Kafka connector)."""
+    (df.select("key", "value").write.format("kafka")
+     .option("kafka.bootstrap.servers", servers).option("topic", topic)
+     .options(**(options or {})).save())
+
+
+def publish_to_files(df: DataFrame, path: str) -> None:
+    """Write ``key`` and ``value`` as JSON lines to a new folder, when no broker is reachable."""
+    df.select("key", "value").write.mode("errorifexists").json(path)
