@@ -135,3 +135,27 @@ SELECT CAST(key AS VARCHAR) AS key, count(*) AS copies,
        min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM messages WHERE key IS NOT NULL GROUP BY key HAVING count(*) >= 2
 """
+
+
+def late_event_audit(spark: SparkSession, base_dir: str,
+                     trigger_seconds: int = JOB_TRIGGER_SECONDS, delay: str = JOB_DELAY) -> DataFrame:
+    """Per product and 10-minute window, the events the live job's watermark dropped.
+
+    ``late_events`` counts the dropped messages, ``max_lateness_s`` is how
+    far (in seconds) the latest of them fell behind its batch's watermark and
+    ``max_delay_s`` the largest gap between broker time and event time: the
+    delay that would have admitted them all.
+    """
+    decoded = decode_messages(messages_of(spark, base_dir), keep=["timestamp"])
+    numbers = batch_numbers(decoded, trigger_seconds)
+    checked = with_lateness(with_batches(decoded, trigger_seconds), numbers, duration_seconds(delay))
+    late = checked.where(F.col("late"))
+    agg = late.groupBy("product_id", F.window("event_timestamp", "10 minutes").alias("window")).agg(
+        F.count("*").alias("late_events"),
+        F.max((F.col("late_us") - F.unix_micros("event_timestamp")) / F.lit(1_000_000)).alias("max_lateness_s"),
+        F.max((F.unix_micros("timestamp") - F.unix_micros("event_timestamp")) / F.lit(1_000_000)).alias("max_delay_s"),
+    )
+    return agg.select(
+        "product_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "late_events", "max_lateness_s", "max_delay_s",
+    )

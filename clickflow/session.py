@@ -33,7 +33,12 @@ def shared_dir(spark: SparkSession) -> str:
     setting gets a fresh temporary folder of its own.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = sc.getCheckpointDir()
+    if not base:
+        setting = spark.conf.get("spark.checkpoint.dir", None)
+        if setting:
+            sc.setCheckpointDir(setting)
+            base = sc.getCheckpointDir() or setting
     if not base:
         master = sc.master or ""
         if not master.startswith("local"):

@@ -103,3 +103,22 @@ def test_view_to_purchase(spark, tables):
     want = [(u, p, v, t) for u, p, a, t in ev if a == "purchase" and None not in (u, p, t)
             for v in views[(u, p)] if v <= t <= v + TEN]
     assert spark_bag(topic.view_to_purchase(spark, tables)) == as_bag(want)
+
+
+def test_late_event_audit(spark, tables):
+    d = decoded(tables)
+    bo, slots = brute.batches(d, 20)
+    th = brute.thresholds(d, bo, len(slots), 600)
+    g = defaultdict(list)
+    for r, b in zip(d, bo):
+        t = r["event_timestamp"]
+        if brute.late(t, th[b]):
+            g[(r["product_id"], brute.window_start(t))].append(
+                ((th[b] - brute.micros(t)) / 1e6, (brute.micros(r["timestamp"]) - brute.micros(t)) / 1e6))
+    want = [(p, ws, ws + TEN, len(v), max(a for a, _ in v), max(b for _, b in v)) for (p, ws), v in g.items()]
+    got = [tuple(r) for r in topic.late_event_audit(spark, tables).collect()]
+    assert len(got) == len(want)
+    assert as_bag(g[:4] for g in got) == as_bag(w[:4] for w in want)
+    wmap = {w[:2]: w for w in want}
+    for r in got:
+        assert abs(r[4] - wmap[r[:2]][4]) < 1e-6 and abs(r[5] - wmap[r[:2]][5]) < 1e-6
