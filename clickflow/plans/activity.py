@@ -57,7 +57,7 @@ def admitted_events(
     """
     decoded = decode_messages(messages, keep=["timestamp"])
     numbers = batch_numbers(decoded, trigger_seconds)
-    tagged = with_batches(decoded, trigger_seconds)
+    tagged = with_batches(decoded, trigger_seconds, numbers=numbers)
     checked = with_lateness(tagged, numbers, duration_seconds(delay))
     return checked.where(~F.col("late")).select("batch_id", *EVENT_FIELDS)
 

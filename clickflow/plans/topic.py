@@ -79,7 +79,8 @@ def late_drop_counts_from(messages: DataFrame, trigger_seconds: int = JOB_TRIGGE
                           delay: str = JOB_DELAY) -> DataFrame:
     decoded = decode_messages(messages, keep=["timestamp"])
     numbers = batch_numbers(decoded, trigger_seconds)
-    checked = with_lateness(with_batches(decoded, trigger_seconds), numbers, duration_seconds(delay))
+    checked = with_lateness(with_batches(decoded, trigger_seconds, numbers=numbers), numbers,
+                            duration_seconds(delay))
     return checked.groupBy("batch_id", "slot_start").agg(
         F.count("*").alias("messages"), F.count_if("late").alias("dropped")
     ).select("batch_id", "slot_start", "messages", "dropped")
@@ -148,7 +149,8 @@ def late_event_audit(spark: SparkSession, base_dir: str,
     """
     decoded = decode_messages(messages_of(spark, base_dir), keep=["timestamp"])
     numbers = batch_numbers(decoded, trigger_seconds)
-    checked = with_lateness(with_batches(decoded, trigger_seconds), numbers, duration_seconds(delay))
+    checked = with_lateness(with_batches(decoded, trigger_seconds, numbers=numbers), numbers,
+                            duration_seconds(delay))
     late = checked.where(F.col("late"))
     agg = late.groupBy("product_id", F.window("event_timestamp", "10 minutes").alias("window")).agg(
         F.count("*").alias("late_events"),

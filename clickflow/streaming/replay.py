@@ -54,9 +54,13 @@ def batch_numbers(messages: DataFrame, seconds: int, ts_col: str = "timestamp")
     )
 
 
-def with_batches(messages: DataFrame, seconds: int, ts_col: str = "timestamp") -> DataFrame:
-    """Tag each message with the batch (and slot start) a live trigger gives it."""
-    numbers = batch_numbers(messages, seconds, ts_col)
+def with_batches(messages: DataFrame, seconds: int, ts_col: str = "timestamp",
+                 numbers: DataFrame | None = None) -> DataFrame:
+    """Tag each message with the batch (and slot start) a live trigger gives it.
+
+    ``numbers`` is the ``batch_numbers`` table when the caller already has it.
+    """
+    numbers = batch_numbers(messages, seconds, ts_col) if numbers is None else numbers
     tagged = messages.withColumn("slot", slot_of(F.col(ts_col), seconds))
     return tagged.join(numbers, "slot").drop("slot")
 
