@@ -13,13 +13,15 @@ from clickflow.schemas import CLICK_EVENT_DDL
 
 # ISO-8601 time as producers write it: date, 'T' or a space, hh:mm:ss, an
 # optional fraction of up to six digits and an optional 'Z' or +hh:mm / -hh:mm.
-ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$"
-ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z"
+ZONE_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})\z"
 
-# JSON whitespace, trimmed before checking that the text is braced.
-JSON_WHITESPACE = " \t\r\n"
+JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+# The JSON reader gives numbers, booleans and objects as text where text is
+# declared. An action that looks like one must be quoted in the payload.
+UNQUOTED_LOOK = r"^(-?[0-9]|true\z|false\z|[{\[])"
+QUOTED_ACTION = r"""["']action["']\s*:\s*["']"""
 
 
 def payload_text(value: Column | str) -> Column:
@@ -28,43 +30,42 @@ def payload_text(value: Column | str) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
-def parse_payload(text: Column | str, ddl: str = CLICK_EVENT_DDL) -> Column:
-    """Decode payload text into a struct of the declared fields.
+def objects(text: Column, ddl: str) -> Column:
+    """``text`` read as one element of an array that ends with an empty object.
 
-    Names and strings may use single or double quotes. Text that is not one
-    well-formed object (junk, truncated, a bare array, Python's ``None``) gives a
-    struct of nulls; a field of the wrong type (a quoted or decimal id, an id
-    beyond 32 bits) is null on its own while the other fields are kept.
+    The JSON reader ignores what follows a complete value. Inside an array such
+    a rest is an error, or adds elements, or closes the array before its last
+    one: two elements mean exactly one value.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    parsed = F.from_json(text, ddl, JSON_OPTIONS)
-    return F.when(braced(text), parsed)
+    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    return F.from_json(wrapped, f"array<struct<{ddl}>>", JSON_OPTIONS)
 
 
-def braced(text: Column) -> Column:
-    """Text that starts with '{' and ends with '}', JSON whitespace aside.
+def parse_payload(text: Column | str, ddl: str = CLICK_EVENT_DDL) -> Column:
+    """Decode payload text into a struct of the declared fields.
 
-    A cheap guard against trailing text after an object, which the JSON
-    reader would otherwise ignore.
+    Names and strings may use single or double quotes. Text that is not one
+    well-formed object (junk, truncated, followed by more text, a bare array,
+    Python's ``None``, ``NaN``) gives null; a field of the wrong type (a quoted
+    or decimal id, an id beyond 32 bits, an action that is no text) is null on
+    its own while the other fields are kept.
     """
-    core = F.btrim(text, F.lit(JSON_WHITESPACE))
-    return core.startswith("{") & core.endswith("}")
+    text = F.col(text) if isinstance(text, str) else text
+    found = objects(text, ddl)
+    event = F.when(F.size(found) == 2, found[0])
+    action = event["action"]
+    is_text = ~action.rlike(UNQUOTED_LOOK) | text.rlike(QUOTED_ACTION)
+    return event.withField("action", F.when(is_text, action))
 
 
-def is_object(text: Column | str, flagged: Column | None = None) -> Column:
-    """True when the text is exactly one well-formed JSON object.
+def is_object(text: Column | str) -> Column:
+    """True when the text is exactly one well-formed JSON object; ``{}`` is one.
 
-    Parsed with every field as text, so only the syntax can fail, not a type;
-    ``{}`` is well-formed. ``flagged``, when given, is the corrupt-record flag
-    of a typed parse of the same text: only flagged rows (a bad type or bad
-    syntax) need the second parse.
+    Parsed with a field as text, so only the syntax can fail, not a type.
     """
     text = F.col(text) if isinstance(text, str) else text
-    options = {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_corrupt_record"}
-    probe = F.from_json(text, "_corrupt_record STRING", options)["_corrupt_record"].isNull()
-    if flagged is not None:
-        probe = F.when(flagged, probe).otherwise(F.lit(True))
-    return F.coalesce(braced(text) & probe, F.lit(False))
+    found = objects(text, "user_id STRING")
+    return F.coalesce((F.size(found) == 2) & found[0].isNotNull(), F.lit(False))
 
 
 def event_time(text: Column | str) -> Column:

@@ -11,10 +11,11 @@ def duplicate_deliveries(messages: DataFrame) -> DataFrame:
 
     Keys compare as bytes and are shown as UTF-8 text. ``distinct_values``
     counts a null value as one value. Grouping by key needs one shuffle; keys
-    are random, so it spreads evenly.
+    are random, so it spreads evenly. Values travel as digests, not whole.
     """
     per_key = (
         messages.where(F.col("key").isNotNull())
+        .withColumn("value", F.unhex(F.sha2("value", 256)))
         .groupBy("key")
         .agg(
             F.count("*").alias("copies"),

@@ -57,27 +57,21 @@ def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields set. The reason is the first that applies: ``empty`` (null or no
     bytes), ``malformed`` (not one well-formed object), ``field`` (an id or
     the action is null) or ``time``. Both sides come from one typed parse;
-    only rows it flags as corrupt are parsed again to tell bad syntax from a
-    bad field type.
+    only incomplete events are parsed again to tell bad syntax from a bad
+    field type.
     """
-    text = payload_text("value")
-    ddl = CLICK_EVENT_DDL + ", _corrupt_record STRING"
-    options = {"allowSingleQuotes": "true", "mode": "PERMISSIVE",
-               "columnNameOfCorruptRecord": "_corrupt_record"}
-    checked = messages.withColumn("__text", text).withColumn(
-        "event", F.from_json(F.col("__text"), ddl, options)
+    checked = messages.withColumn("__text", payload_text("value")).withColumn(
+        "event", parse_payload(F.col("__text"))
     ).withColumn("event_timestamp", event_time(F.col("event.event_timestamp")))
-    flagged = F.col("event._corrupt_record").isNotNull()
+    has_fields = (
+        F.col("event.user_id").isNotNull() & F.col("event.product_id").isNotNull() & F.col("event.action").isNotNull()
+    )
     reason = (
-        F.when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty"))
-        .when(~is_object(F.col("__text"), flagged), F.lit("malformed"))
-        .when(
-            F.col("event.user_id").isNull()
-            | F.col("event.product_id").isNull()
-            | F.col("event.action").isNull(),
-            F.lit("field"),
-        )
-        .when(F.col("event_timestamp").isNull(), F.lit("time"))
+        F.when(has_fields & F.col("event_timestamp").isNotNull(), F.lit(None).cast("string"))
+        .when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty"))
+        .when(~is_object(F.col("__text")), F.lit("malformed"))
+        .when(~has_fields, F.lit("field"))
+        .otherwise(F.lit("time"))
     )
     checked = checked.withColumn("reason", reason)
     rejected = checked.where(F.col("reason").isNotNull()).select(

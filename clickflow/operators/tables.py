@@ -17,6 +17,9 @@ from clickflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_DDL, ACTIVITY_KEY, EVEN
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# The partition that holds rows with an empty action.
+EMPTY_ACTION = "__empty__"
+
 
 # ---------------------------------------------------------------- activity table
 
@@ -95,33 +98,45 @@ def merge_counts(target: DataFrame, incoming: DataFrame, keys: list[str] | None
     ``incoming`` changes nothing except re-inserting rows with a null key part.
     """
     keys = keys or ACTIVITY_KEY
-    inc = incoming.select(*keys, F.col("count").alias("__new_count"))
-    updated = target.join(inc, key_match(target, inc, keys), "left").select(
-        *[target[c] if c != "count" else F.coalesce(inc["__new_count"], target["count"]).alias("count")
-          for c in target.columns]
-    )
-    inserted = incoming.join(target, key_match(incoming, target, keys), "left_anti")
-    return updated.select(*ACTIVITY_COLUMNS).unionByName(inserted.select(*ACTIVITY_COLUMNS))
+    old = target.withColumn("__stored", F.lit(True))
+    new = incoming.select(*ACTIVITY_COLUMNS)
+    merged = old.join(new, key_match(old, new, keys), "full_outer")
+    return merged.select(*[
+        F.coalesce(new[c], old[c]).alias(c) if c == "count"
+        else F.when(old["__stored"], old[c]).otherwise(new[c]).alias(c)
+        for c in ACTIVITY_COLUMNS
+    ])
+
+
+def by_action(activity: DataFrame) -> DataFrame:
+    """Rows to be stored partitioned by action, the empty action under a name of its own.
+
+    As a partition value, an empty text would come back as null.
+    """
+    return activity.withColumn("action", F.when(F.col("action") == "", EMPTY_ACTION).otherwise(F.col("action")))
+
+
+def read_by_action(spark: SparkSession, location: str) -> DataFrame:
+    """The activity table that was stored ``by_action``."""
+    stored = spark.read.schema(ACTIVITY_DDL).parquet(location).select(*ACTIVITY_COLUMNS)
+    return stored.withColumn("action", F.when(F.col("action") == EMPTY_ACTION, "").otherwise(F.col("action")))
 
 
-def upsert_into_table(spark: SparkSession, location: str, incoming: DataFrame,
-                      partition_col: str = "action", name: str | None = None) -> str:
+def upsert_into_table(spark: SparkSession, location: str, incoming: DataFrame, name: str | None = None) -> str:
     """Merge ``incoming`` into the activity table at ``location``; return the new version's location.
 
-    The merged table is written, partitioned by ``partition_col``, to a new
-    location in the shared folder (copy on write): readers of the old
-    location are never disturbed, and no file is deleted. With ``name``, the
-    catalog table is pointed at the new version.
+    The merged table is written, partitioned by action, to a new location in
+    the shared folder (copy on write): readers of the old location are never
+    disturbed, and no file is deleted. With ``name``, the view of that name
+    shows the new version.
     """
     from clickflow.session import new_location
 
-    target = spark.read.schema(ACTIVITY_DDL).parquet(location)
-    merged = merge_counts(target, incoming)
+    merged = merge_counts(read_by_action(spark, location), incoming)
     new = new_location(spark, "activity-version")
-    merged.write.mode("errorifexists").partitionBy(partition_col).parquet(new)
+    by_action(merged).write.mode("errorifexists").partitionBy("action").parquet(new)
     if name:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION '{new}'")
-        spark.catalog.refreshTable(name)
+        read_by_action(spark, new).createOrReplaceTempView(name)
     return new
 
 
@@ -200,20 +215,22 @@ def compact_versions(log: DataFrame, location: str, target_bytes: int = TARGET_F
      .write.mode("errorifexists").parquet(location))
 
 
-def z_value(cols: list[str], bits: int = 31) -> Column:
-    """Interleave the low ``bits`` bits of integer columns into one BIGINT.
+def z_values(cols: list[str], bits: int = 32) -> list[Column]:
+    """The Z-order key of integer columns: their low ``bits`` bits interleaved, the highest first.
 
-    Nulls map to 0. With two 31-bit columns the key uses 62 bits.
+    The key is cut into as many BIGINTs as it needs, to be compared in turn.
+    Nulls count as 0.
     """
-    z = F.lit(0).cast("bigint")
-    n = len(cols)
-    per_col = min(bits, 63 // n)
-    for i in range(per_col):
-        for j, c in enumerate(cols):
-            v = F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint"))
-            bit = F.shiftright(v, i).bitwiseAND(F.lit(1))
-            z = z.bitwiseOR(F.shiftleft(bit, i * n + j))
-    return z
+    values = [F.coalesce(F.col(c).cast("bigint"), F.lit(0).cast("bigint")) for c in cols]
+    per_word = 63 // len(cols)
+    words = []
+    for top in range(bits, 0, -per_word):
+        word = F.lit(0).cast("bigint")
+        for i in range(top - 1, max(top - per_word, 0) - 1, -1):
+            for value in values:
+                word = F.shiftleft(word, 1).bitwiseOR(F.shiftright(value, i).bitwiseAND(F.lit(1)))
+        words.append(word)
+    return words
 
 
 def zorder_versions(log: DataFrame, location: str, cols: list[str],
@@ -225,11 +242,11 @@ def zorder_versions(log: DataFrame, location: str, cols: list[str],
     any of them reads few files.
     """
     n = max(min_files, compacted_file_count(log, target_bytes))
-    z = z_value(cols)
+    words = {f"__z{i}": word for i, word in enumerate(z_values(cols))}
     # The row's event time breaks ties, so one hot (user, product) pair can
     # still be split over several files.
-    (log.withColumn("__z", z).repartitionByRange(n, "__z", "event_timestamp").sortWithinPartitions("__z")
-     .drop("__z").write.mode("errorifexists").parquet(location))
+    (log.withColumns(words).repartitionByRange(n, *words, "event_timestamp").sortWithinPartitions(*words)
+     .drop(*words).write.mode("errorifexists").parquet(location))
 
 
 def new_keys_per_version(log: DataFrame, keys: list[str] | None = None) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.operators.events import EVENT_FIELDS, decode_messages
+from clickflow.session import ROCKSDB_PROVIDER, settings_of
 from clickflow.streaming import jobs
 from clickflow.streaming.sinks import append_parquet
 
@@ -61,9 +62,6 @@ def state_contents(spark: SparkSession, messages: DataFrame, checkpoint: str,
     One row per state entry: ``store`` is ``dedup`` (a distinct event still
     inside the watermark) or ``window`` (an open window count).
     """
-    from clickflow.session import use_rocksdb_state
-
-    use_rocksdb_state(spark)
     decoded = decode_messages(messages, keep=[])
     counts = (
         decoded.withWatermark("event_timestamp", delay)
@@ -75,7 +73,9 @@ def state_contents(spark: SparkSession, messages: DataFrame, checkpoint: str,
         # Run the batch so that every state store commits its version.
         df.write.format("noop").mode("overwrite").save()
 
-    jobs.run_batches(counts, consume, checkpoint, "available_now", "update")
+    with settings_of(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}):
+        query = jobs.each_batch(counts, consume, checkpoint, "available_now", "update")
+    jobs.drain(query)
     meta = spark.read.format("state-metadata").load(checkpoint)
     ops = {r["operatorName"]: r["operatorId"] for r in meta.select("operatorId", "operatorName").collect()}
     out = None

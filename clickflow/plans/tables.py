@@ -2,24 +2,24 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators.events import prepared_from_messages
 from clickflow.operators.tables import (
+    by_action,
     compact_partitioned,
     compact_versions,
     create_partitioned_table,
     insert_into,
     read_activity,
+    read_by_action,
     zorder_versions,
 )
-from clickflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_DDL, EVENT_LOG_COLUMNS, PREPARED_COLUMNS
+from clickflow.schemas import ACTIVITY_COLUMNS, EVENT_LOG_COLUMNS, PREPARED_COLUMNS
 from clickflow.session import new_location, use_utc
 from clickflow.sources.tables import read_table
-from clickflow.streaming.replay import with_batches
+from clickflow.plans.tutorial import slot_log
+from clickflow.streaming import slots
 
 
 def activity_partitioned_write(spark: SparkSession, base_dir: str, name: str = "activity",
@@ -40,8 +40,8 @@ def compact_activity_table(spark: SparkSession, location: str) -> DataFrame:
     old files are left for whoever owns them to remove.
     """
     compacted = new_location(spark, "activity-compacted")
-    compact_partitioned(spark.read.schema(ACTIVITY_DDL).parquet(location), compacted)
-    return spark.read.schema(ACTIVITY_DDL).parquet(compacted).select(*ACTIVITY_COLUMNS)
+    compact_partitioned(by_action(read_by_action(spark, location)), compacted)
+    return read_by_action(spark, compacted)
 
 
 def compact_table(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
@@ -61,46 +61,27 @@ def zorder_table(spark: SparkSession, base_dir: str, location: str | None = None
     return spark.read.parquet(location).select(*EVENT_LOG_COLUMNS)
 
 
-def replay_safe_write(spark: SparkSession, base_dir: str, trigger_seconds: int = 10,
-                      location: str | None = None, runs: int = 1) -> DataFrame:
-    """Prepared events written under the batch id a live trigger gives them.
-
-    Every write of a batch is tagged with a new write id and only the last
-    write of each batch is read, so writing the batches again (``runs`` times
-    in all, as after a replay) leaves one copy of each row.
-    """
-    from clickflow.streaming.sinks import latest_writes
-
-    use_utc(spark)
-    location = location or new_location(spark, "by-batch")
-    events = prepared_from_messages(
-        with_batches(read_table(spark, base_dir, "messages", spread=True), trigger_seconds), keep_cols=["batch_id"]
+def replay_safe_write(spark: SparkSession, base_dir: str, trigger_seconds: int = 10) -> DataFrame:
+    """Prepared events that a stream writes under batch ids, each batch replacing its own output."""
+    return slots.prepared_by_batch(slot_log(spark, base_dir, slots.prepared_shares, trigger_seconds)).select(
+        *PREPARED_COLUMNS, "batch_id"
     )
-    for _ in range(runs):
-        (events.withColumn("write_id", F.lit(time.time_ns() // 1000).cast("bigint"))
-         .write.mode("append").parquet(location))
-    return latest_writes(spark.read.parquet(location)).select(*PREPARED_COLUMNS, F.col("batch_id").cast("bigint"))
 
 
-def version_appends(messages: DataFrame, base_version: int,
-                    trigger_seconds: int = 10) -> DataFrame:
-    """Rows that a live append job adds to the versioned event table.
+def append_event_log(spark: SparkSession, base_dir: str, location: str, trigger_seconds: int = 10) -> DataFrame:
+    """The event table at ``location`` after the stream's prepared events were appended to it.
 
-    Batch b of the trigger becomes version ``base_version + 1 + b``; its
-    commit time is the end of its trigger slot, equal within a version and
-    increasing with it.
+    Batch b of the trigger becomes version V + 1 + b, where V was the greatest
+    version; its commit time is the append's plus b microseconds, equal within
+    a version and increasing with it. Earlier files are untouched.
     """
-    tagged = prepared_from_messages(with_batches(messages, trigger_seconds), keep_cols=["batch_id", "slot_start"])
-    version = F.lit(base_version + 1) + F.col("batch_id")
-    return tagged.select(
-        version.cast("bigint").alias("version"),
-        (F.col("slot_start") + F.expr(f"INTERVAL {trigger_seconds} SECONDS")).alias("committed_at"),
-        *PREPARED_COLUMNS,
+    base = greatest_version(spark.read.parquet(location))
+    events = slots.prepared_by_batch(slot_log(spark, base_dir, slots.prepared_shares, trigger_seconds))
+    now = F.unix_micros(F.current_timestamp())
+    rows = events.select(
+        (F.lit(base + 1) + F.col("batch_id")).cast("bigint").alias("version"),
+        F.timestamp_micros(now + F.col("batch_id")).alias("committed_at"), *PREPARED_COLUMNS,
     )
-
-
-def append_versions(spark: SparkSession, location: str, rows: DataFrame) -> DataFrame:
-    """Append new versions to the event table at ``location``; earlier files are untouched."""
     rows.select(*EVENT_LOG_COLUMNS).write.mode("append").parquet(location)
     return spark.read.parquet(location).select(*EVENT_LOG_COLUMNS)
 

@@ -12,7 +12,7 @@ from clickflow.operators.events import EVENT_FIELDS, decode_messages, split_quar
 from clickflow.operators.joins import unmatched_products
 from clickflow.operators.windows import product_window_funnel, window_value_stats
 from clickflow.plans.activity import JOB_DELAY, JOB_TRIGGER_SECONDS, admitted_events
-from clickflow.session import use_utc
+from clickflow.session import new_location, use_utc
 from clickflow.sources.tables import read_table
 from clickflow.streaming.replay import (
     batch_numbers,
@@ -24,7 +24,7 @@ from clickflow.streaming.replay import (
 
 def messages_of(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, "messages", spread=True)
+    return read_table(spark, base_dir, "messages")
 
 
 def decode_messages_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,9 +32,16 @@ def decode_messages_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Messages that cannot become a complete click event, with the reason."""
+    """The quarantine table: messages that cannot become a complete click event, with the reason."""
     _, rejected = split_quarantine(messages_of(spark, base_dir))
-    return rejected
+    return stored(rejected, "quarantine")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder, and read back."""
+    location = new_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
 
 
 def duplicate_deliveries_query(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -47,8 +54,8 @@ def unmatched_products_query(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def publish_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decoded events with a time, as strict JSON messages under fresh random keys."""
-    return publishable(decode_messages(messages_of(spark, base_dir)))
+    """Decoded events with a time, published to files as strict JSON messages under fresh random keys."""
+    return stored(publishable(decode_messages(messages_of(spark, base_dir))), "published")
 
 
 def publishable(decoded: DataFrame) -> DataFrame:

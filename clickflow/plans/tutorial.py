@@ -1,10 +1,10 @@
 """The tutorial's queries over prepared events: filters, joins, windows and
 per-batch reports.
 
-Queries whose answer depends on how a live trigger splits the topic into
-batches (per-batch reports, running counts, watermarks) are computed with the
-batch replay in ``clickflow.streaming.replay``; the live jobs they mirror are
-in ``clickflow.streaming.jobs``.
+Row counts and running counts per trigger run as streams. Those that depend on a
+watermark per batch are computed with the batch replay in
+``clickflow.streaming.replay``; the live jobs they mirror are in
+``clickflow.streaming.jobs``.
 """
 
 from __future__ import annotations
@@ -22,9 +22,11 @@ from clickflow.operators.joins import enrich
 from clickflow.operators.ranking import sliding_order, top_k, top_k_per_group
 from clickflow.operators.windows import flatten_window, window_counts
 from clickflow.schemas import PREPARED_COLUMNS
-from clickflow.session import use_utc
+from clickflow.session import new_location, use_utc
 from clickflow.sources.dimension import product_dimension
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_table, table_path
+from clickflow.sources.topic import file_topic_stream
+from clickflow.streaming import jobs, slots
 from clickflow.streaming.replay import (
     batch_numbers,
     duration_seconds,
@@ -39,7 +41,7 @@ SLIDING_SLIDE = "5 minutes"
 
 def messages_of(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, base_dir, "messages", spread=True)
+    return read_table(spark, base_dir, "messages")
 
 
 def prepared(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -146,26 +148,35 @@ def watermark_counts_from(messages: DataFrame, trigger_seconds: int = 10,
 # ------------------------------------------------------------------ per-batch reports
 
 
+def slot_log(spark: SparkSession, base_dir: str, report, seconds: int) -> DataFrame:
+    """The log of a stream over the topic that reports every ``seconds``, once it has caught up."""
+    use_utc(spark)
+    location = new_location(spark, "slot-log")
+    stream = file_topic_stream(spark, table_path(base_dir, "messages"))
+    jobs.drain(slots.start_slot_log(stream, report, seconds, location, new_location(spark, "slot-checkpoint")))
+    return slots.read_slot_log(spark, location)
+
+
 def batch_row_counts(spark: SparkSession, base_dir: str, trigger_seconds: int = 15) -> DataFrame:
     """Prepared rows per batch of a fixed trigger, 0 for batches whose rows were all dropped."""
-    messages = messages_of(spark, base_dir)
-    numbers = batch_numbers(messages, trigger_seconds)
-    rows = prepared_in_batches(messages, trigger_seconds).groupBy("batch_id").agg(F.count("*").alias("rows"))
-    return numbers.join(rows, "batch_id", "left").select(
-        "batch_id", "slot_start", F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows")
-    )
+    return slots.slot_row_counts(slot_log(spark, base_dir, slots.minute_shares, trigger_seconds), trigger_seconds)
+
 
+def resumed_row_counts(spark: SparkSession, messages: DataFrame, stop_after: int, seconds: int = 10) -> DataFrame:
+    """Prepared rows per batch of a stream that is stopped after some micro-batches and resumed."""
+    location, checkpoint = new_location(spark, "slot-log"), new_location(spark, "slot-checkpoint")
 
-def resume_batch_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-batch rows on a 10-second trigger; a resumed run reports the same batches."""
-    return batch_row_counts(spark, base_dir, 10)
+    def run():
+        return slots.start_slot_log(messages, slots.minute_shares, seconds, location, checkpoint, "available_now")
+
+    jobs.stop_after(run(), stop_after)
+    jobs.drain(run())
+    return slots.slot_row_counts(slots.read_slot_log(spark, location), seconds)
 
 
 def minute_counts_update(spark: SparkSession, base_dir: str, trigger_seconds: int = 10) -> DataFrame:
     """Per batch, each minute of the hour it touched, with the running total."""
-    events = prepared_in_batches(messages_of(spark, base_dir), trigger_seconds)
-    per_batch = events.groupBy("minute", "batch_id").agg(F.count("*").alias("new"))
-    return running_counts(per_batch, ["minute"]).select("batch_id", "minute", "count")
+    return slots.minute_changes(slot_log(spark, base_dir, slots.minute_shares, trigger_seconds))
 
 
 def first_seen_actions(spark: SparkSession, base_dir: str, trigger_seconds: int = 10) -> DataFrame:

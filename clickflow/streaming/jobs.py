@@ -8,6 +8,7 @@ checkpoint. Callers wait on the query with ``drain`` or ``awaitTermination``.
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 
@@ -19,7 +20,7 @@ from clickflow.operators.events import EVENT_FIELDS, decode_messages, prepared_f
 from clickflow.operators.joins import enrich
 from clickflow.operators.windows import flatten_window, window_counts
 from clickflow.schemas import ACTIVITY_COLUMNS
-from clickflow.session import use_rocksdb_state
+from clickflow.session import ROCKSDB_PROVIDER, settings_of
 from clickflow.streaming.sinks import BatchFn, print_batch
 
 # ------------------------------------------------------------------ running
@@ -56,13 +57,14 @@ def start(writer, trigger: str | None, checkpoint: str | None, name: str | None
     return writer.start(path) if path else writer.start()
 
 
-def drain(query: StreamingQuery, timeout: float = 1800.0, idle_polls: int = 2) -> StreamingQuery:
+def drain(query: StreamingQuery, timeout: float | None = None, idle_polls: int = 2) -> StreamingQuery:
     """Wait until a query has processed everything available, then stop it.
 
     Queries with the once or available-now trigger stop by themselves; others
     are stopped once no new data is waiting and the last batch had none left.
+    There is no time limit unless ``timeout`` (seconds) sets one.
     """
-    deadline = time.time() + timeout
+    deadline = math.inf if timeout is None else time.time() + timeout
     idle = 0
     while query.isActive and time.time() < deadline:
         if query.awaitTermination(0.5):
@@ -83,6 +85,13 @@ def drain(query: StreamingQuery, timeout: float = 1800.0, idle_polls: int = 2) -
     return query
 
 
+def stop_after(query: StreamingQuery, batches: int) -> None:
+    """Stop a query once it has finished ``batches`` micro-batches, or all there were."""
+    while query.isActive and (query.lastProgress is None or query.lastProgress["batchId"] < batches - 1):
+        query.awaitTermination(0.05)
+    query.stop()
+
+
 # ------------------------------------------------------------------ the deployed job
 
 
@@ -125,12 +134,6 @@ def activity_job(
     a restart resumes with no loss and, as counts are cumulative and upserts
     replace, no double count.
     """
-    spark = messages.sparkSession
-    use_rocksdb_state(spark)
-    # An idle trigger would otherwise run a batch without data that moves the
-    # watermark on; after a stop and restart the backlog would then meet a
-    # later watermark than in an uninterrupted run.
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
     plan = activity_counts_stream(messages, products, delay, size)
 
     def each(df: DataFrame, batch_id: int) -> None:
@@ -143,7 +146,14 @@ def activity_job(
             df.unpersist()
 
     writer = plan.writeStream.outputMode("update").foreachBatch(each)
-    return start(writer, trigger, checkpoint, name=None)
+    # An idle trigger would otherwise run a batch without data that moves the
+    # watermark on; after a stop and restart the backlog would then meet a
+    # later watermark than in an uninterrupted run. A query keeps the settings
+    # that it was started with.
+    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
+                "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+    with settings_of(messages.sparkSession, settings):
+        return start(writer, trigger, checkpoint, name=None)
 
 
 # ------------------------------------------------------------------ tutorial streams
@@ -269,6 +279,6 @@ def window_report_job(counts: DataFrame, sink: BatchFn, checkpoint: str,
 
 def run_batches(df: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str,
                 trigger: str | None = "available_now", mode: str = "append",
-                timeout: float = 1800.0) -> StreamingQuery:
+                timeout: float | None = None) -> StreamingQuery:
     """Start ``each_batch`` and wait for it to drain."""
     return drain(each_batch(df, fn, checkpoint, trigger, mode), timeout)

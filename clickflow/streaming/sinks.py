@@ -15,9 +15,11 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.schemas import EVENT_LOG_COLUMNS, EVENT_LOG_DDL
+
 BatchFn = Callable[[DataFrame, int], None]
 
 
@@ -39,23 +41,36 @@ def append_parquet(path: str, partition_by: list[str] | None = None) -> BatchFn:
     return write
 
 
-def replay_safe_parquet(path: str, batch_col: str = "batch_id",
-                        extra_partitions: list[str] | None = None) -> BatchFn:
+def next_write(spark: SparkSession, path: str, batch_col: str, batch_id: int) -> int:
+    """One more than the greatest write id that ``path`` has for a batch, 0 if it has none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return 0
+    log = spark.read.schema(f"{batch_col} BIGINT, write_id BIGINT").parquet(path)
+    last = log.where(F.col(batch_col) == batch_id).agg(F.max(F.coalesce("write_id", F.lit(0)))).first()[0]
+    return 0 if last is None else last + 1
+
+
+def replay_safe_parquet(path: str, batch_col: str = "batch_id", first_batch: int = 0) -> BatchFn:
     """Write each batch under its batch id so that a replayed batch replaces its own output.
 
-    Every write appends its rows tagged with the batch id and a write id that
-    grows with each write; ``latest_writes`` keeps, per batch id, the rows of
-    its last write. Nothing is ever deleted or rewritten, and a write that
-    fails before its commit leaves no files.
+    Every write appends its rows tagged with the batch id (counted from
+    ``first_batch``) and a write id, one higher than that batch's last;
+    ``latest_writes`` keeps, per batch id, the rows of its last write. Nothing
+    is ever deleted or rewritten, so a write that was cut short, even halfway
+    through its commit, is superseded by the replay. Only the first batch of a
+    run, or one that comes again, can be a replay and is looked up.
     """
+    last: int | None = None
 
     def write(df: DataFrame, batch_id: int) -> None:
-        writer = (df.withColumn(batch_col, F.lit(batch_id).cast("bigint"))
-                  .withColumn("write_id", F.lit(time.time_ns() // 1000).cast("bigint"))
-                  .write.mode("append"))
-        if extra_partitions:
-            writer = writer.partitionBy(*extra_partitions)
-        writer.parquet(path)
+        nonlocal last
+        tagged = first_batch + batch_id
+        maybe_again = last is None or tagged <= last
+        write_id = next_write(df.sparkSession, path, batch_col, tagged) if maybe_again else 0
+        last = tagged
+        (df.withColumn(batch_col, F.lit(tagged).cast("bigint")).withColumn("write_id", F.lit(write_id).cast("bigint"))
+         .write.mode("append").parquet(path))
 
     return write
 
@@ -63,9 +78,11 @@ def replay_safe_parquet(path: str, batch_col: str = "batch_id",
 def latest_writes(df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Rows of the last write of each batch id (see ``replay_safe_parquet``).
 
-    The last write id per batch is a small aggregate joined back, so a large
-    batch is never gathered into one task.
+    Rows without a write id, stored before the sink took over, count as a
+    first write. The last write id per batch is a small aggregate joined back,
+    so a large batch is never gathered into one task.
     """
+    df = df.withColumn("write_id", F.coalesce("write_id", F.lit(0)))
     last = df.groupBy(batch_col).agg(F.max("write_id").alias("write_id"))
     return df.join(last, [batch_col, "write_id"], "left_semi").drop("write_id")
 
@@ -169,12 +186,13 @@ class JsonLinesWriter:
 def upsert_change_log(location: str) -> BatchFn:
     """Upsert sink for cumulative counts, as a log of changes per batch.
 
-    Each batch's changed rows are appended under ``action=<a>`` with their
-    batch id, so the cost of a batch is the size of its changes, never of the
-    table, and a replayed batch replaces itself. ``read_upserted`` reads the
-    upserted table.
+    Each batch's changed rows are appended with their batch id, so the cost of
+    a batch is the size of its changes, never of the table, and a replayed
+    batch replaces itself. The action stays a plain column: as a partition
+    value, an empty one would come back as null and match nothing.
+    ``read_upserted`` reads the upserted table.
     """
-    return replay_safe_parquet(location, "batch_id", extra_partitions=["action"])
+    return replay_safe_parquet(location)
 
 
 def read_upserted(spark, location: str) -> DataFrame:
@@ -193,29 +211,27 @@ def print_sorted(order, rows: int = 20) -> BatchFn:
     return write
 
 
-def version_append(location: str, base_version: int, version_col: str = "version") -> BatchFn:
+def version_append(location: str, base_version: int) -> BatchFn:
     """Append each batch to a versioned table as version ``base_version + 1 + batch_id``.
 
-    Versions are partitions. A batch whose version folder already exists was
-    committed before a restart and is skipped, so each batch is appended once;
-    earlier versions are never rewritten. ``committed_at`` is the write time.
+    Earlier versions are never rewritten, and a batch that runs again after a
+    restart supersedes what it had written (see ``replay_safe_parquet``).
+    ``committed_at`` is the write time. Read the table with ``read_versions``.
     """
+    append = replay_safe_parquet(location, "version", base_version + 1)
 
     def write(df: DataFrame, batch_id: int) -> None:
-        version = base_version + 1 + batch_id
-        spark = df.sparkSession
-        jvm = spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{version_col}={version}")
-        fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(folder):
-            return
-        (df.withColumn(version_col, F.lit(version).cast("bigint"))
-         .withColumn("committed_at", F.current_timestamp())
-         .write.mode("append").partitionBy(version_col).parquet(location))
+        append(df.withColumn("committed_at", F.current_timestamp()), batch_id)
 
     return write
 
 
+def read_versions(spark: SparkSession, location: str) -> DataFrame:
+    """The versioned event table that ``version_append`` extends."""
+    table = spark.read.schema(f"{EVENT_LOG_DDL}, write_id BIGINT").parquet(location)
+    return latest_writes(table, "version").select(*EVENT_LOG_COLUMNS)
+
+
 def publish_to_topic(df: DataFrame, servers: str, topic: str, options: dict[str, str] | None = None) -> None:
     """Write ``key`` and ``value`` columns to a Kafka topic (needs the Kafka connector)."""
     (df.select("key", "value").write.format("kafka")

@@ -79,6 +79,15 @@ def test_payload_edge_cases(spark):
         ("junk", (None, None, None, None)),
         ("[]", (None, None, None, None)),
         ('{"user_id": 1} trailing', (None, None, None, None)),
+        ('{"user_id": 1}{"user_id": 2}', (None, None, None, None)),
+        ('{"user_id": 1}] junk }', (None, None, None, None)),
+        ('{"user_id": 1},{}', (None, None, None, None)),
+        ('{"user_id": NaN, "action": "x"}', (None, None, None, None)),
+        ('{"user_id": 1, "action": 5}', (1, None, None, None)),
+        ('{"user_id": 1, "action": true}', (1, None, None, None)),
+        ('{"user_id": 1, "action": {"a": 1}}', (1, None, None, None)),
+        ('{"user_id": 1, "action": "5"}', (1, None, "5", None)),
+        ('{"user_id": 1, "event_timestamp": "2024-01-01T00:00:00\\n"}', (1, None, None, None)),
         ('{"user_id": 9, "event_timestamp": "2024-01-01"}', (9, None, None, None)),
         ('{"user_id": 9, "event_timestamp": "nope"}', (9, None, None, None)),
         ('{"user_id": 9, "event_timestamp": "2024/01/01 00:00:00"}', (9, None, None, None)),

@@ -8,7 +8,7 @@ from helpers import spark_bag
 from pyspark.sql import functions as F
 
 from clickflow.operators.tables import history
-from clickflow.plans import topic
+from clickflow.plans import topic, tutorial
 from clickflow.sources.topic import file_topic_stream
 from clickflow.streaming import jobs, sinks
 from test_stream_equivalence import write_topic
@@ -20,13 +20,54 @@ def test_event_log_job_appends_each_batch_once(spark):
     log, ck = tempfile.mkdtemp(prefix="log-"), tempfile.mkdtemp(prefix="ck-")
     for _ in range(2):  # the second run restarts on the checkpoint and finds nothing new
         jobs.drain(jobs.event_log_job(file_topic_stream(spark, folder, 1), log, ck, 41, "available_now"), 600)
-    table = spark.read.parquet(log)
+    table = sinks.read_versions(spark, log)
     versions = [r["version"] for r in history(table).collect()]
     assert sorted(versions) == [42, 43, 44, 45]
     assert table.count() == spark.read.parquet(folder).count()
-    # A batch replayed after its commit is skipped, not appended again.
-    sinks.version_append(log, 41)(table.where("version = 42").drop("version", "committed_at"), 0)
-    assert spark.read.parquet(log).count() == table.count()
+    # A replayed batch replaces what it had written, be it all or a part.
+    rows = [tuple(r) for r in table.drop("committed_at").collect()]
+    again = spark.createDataFrame(table.where("version = 42").drop("version", "committed_at").collect(),
+                                  table.drop("version", "committed_at").schema)
+    sinks.version_append(log, 41)(again, 0)
+    assert sorted(map(str, rows)) == sorted(str(tuple(r)) for r in sinks.read_versions(spark, log).drop("committed_at").collect())
+
+
+def test_half_written_batch_is_superseded(spark):
+    """A commit cut short leaves some of a batch's rows, or an empty folder; the replay is read whole."""
+    log = tempfile.mkdtemp(prefix="log-")
+    rows = spark.range(10).selectExpr("cast(id AS int) AS user_id", "1 AS product_id", "'' AS action",
+                                      "timestamp'2024-01-01' AS event_timestamp", "0 AS minute", "0 AS second")
+    sinks.version_append(log, 4)(rows.limit(3), 0)
+    sinks.version_append(log, 4)(rows, 0)
+    assert sorted(r.user_id for r in sinks.read_versions(spark, log).collect()) == list(range(10))
+
+
+def test_change_log_keeps_one_row_per_key_with_an_empty_action(spark):
+    log = tempfile.mkdtemp(prefix="log-")
+    sink = sinks.upsert_change_log(log)
+    for batch in range(3):
+        sink(spark.sql(f"""SELECT 1 AS user_id, 2 AS product_id, 'n' AS product_name, '' AS action,
+            timestamp'2024-01-01' AS window_start, timestamp'2024-01-02' AS window_end, {batch + 1}L AS count"""), batch)
+    assert [(r.action, r["count"]) for r in sinks.read_upserted(spark, log).collect()] == [("", 3)]
+
+
+def test_starting_the_job_leaves_the_session_settings(spark):
+    folder = tempfile.mkdtemp(prefix="topic-")
+    write_topic(folder)
+    keys = ("spark.sql.streaming.stateStore.providerClass", "spark.sql.streaming.noDataMicroBatches.enabled")
+    before = [spark.conf.get(k) for k in keys]
+    products = spark.createDataFrame([(1, "a")], "product_id bigint, product_name string")
+    query = jobs.activity_job(file_topic_stream(spark, folder, 1), products, lambda df, i: df.write.format("noop").mode("append").save(),
+                              tempfile.mkdtemp(prefix="ck-"), "available_now", show=False)
+    assert [spark.conf.get(k) for k in keys] == before
+    jobs.drain(query)
+
+
+def test_stopped_and_resumed_counts_equal_an_uninterrupted_run(spark, tables):
+    folder = tempfile.mkdtemp(prefix="topic-") + "/files"
+    spark.read.parquet(f"{tables}/messages.parquet").repartitionByRange(6, "timestamp").write.parquet(folder)
+    resumed = tutorial.resumed_row_counts(spark, file_topic_stream(spark, folder, 1), 3)
+    assert spark_bag(resumed) == spark_bag(tutorial.batch_row_counts(spark, tables, 10))
 
 
 def test_continuous_trigger_runs_a_map_only_stream(spark):
