@@ -42,6 +42,13 @@ def ids_of(values: Iterable[int]) -> bytes:
     return b"".join(int(v).to_bytes(ID, "little") for v in values)
 
 
+def byte_letters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: as itself if it prints in Latin-1, else from U+0100 on."""
+    prints = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    rest = [byte for byte in range(0x100) if byte not in prints]
+    return {byte: chr(byte) for byte in prints} | {byte: chr(0x100 + i) for i, byte in enumerate(rest)}
+
+
 class WordTokenizer:
     """Token ids of whole texts from a tokenizer that drops white space.
 
@@ -53,37 +60,47 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.letters = WordMemory(lambda words: [ids_of(self.model_ids(w)) for w in words])
+        self.ids = [ids_of([i]) for i in range(self.tokenizer.get_vocab_size())]
+        self.letters = byte_letters()
+        self.stems = WordMemory(self.encode_stems)
         self.marks = WordMemory(self.encode_all, limit=10_000)
         self.words = WordMemory(self.compute)
 
-    def model_ids(self, word: bytes) -> list[int]:
-        return [token.id for token in self.tokenizer.model.tokenize(word.decode())]
-
-    def encode_all(self, words: list[bytes]) -> list[bytes]:
-        texts = [w.decode("utf-8", "replace") for w in words]
+    def encode_stems(self, stems: list[str]) -> list[bytes]:
+        """Ids of lower-case Latin letters, which are one word for the model as they stand."""
+        tokenize, ids = self.tokenizer.model.tokenize, self.ids
+        return [
+            b"".join([ids[t.id] for t in tokenize(
+                stem if stem.isascii() else stem.encode().decode("latin-1").translate(self.letters)
+            )])
+            for stem in stems
+        ]
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
         return [ids_of(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def compute(self, words: list[bytes]) -> list[bytes]:
-        """Ids of lower-case words. ASCII letters, with or without marks behind them, skip the normaliser."""
+        """Ids of words. Latin letters, with or without marks behind them, skip the normaliser."""
         found: dict[bytes, bytes] = {}
-        plain, tails, other = [], [], []
+        plain, stems, tails, other, texts = [], [], [], [], []
         for word in words:
-            stem = word.rstrip(b".,;:!?")
-            if stem.isalpha():
-                plain.append((word, stem))
-                tails.append(word[len(stem):])
+            text = word.decode("utf-8", "replace")
+            stem = text.rstrip(".,;:!?")
+            if stem.isalpha() and max(stem) < "\u0130":
+                plain.append(word)
+                stems.append(stem.lower())
+                tails.append(text[len(stem):])
             else:
                 other.append(word)
-        ends = self.marks(tails)
-        for (word, _), stem_ids, end in zip(plain, self.letters([s for _, s in plain]), ends):
-            found[word] = stem_ids + end
-        found.update(zip(other, self.encode_all(other)))
+                texts.append(text)
+        for word, ids, end in zip(plain, self.stems(stems), self.marks(tails)):
+            found[word] = ids + end
+        found.update(zip(other, self.encode_all(texts)))
         return [found[w] for w in words]
 
     def __call__(self, text: bytes) -> bytes:
         if b"<|" in text:
-            return self.encode_all([text])[0]
+            return self.encode_all([text.decode("utf-8", "replace")])[0]
         return b"".join(self.words(text.lower().split()))
 
 
