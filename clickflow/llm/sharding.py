@@ -6,6 +6,10 @@ are, and its other documents move there as far as that shard's quota allows.
 Finally all documents are ranked by the shard they reached and the ranking is
 cut into equal ranges, which settles what the rounds left uneven. Around each
 cut lie documents without links, so that few links are torn.
+
+What is known per link is written before it is joined back. Both sides of the
+join are then shuffled, and adaptive execution can split the partition of a link
+that a large part of the documents shares.
 """
 
 from __future__ import annotations
@@ -30,7 +34,7 @@ def propagate(labels: DataFrame, quota: float, round_number: int) -> DataFrame:
     """
     here = labels.groupBy("link", "shard").agg(F.count("*").alias("n"))
     target = here.groupBy("link").agg(F.max_by("shard", F.struct("n", "shard")).alias("target"))
-    wishes = labels.join(target, "link")
+    wishes = labels.join(saved(target, "targets"), "link")
     flows = wishes.groupBy("shard", "target").agg(F.count("*").alias("n")).collect()  # at most shards squared
     rate = F.lit(0.0)
     for shard in {row.target for row in flows}:
@@ -66,7 +70,7 @@ def shard_rows(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> D
     total = rows.count()
     start = F.pmod(F.xxhash64("doc_id", "link"), F.lit(shards)).cast("int")
     several = rows.groupBy("link").agg(F.count("*").alias("n")).where("n > 1").select("link")
-    labels = saved(rows.join(several, "link").select("doc_id", "link", start.alias("shard")), "labels")
+    labels = saved(rows.join(saved(several, "several"), "link").select("doc_id", "link", start.alias("shard")), "labels")
     for i in range(rounds):
         labels = saved(propagate(labels, total / shards, i), "labels")
     # Where most of a link's documents ended is where the ranking puts all of them.
@@ -74,7 +78,7 @@ def shard_rows(rows: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -> D
         F.max_by("shard", F.struct("n", "shard")).alias("reached")
     )
     side = F.when(F.col("reached").isNotNull(), 1).otherwise(2 * F.pmod(F.xxhash64("link"), F.lit(2)))
-    labelled = rows.join(reached, "link", "left").select(
+    labelled = rows.join(saved(reached, "reached"), "link", "left").select(
         *rows.columns, F.coalesce("reached", start).alias("_label"), side.alias("_side")
     )
     placed = ranked(labelled, F.col("_label"), F.col("_side"), F.col("link"), F.col("doc_id"))
