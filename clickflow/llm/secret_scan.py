@@ -32,9 +32,11 @@ KINDS = {
 LEAST = {"assign": 8, "access": 16, "hex": 32}
 RANDOM = "random"
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-# A run of the alphabet that holds a digit, tried once at its start.
-CANDIDATE = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]*+[0-9][A-Za-z0-9+/_=-]*+"
 LEAST_CANDIDATE = 20
+# A long run of the alphabet that holds a digit, tried once at its start.
+CANDIDATE = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{%d,}+" % LEAST_CANDIDATE
+)
 # Documents whose words train the model of ordinary identifiers.
 SAMPLE_DOCUMENTS = 2000
 # How many more ordinary candidates than secrets to expect.
@@ -76,8 +78,7 @@ def find_known(docs: DataFrame) -> DataFrame:
         spans = matches(text, KINDS[kind][0])
         return F.filter(spans, lambda s: F.char_length(secret_of(kind, s["value"])) >= LEAST[kind]).alias(kind)
 
-    candidates = F.filter(matches(text, CANDIDATE), lambda s: F.char_length(s["value"]) >= LEAST_CANDIDATE)
-    return docs.select("doc_id", *map(known, KINDS), candidates.alias(RANDOM))
+    return docs.select("doc_id", *map(known, KINDS), matches(text, CANDIDATE).alias(RANDOM))
 
 
 def pair_counts(strings: DataFrame) -> dict[str, int]:
