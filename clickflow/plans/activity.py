@@ -21,6 +21,7 @@ from clickflow.operators.windows import activity_counts, timed_distinct_events
 from clickflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_KEY
 from clickflow.session import use_utc
 from clickflow.sources.tables import read_table
+from clickflow.streaming import backlog
 from clickflow.streaming.replay import (
     batch_numbers,
     duration_seconds,
@@ -74,6 +75,11 @@ def change_feed_from(
         F.col("event_timestamp").isNotNull()
     )
     first = admitted.groupBy(*EVENT_FIELDS).agg(F.min("batch_id").alias("batch_id"))
+    return changed_counts(first, products, size)
+
+
+def changed_counts(first: DataFrame, products: DataFrame, size: str = JOB_WINDOW) -> DataFrame:
+    """The change feed of distinct events, each tagged with the first batch that held it."""
     per_batch = first.groupBy(
         "user_id", "product_id", "action",
         F.window("event_timestamp", size).start.alias("window_start"),
@@ -87,8 +93,8 @@ def change_feed_from(
 
 def activity_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The changed window counts each batch of the live job upserts."""
-    use_utc(spark)
-    return change_feed_from(read_table(spark, base_dir, "messages"), read_table(spark, base_dir, "products"))
+    first = backlog.first_batches(backlog.archived_topic(spark, base_dir), JOB_TRIGGER_SECONDS, JOB_DELAY)
+    return changed_counts(first, read_table(spark, base_dir, "products"))
 
 
 def activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:

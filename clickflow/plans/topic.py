@@ -12,8 +12,9 @@ from clickflow.operators.events import EVENT_FIELDS, decode_messages, split_quar
 from clickflow.operators.joins import unmatched_products
 from clickflow.operators.windows import product_window_funnel, window_value_stats
 from clickflow.plans.activity import JOB_DELAY, JOB_TRIGGER_SECONDS, admitted_events
-from clickflow.session import new_location, use_utc
-from clickflow.sources.tables import read_table
+from clickflow.session import use_utc
+from clickflow.sources.tables import read_table, stored
+from clickflow.streaming import backlog
 from clickflow.streaming.replay import (
     batch_numbers,
     duration_seconds,
@@ -37,13 +38,6 @@ def quarantine_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return stored(rejected, "quarantine")
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new table in the shared folder, and read back."""
-    location = new_location(df.sparkSession, name)
-    df.write.parquet(location)
-    return df.sparkSession.read.parquet(location)
-
-
 def duplicate_deliveries_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return duplicate_deliveries(messages_of(spark, base_dir))
 
@@ -79,7 +73,7 @@ def window_value_stats_query(spark: SparkSession, base_dir: str) -> DataFrame:
 def late_drop_counts(spark: SparkSession, base_dir: str,
                      trigger_seconds: int = JOB_TRIGGER_SECONDS, delay: str = JOB_DELAY) -> DataFrame:
     """Per batch of the live job: messages read and events the watermark dropped."""
-    return late_drop_counts_from(messages_of(spark, base_dir), trigger_seconds, delay)
+    return backlog.late_drops(backlog.archived_topic(spark, base_dir), trigger_seconds, delay)
 
 
 def late_drop_counts_from(messages: DataFrame, trigger_seconds: int = JOB_TRIGGER_SECONDS,
@@ -95,13 +89,13 @@ def late_drop_counts_from(messages: DataFrame, trigger_seconds: int = JOB_TRIGGE
 
 def dedup_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct events the live job's watermarked dedup lets through."""
-    admitted = admitted_events(messages_of(spark, base_dir))
-    return admitted.select(*EVENT_FIELDS).dropDuplicates(EVENT_FIELDS)
+    return backlog.distinct_admitted(backlog.archived_topic(spark, base_dir), JOB_TRIGGER_SECONDS, JOB_DELAY)
 
 
 def view_to_purchase(spark: SparkSession, base_dir: str, within: str = "10 minutes") -> DataFrame:
     """Each purchase paired with the same user's views of the product shortly before it."""
-    return view_to_purchase_from(messages_of(spark, base_dir), within)
+    messages = backlog.archived_topic(spark, base_dir)
+    return backlog.view_purchases(messages, within, JOB_TRIGGER_SECONDS, JOB_DELAY)
 
 
 def view_to_purchase_from(messages: DataFrame, within: str = "10 minutes") -> DataFrame:

@@ -1,10 +1,8 @@
 """The tutorial's queries over prepared events: filters, joins, windows and
 per-batch reports.
 
-Row counts and running counts per trigger run as streams. Those that depend on a
-watermark per batch are computed with the batch replay in
-``clickflow.streaming.replay``; the live jobs they mirror are in
-``clickflow.streaming.jobs``.
+The per-batch reports run as streams over the stored topic, with the results of
+a job that ran live (see ``clickflow.streaming.backlog``).
 """
 
 from __future__ import annotations
@@ -24,13 +22,11 @@ from clickflow.operators.windows import flatten_window, window_counts
 from clickflow.schemas import PREPARED_COLUMNS
 from clickflow.session import new_location, use_utc
 from clickflow.sources.dimension import product_dimension
-from clickflow.sources.tables import read_table, table_path
-from clickflow.sources.topic import file_topic_stream
-from clickflow.streaming import jobs, slots
+from clickflow.sources.tables import read_table
+from clickflow.streaming import backlog, jobs, slots
 from clickflow.streaming.replay import (
     batch_numbers,
     duration_seconds,
-    running_counts,
     with_batches,
     with_lateness,
 )
@@ -105,13 +101,8 @@ def top_sliding_windows(spark: SparkSession, base_dir: str, k: int = 20) -> Data
 def sliding_top_per_batch(spark: SparkSession, base_dir: str, k: int = 20,
                           trigger_seconds: int = 10) -> DataFrame:
     """Per 10-second batch, the k busiest sliding windows among those it changed."""
-    events = prepared_in_batches(messages_of(spark, base_dir), trigger_seconds)
-    per_batch = events.groupBy(
-        "product_id", "action",
-        F.window("event_timestamp", SLIDING_SIZE, SLIDING_SLIDE).alias("window"),
-        "batch_id",
-    ).agg(F.count("*").alias("new"))
-    changes = running_counts(flatten_window(per_batch), ["product_id", "action", "window_start"])
+    report = slots.sliding_shares(SLIDING_SIZE, SLIDING_SLIDE)
+    changes = slots.sliding_changes(slot_log(spark, base_dir, report, trigger_seconds))
     ranked = top_k_per_group(
         changes, ["batch_id"], sliding_order(), k,
         salt_cols=["product_id", "action", "window_start"],
@@ -122,7 +113,7 @@ def sliding_top_per_batch(spark: SparkSession, base_dir: str, k: int = 20,
 def watermark_counts(spark: SparkSession, base_dir: str, trigger_seconds: int = 10,
                      delay: str = "5 minutes", size: str = "10 minutes") -> DataFrame:
     """Tumbling counts per product and action; windows closed by the watermark drop late rows."""
-    return watermark_counts_from(messages_of(spark, base_dir), trigger_seconds, delay, size)
+    return backlog.tumbling_counts(backlog.archived_topic(spark, base_dir), trigger_seconds, delay, size)
 
 
 def watermark_counts_from(messages: DataFrame, trigger_seconds: int = 10,
@@ -150,11 +141,8 @@ def watermark_counts_from(messages: DataFrame, trigger_seconds: int = 10,
 
 def slot_log(spark: SparkSession, base_dir: str, report, seconds: int) -> DataFrame:
     """The log of a stream over the topic that reports every ``seconds``, once it has caught up."""
-    use_utc(spark)
-    location = new_location(spark, "slot-log")
-    stream = file_topic_stream(spark, table_path(base_dir, "messages"))
-    jobs.drain(slots.start_slot_log(stream, report, seconds, location, new_location(spark, "slot-checkpoint")))
-    return slots.read_slot_log(spark, location)
+    messages = backlog.archived_topic(spark, base_dir)
+    return slots.logged_slots(messages, report, seconds, f"{seconds} seconds")
 
 
 def batch_row_counts(spark: SparkSession, base_dir: str, trigger_seconds: int = 15) -> DataFrame:
@@ -181,9 +169,4 @@ def minute_counts_update(spark: SparkSession, base_dir: str, trigger_seconds: in
 
 def first_seen_actions(spark: SparkSession, base_dir: str, trigger_seconds: int = 10) -> DataFrame:
     """One prepared event per distinct action, from the first batch that shows it."""
-    events = prepared_in_batches(messages_of(spark, base_dir), trigger_seconds)
-    first = events.groupBy("action").agg(
-        F.min_by(F.struct("batch_id", "user_id", "product_id", "event_timestamp", "minute", "second"),
-                 F.col("batch_id")).alias("e")
-    )
-    return first.select("action", "e.*")
+    return backlog.first_per_action(backlog.archived_topic(spark, base_dir), trigger_seconds)

@@ -233,16 +233,19 @@ def first_seen_stream(prepared: DataFrame) -> DataFrame:
 
 
 def view_purchase_stream(messages: DataFrame, within: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
+    """``view_purchase_pairs`` of a stream of messages."""
+    return view_purchase_pairs(decode_messages(messages, keep=[]), within, delay)
+
+
+def view_purchase_pairs(events: DataFrame, within: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
     """Stream-stream join of each purchase to the same user's views of the product before it.
 
     Both sides carry a watermark and the condition bounds the time gap, so
     join state older than the watermark is dropped; pairs are emitted once,
     in append mode.
     """
-    decoded = decode_messages(messages, keep=[]).where(
-        F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-    )
-    deduped = decoded.withWatermark("event_timestamp", delay).dropDuplicates(EVENT_FIELDS)
+    known = events.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    deduped = known.withWatermark("event_timestamp", delay).dropDuplicates(EVENT_FIELDS)
     views = deduped.where(F.col("action") == "view").select(
         F.col("user_id").alias("v_user"), F.col("product_id").alias("v_product"),
         F.col("event_timestamp").alias("view_time"),

@@ -17,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.payload import event_time, minute_of_hour
 from clickflow.operators.events import prepared_from_messages, with_payload
+from clickflow.operators.windows import window_counts
+from clickflow.session import new_location
 from clickflow.streaming import jobs
 from clickflow.streaming.replay import MICROS, running_counts, slot_of
 from clickflow.streaming.sinks import latest_writes, replay_safe_parquet
@@ -35,6 +37,15 @@ def start_slot_log(messages: DataFrame, report: Callable[[DataFrame], DataFrame]
     return jobs.each_batch(messages, each, checkpoint, trigger or f"{seconds} seconds")
 
 
+def logged_slots(messages: DataFrame, report: Callable[[DataFrame], DataFrame], seconds: int,
+                 trigger: str | None = "available_now") -> DataFrame:
+    """The log of a stream that reports per slot, once it has read its backlog."""
+    spark = messages.sparkSession
+    location = new_location(spark, "slot-log")
+    jobs.drain(start_slot_log(messages, report, seconds, location, new_location(spark, "slot-checkpoint"), trigger))
+    return read_slot_log(spark, location)
+
+
 def read_slot_log(spark: SparkSession, location: str) -> DataFrame:
     return latest_writes(spark.read.parquet(location), "micro_batch").drop("micro_batch")
 
@@ -60,6 +71,17 @@ def prepared_shares(messages: DataFrame) -> DataFrame:
     )
 
 
+def sliding_shares(size: str, slide: str) -> Callable[[DataFrame], DataFrame]:
+    """A report of prepared events per slot, product, action and sliding window; one empty row marks each slot."""
+
+    def report(messages: DataFrame) -> DataFrame:
+        events = prepared_from_messages(messages, keep_cols=["slot"])
+        counts = window_counts(events, ["slot", "product_id", "action"], size=size, slide=slide)
+        return counts.unionByName(messages.select("slot").distinct(), allowMissingColumns=True)
+
+    return report
+
+
 def numbered(log: DataFrame) -> DataFrame:
     """``(slot, batch_id)``: the slots of a log, numbered from 0 in time order."""
     slots = log.select("slot").distinct()  # one row per slot of the covered time
@@ -80,6 +102,13 @@ def minute_changes(log: DataFrame) -> DataFrame:
     return running_counts(new.join(numbered(log), "slot"), ["minute"]).select("batch_id", "minute", "count")
 
 
+def sliding_changes(log: DataFrame) -> DataFrame:
+    """Each change of a sliding window's running count, from a log of ``sliding_shares``."""
+    keys = ["product_id", "action", "window_start", "window_end"]
+    new = log.where(F.col("count").isNotNull()).groupBy("slot", *keys).agg(F.sum("count").alias("new"))
+    return running_counts(new.join(numbered(log), "slot"), keys).select("batch_id", *keys, "count")
+
+
 def prepared_by_batch(log: DataFrame) -> DataFrame:
     """Prepared events with their ``batch_id`` from a log of ``prepared_shares``."""
     return log.where("is_event").join(numbered(log), "slot").drop("slot", "is_event")
