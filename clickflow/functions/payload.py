@@ -51,7 +51,11 @@ def parse_payload(text: Column | str, ddl: str = CLICK_EVENT_DDL) -> Column:
     its own while the other fields are kept.
     """
     text = F.col(text) if isinstance(text, str) else text
-    found = objects(text, ddl)
+    return event_of(objects(text, ddl), text)
+
+
+def event_of(found: Column, text: Column) -> Column:
+    """The event in ``found``, the ``objects`` of ``text``; null if there is not exactly one."""
     event = F.when(F.size(found) == 2, found[0])
     action = event["action"]
     is_text = ~action.rlike(UNQUOTED_LOOK) | text.rlike(QUOTED_ACTION)

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickflow.functions.payload import (
+    event_of,
     event_time,
     is_object,
     minute_of_hour,
+    objects,
     parse_payload,
     payload_text,
     second_of_minute,
@@ -24,8 +26,14 @@ EVENT_FIELDS = ["user_id", "product_id", "action", "event_timestamp"]
 
 
 def with_payload(messages: DataFrame, ddl: str = CLICK_EVENT_DDL) -> DataFrame:
-    """Add the decoded payload struct ``event`` (times still as text)."""
-    return messages.withColumn("event", parse_payload(payload_text("value"), ddl))
+    """Add the decoded payload struct ``event`` (times still as text).
+
+    The parsed text passes through a one-element ``explode``. Without it, each
+    use of a field, in a filter above all, would parse the payload once more.
+    """
+    text = payload_text("value")
+    parsed = messages.select("*", F.explode(F.array(objects(text, ddl))).alias("__found"))
+    return parsed.withColumn("event", event_of(F.col("__found"), text)).drop("__found")
 
 
 def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

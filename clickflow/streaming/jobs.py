@@ -16,7 +16,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.operators.events import EVENT_FIELDS, decode_messages, prepared_from_messages
+from clickflow.functions.payload import parse_payload, payload_text
+from clickflow.operators.events import (
+    EVENT_FIELDS,
+    decode_messages,
+    exclude_user,
+    prepare_events,
+    prepared_from_messages,
+)
 from clickflow.operators.joins import enrich
 from clickflow.operators.windows import flatten_window, window_counts
 from clickflow.schemas import ACTIVITY_COLUMNS
@@ -164,6 +171,12 @@ def prepared_stream(messages: DataFrame) -> DataFrame:
     return prepared_from_messages(messages)
 
 
+def map_only_stream(messages: DataFrame) -> DataFrame:
+    """Prepared events by projections and filters alone, all that the continuous engine runs."""
+    event = messages.select(parse_payload(payload_text("value")).alias("event"))
+    return prepare_events(exclude_user(event.select("event.*")))
+
+
 def each_batch(df: DataFrame, fn: BatchFn, checkpoint: str | None, trigger: str | None = None,
                mode: str = "append") -> StreamingQuery:
     """Run ``fn(batch, batch_id)`` on every micro-batch of ``df``."""

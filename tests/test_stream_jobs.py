@@ -74,7 +74,9 @@ def test_continuous_trigger_runs_a_map_only_stream(spark):
     # Each continuous task holds a core for as long as the query runs, so the
     # source gets one partition and leaves the other cores to the checks.
     stream = spark.readStream.format("rate").option("rowsPerSecond", 20).option("numPartitions", 1).load()
-    mapped = stream.select(F.col("value"), (F.col("value") % 7).alias("bucket"))
+    # Made-up click events, numbered by product.
+    payload = F.format_string('{"user_id": 7, "product_id": %d, "action": "view"}', F.col("value"))
+    mapped = jobs.map_only_stream(stream.select(payload.cast("binary").alias("value")))
     q = jobs.memory_sink(mapped, "continuous_rows", "append", "continuous:1 second")
     try:
         import time
@@ -86,7 +88,8 @@ def test_continuous_trigger_runs_a_map_only_stream(spark):
         q.stop()
     rows = spark.table("continuous_rows").collect()
     assert len(rows) >= 10
-    assert all(r["bucket"] == r["value"] % 7 for r in rows)
+    assert {(r["user_id"], r["action"]) for r in rows} == {(7, "VIEW")}
+    assert len({r["product_id"] for r in rows}) == len(rows)
 
 
 def test_publish_to_files_round_trips(spark, tables):
