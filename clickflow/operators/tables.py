@@ -9,6 +9,7 @@ ordinary queries whose filters reach the Parquet scan.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -140,6 +141,40 @@ def upsert_into_table(spark: SparkSession, location: str, incoming: DataFrame, n
     return new
 
 
+def show_version(activity: DataFrame, name: str) -> None:
+    """Store ``activity`` as the current version of the named activity table.
+
+    Each version is a table of its own, partitioned by action, and ``name`` is a
+    view over the current one. Readers thus see a whole version at any time, and
+    an empty action as it was. Older versions stay until their owner drops them.
+    """
+    from clickflow.session import new_location
+
+    spark = activity.sparkSession
+    version = f"{name}_{uuid.uuid4().hex[:12]}"
+    create_partitioned_table(spark, version, new_location(spark, version))
+    insert_into(by_action(activity), version)
+    action = f"CASE WHEN action = '{EMPTY_ACTION}' THEN '' ELSE action END AS action"
+    columns = ", ".join(action if c == "action" else c for c in ACTIVITY_COLUMNS)
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {version}")
+
+
+def merge_into_named(incoming: DataFrame, name: str) -> None:
+    """Merge counts into the named activity table (see ``merge_counts`` and ``show_version``)."""
+    show_version(merge_counts(incoming.sparkSession.table(name), incoming), name)
+
+
+def undercounted(live: DataFrame, full: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """Rows of ``full`` that count more than ``live`` does, with its ``live_count``, 0 for missing keys.
+
+    Keys with a null part, which no merge can match, are left out.
+    """
+    keys = keys or ACTIVITY_KEY
+    stored = live.select(*keys, F.col("count").alias("live_count"))
+    both = full.dropna(subset=keys).join(stored, keys, "left").fillna(0, ["live_count"])
+    return both.where(F.col("count") > F.col("live_count")).select(*ACTIVITY_COLUMNS, "live_count")
+
+
 def fold_changes(changes: DataFrame, keys: list[str] | None = None,
                  order_col: str = "batch_id") -> DataFrame:
     """The upserted table implied by a log of per-batch changed counts.

@@ -16,13 +16,22 @@ from pyspark.sql import functions as F
 from clickflow.operators.events import EVENT_FIELDS, decode_messages
 from clickflow.operators.joins import enrich
 from clickflow.operators.ranking import busiest_per_group
-from clickflow.operators.tables import exclude_user_rows, fold_changes, lookup, merge_counts
+from clickflow.operators.tables import (
+    exclude_user_rows,
+    fold_changes,
+    lookup,
+    merge_counts,
+    merge_into_named,
+    show_version,
+    undercounted,
+)
 from clickflow.operators.windows import activity_counts, timed_distinct_events
 from clickflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_KEY
 from clickflow.session import use_utc
-from clickflow.sources.tables import read_table
+from clickflow.sources.tables import read_table, stored
 from clickflow.streaming import backlog
 from clickflow.streaming.replay import (
+    MICROS,
     batch_numbers,
     duration_seconds,
     running_counts,
@@ -93,8 +102,13 @@ def changed_counts(first: DataFrame, products: DataFrame, size: str = JOB_WINDOW
 
 def activity_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The changed window counts each batch of the live job upserts."""
-    first = backlog.first_batches(backlog.archived_topic(spark, base_dir), JOB_TRIGGER_SECONDS, JOB_DELAY)
-    return changed_counts(first, read_table(spark, base_dir, "products"))
+    return streamed_changes(backlog.archived_topic(spark, base_dir), read_table(spark, base_dir, "products"))
+
+
+def streamed_changes(messages: DataFrame, products: DataFrame) -> DataFrame:
+    """The change feed of a stream of messages."""
+    marks = backlog.slot_marks(messages, JOB_TRIGGER_SECONDS, JOB_DELAY)
+    return changed_counts(backlog.first_batches(messages, marks, JOB_TRIGGER_SECONDS, JOB_DELAY), products)
 
 
 def activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -147,10 +161,56 @@ def activity_from_latest(messages: DataFrame, products: DataFrame, started_at) -
 
     Starting from the latest offset skips the backlog: only messages the broker
     appends after the start are read, and batches are numbered from the start.
-    Live, pass ``kafka_options(..., starting_offsets="latest")``.
+    ``messages`` is an archived topic as a stream; on a broker, pass
+    ``kafka_options(..., starting_offsets="latest")``.
+    """
+    return fold_changes(streamed_changes(messages.where(F.col("timestamp") > F.lit(started_at)), products))
+
+
+def live_activity_table(spark: SparkSession, base_dir: str, name: str = "live_activity") -> DataFrame:
+    """The named activity table, from its stored rows, after the job has caught up with the topic.
+
+    A job that runs live merges every batch (``sinks.merge_into_table``). Here
+    the backlog's changes are merged at once, the latest count of each key.
+    """
+    use_utc(spark)
+    show_version(read_table(spark, base_dir, "activity_counts"), name)
+    merge_into_named(activity_stream(spark, base_dir), name)
+    return spark.table(name)
+
+
+def repair_late_counts(spark: SparkSession, base_dir: str, name: str = "repaired_activity") -> DataFrame:
+    """Keys that the live job undercounted as it dropped late events; the named table gets their full counts."""
+    show_version(activity_stream(spark, base_dir), name)
+    repairs = stored(undercounted(spark.table(name), activity_batch(spark, base_dir)), "count-repairs")
+    merge_into_named(repairs, name)
+    return repairs
+
+
+def compare_restarted_job(messages: DataFrame, products: DataFrame, stop_after: int) -> DataFrame:
+    """Per batch, what the live job changes when it runs through and when it is stopped and resumed.
+
+    ``rows`` and ``counts`` are the changed rows and the sum of their counts,
+    ``resumed_rows`` and ``resumed_counts`` those of the run that stopped after
+    ``stop_after`` micro-batches, ``differing`` the rows that only one run has.
     """
-    arrived = messages.where(F.col("timestamp") > F.lit(started_at))
-    return fold_changes(change_feed_from(arrived, products))
+    marks = backlog.slot_marks(messages, JOB_TRIGGER_SECONDS, JOB_DELAY)
+
+    def changes(stop: int | None) -> DataFrame:
+        first = backlog.first_batches(messages, marks, JOB_TRIGGER_SECONDS, JOB_DELAY, stop)
+        return stored(changed_counts(first, products), "activity-changes")
+
+    runs = changes(None).withColumn("resumed", F.lit(0)).union(changes(stop_after).withColumn("resumed", F.lit(1)))
+    rows = runs.groupBy("batch_id", *ACTIVITY_COLUMNS).agg(
+        F.count_if(F.col("resumed") == 0).alias("once"), F.count_if(F.col("resumed") == 1).alias("again")
+    )
+    per_batch = rows.groupBy("batch_id").agg(
+        F.sum("once").alias("rows"), F.sum(F.col("once") * F.col("count")).alias("counts"),
+        F.sum("again").alias("resumed_rows"), F.sum(F.col("again") * F.col("count")).alias("resumed_counts"),
+        F.sum(F.abs(F.col("once") - F.col("again"))).alias("differing"),
+    )
+    slot_start = F.timestamp_micros(F.col("slot") * F.lit(JOB_TRIGGER_SECONDS * MICROS)).alias("slot_start")
+    return marks.select("batch_id", slot_start).join(per_batch, "batch_id", "left").fillna(0)
 
 
 # DuckDB statements of the same answers, over a view named activity_counts.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators.events import exclude_user, prepare_events, with_payload
 from clickflow.operators.tables import (
     by_action,
     compact_partitioned,
@@ -15,7 +16,7 @@ from clickflow.operators.tables import (
     read_by_action,
     zorder_versions,
 )
-from clickflow.schemas import ACTIVITY_COLUMNS, EVENT_LOG_COLUMNS, PREPARED_COLUMNS
+from clickflow.schemas import ACTIVITY_COLUMNS, CLICK_EVENT_V2_DDL, EVENT_LOG_COLUMNS, PREPARED_COLUMNS
 from clickflow.session import new_location, use_utc
 from clickflow.sources.tables import read_table
 from clickflow.plans.tutorial import slot_log
@@ -44,12 +45,12 @@ def compact_activity_table(spark: SparkSession, location: str) -> DataFrame:
     return read_by_action(spark, compacted)
 
 
-def compact_table(spark: SparkSession, base_dir: str, location: str | None = None) -> DataFrame:
-    """The versioned event table rewritten into fewer, larger files, read back."""
+def compact_event_log(spark: SparkSession, location: str) -> DataFrame:
+    """The versioned event table at ``location`` rewritten into fewer, larger files, read back."""
     use_utc(spark)
-    location = location or new_location(spark, "event-log-compacted")
-    compact_versions(read_table(spark, base_dir, "event_log").select(*EVENT_LOG_COLUMNS), location)
-    return spark.read.parquet(location).select(*EVENT_LOG_COLUMNS)
+    compacted = new_location(spark, "event-log-compacted")
+    compact_versions(spark.read.parquet(location).select(*EVENT_LOG_COLUMNS), compacted)
+    return spark.read.parquet(compacted).select(*EVENT_LOG_COLUMNS)
 
 
 def zorder_table(spark: SparkSession, base_dir: str, location: str | None = None,
@@ -86,6 +87,17 @@ def append_event_log(spark: SparkSession, base_dir: str, location: str, trigger_
     return spark.read.parquet(location).select(*EVENT_LOG_COLUMNS)
 
 
+def append_newer_events(spark: SparkSession, location: str, messages: DataFrame) -> DataFrame:
+    """The event table at ``location`` after events with the newer producer's two fields were appended."""
+    version = greatest_version(spark.read.parquet(location)) + 1
+    events = exclude_user(with_payload(messages, CLICK_EVENT_V2_DDL).select("event.*"))
+    rows = prepare_events(events, keep_cols=["session_id", "app_version"]).select(
+        F.lit(version).cast("bigint").alias("version"), F.current_timestamp().alias("committed_at"),
+        *PREPARED_COLUMNS, "session_id", "app_version",
+    )
+    return append_widened(spark, location, rows).select(*EVENT_LOG_COLUMNS, "session_id", "app_version")
+
+
 def append_widened(spark: SparkSession, location: str, rows: DataFrame) -> DataFrame:
     """Append rows that carry extra columns and read the table with the merged schema.
 

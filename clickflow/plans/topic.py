@@ -10,7 +10,8 @@ from clickflow.functions.encode import event_json, random_key
 from clickflow.operators.deliveries import duplicate_deliveries
 from clickflow.operators.events import EVENT_FIELDS, decode_messages, split_quarantine
 from clickflow.operators.joins import unmatched_products
-from clickflow.operators.windows import product_window_funnel, window_value_stats
+from clickflow.operators.sessions import user_sessions
+from clickflow.operators.windows import product_window_funnel, timed_distinct_events, window_value_stats
 from clickflow.plans.activity import JOB_DELAY, JOB_TRIGGER_SECONDS, admitted_events
 from clickflow.session import use_utc
 from clickflow.sources.tables import read_table, stored
@@ -98,6 +99,21 @@ def view_to_purchase(spark: SparkSession, base_dir: str, within: str = "10 minut
     return backlog.view_purchases(messages, within, JOB_TRIGGER_SECONDS, JOB_DELAY)
 
 
+def abandoned_carts(spark: SparkSession, base_dir: str, within: str = "30 minutes") -> DataFrame:
+    """Products that a user put in the cart and did not buy in time."""
+    return backlog.abandoned_carts(backlog.archived_topic(spark, base_dir), within, JOB_TRIGGER_SECONDS, JOB_DELAY)
+
+
+def republish_clean_topic(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The clean topic: complete click events, on time, each once, as strict JSON."""
+    return backlog.republished(backlog.archived_topic(spark, base_dir), JOB_TRIGGER_SECONDS, JOB_DELAY)
+
+
+def user_sessions_query(spark: SparkSession, base_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Each user's visits, with length, products seen and purchases."""
+    return user_sessions(timed_distinct_events(decode_messages(messages_of(spark, base_dir))), gap)
+
+
 def view_to_purchase_from(messages: DataFrame, within: str = "10 minutes") -> DataFrame:
     """Pairs among the distinct events the live job admits."""
     admitted = admitted_events(messages).select(*EVENT_FIELDS).dropDuplicates(EVENT_FIELDS)

@@ -16,11 +16,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.payload import event_time, floor_div
 from clickflow.operators.events import EVENT_FIELDS, decode_messages, prepared_from_messages, with_payload
 from clickflow.operators.joins import size_checked_broadcast
-from clickflow.session import ROCKSDB_PROVIDER, new_location, settings_of, use_utc
+from clickflow.session import STATEFUL_STREAM, new_location, settings_of, use_utc
 from clickflow.sources.tables import stored, table_path
 from clickflow.sources.topic import file_topic_stream
 from clickflow.streaming import jobs
@@ -73,33 +74,42 @@ def admitted_stream(messages: DataFrame, marks: DataFrame, seconds: int) -> Data
     return decoded.where(~is_late()).select("batch_id", *EVENT_FIELDS)
 
 
-def caught_up(plan: DataFrame, name: str, mode: str = "append", show: bool = True) -> DataFrame:
+def caught_up(plan: DataFrame, name: str, mode: str = "append", show: bool = True,
+              stop_after: int | None = None, settle: bool = False) -> DataFrame:
     """All that a stateful stream emits until it has read its backlog.
 
     State lives in RocksDB, offsets and state in a checkpoint. Every micro-batch
     is printed in part and logged; one that runs again replaces its own output.
     In update mode a group comes once for each micro-batch that touched it.
+    With ``stop_after`` the stream is stopped after so many micro-batches and
+    resumed. With ``settle`` a last batch without data lets the watermark reach
+    the end of the backlog, for streams that emit rows when their time is up.
     """
     spark = plan.sparkSession
-    location = new_location(spark, name)
-    log = replay_safe_parquet(location, "micro_batch")
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
-                "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with settings_of(spark, settings):
-        query = jobs.each_batch(plan, fan_out(print_batch, log) if show else log,
-                                new_location(spark, f"{name}-checkpoint"), "available_now", mode)
-    jobs.drain(query)
+    location, checkpoint = new_location(spark, name), new_location(spark, f"{name}-checkpoint")
+    settings = STATEFUL_STREAM | {"spark.sql.streaming.noDataMicroBatches.enabled": str(settle).lower()}
+
+    def run() -> StreamingQuery:
+        log = replay_safe_parquet(location, "micro_batch")
+        with settings_of(spark, settings):
+            return jobs.each_batch(plan, fan_out(print_batch, log) if show else log, checkpoint, "available_now", mode)
+
+    if stop_after is not None:
+        jobs.stop_after(run(), stop_after)
+    jobs.drain(run())
     return latest_writes(spark.read.parquet(location), "micro_batch").drop("micro_batch")
 
 
-def first_batches(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
+def first_batches(messages: DataFrame, marks: DataFrame, seconds: int, delay: str,
+                  stop_after: int | None = None) -> DataFrame:
     """Distinct admitted events that have a time, each with the first batch that held it."""
-    events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds)
+    events = admitted_stream(messages, marks, seconds)
     seen = (
         events.where(F.col("event_timestamp").isNotNull()).withWatermark("event_timestamp", delay)
         .groupBy(*EVENT_FIELDS).agg(F.min("batch_id").alias("batch_id"))
     )
-    return caught_up(seen, "first-batches", "update").groupBy(*EVENT_FIELDS).agg(F.min("batch_id").alias("batch_id"))
+    log = caught_up(seen, "first-batches", "update", stop_after=stop_after)
+    return log.groupBy(*EVENT_FIELDS).agg(F.min("batch_id").alias("batch_id"))
 
 
 def distinct_admitted(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
@@ -130,6 +140,22 @@ def view_purchases(messages: DataFrame, within: str, seconds: int, delay: str) -
     return caught_up(jobs.view_purchase_pairs(events.select(*EVENT_FIELDS), within, delay), "view-purchases")
 
 
+def abandoned_carts(messages: DataFrame, within: str, seconds: int, delay: str) -> DataFrame:
+    """Cart adds without a purchase in time, as far as the backlog decides them."""
+    events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds).select(*EVENT_FIELDS)
+    return caught_up(jobs.abandoned_carts(events, within, delay), "abandoned-carts", settle=True)
+
+
+def republished(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
+    """``(key, value)`` of the clean topic: complete events that were not late, each once."""
+    spark = messages.sparkSession
+    events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds).select(*EVENT_FIELDS)
+    clean = events.dropna().withWatermark("event_timestamp", delay).dropDuplicates(EVENT_FIELDS)
+    topic = new_location(spark, "clean-topic")
+    jobs.drain(jobs.publish_job(clean, new_location(spark, "clean-topic-checkpoint"), topic, trigger="available_now"))
+    return spark.read.schema("key STRING, value STRING").json(topic)
+
+
 def tumbling_counts(messages: DataFrame, seconds: int, delay: str, size: str, excluded_user: int = 1) -> DataFrame:
     """Prepared events per product, action and window; a window takes rows until the watermark passes its end."""
     marks = slot_marks(messages, seconds, delay, excluded_user)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from clickflow.functions.encode import event_json, random_key
 from clickflow.functions.payload import parse_payload, payload_text
 from clickflow.operators.events import (
     EVENT_FIELDS,
@@ -27,7 +28,7 @@ from clickflow.operators.events import (
 from clickflow.operators.joins import enrich
 from clickflow.operators.windows import flatten_window, window_counts
 from clickflow.schemas import ACTIVITY_COLUMNS
-from clickflow.session import ROCKSDB_PROVIDER, settings_of
+from clickflow.session import STATEFUL_STREAM, settings_of
 from clickflow.streaming.sinks import BatchFn, print_batch
 
 # ------------------------------------------------------------------ running
@@ -153,13 +154,8 @@ def activity_job(
             df.unpersist()
 
     writer = plan.writeStream.outputMode("update").foreachBatch(each)
-    # An idle trigger would otherwise run a batch without data that moves the
-    # watermark on; after a stop and restart the backlog would then meet a
-    # later watermark than in an uninterrupted run. A query keeps the settings
-    # that it was started with.
-    settings = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER,
-                "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    with settings_of(messages.sparkSession, settings):
+    # A query keeps the settings that it was started with.
+    with settings_of(messages.sparkSession, STATEFUL_STREAM):
         return start(writer, trigger, checkpoint, name=None)
 
 
@@ -275,6 +271,50 @@ def view_purchase_pairs(events: DataFrame, within: str = "10 minutes", delay: st
     return purchases.join(views, cond, "inner").select("user_id", "product_id", "view_time", "purchase_time")
 
 
+def abandoned_carts(events: DataFrame, within: str = "30 minutes", delay: str = "10 minutes") -> DataFrame:
+    """Cart adds that no purchase of the product by the same user followed in time.
+
+    A left outer stream-stream join: each cart add waits in the join's state and
+    comes out, once, when the watermark has passed its last moment.
+    """
+    timed = events.withWatermark("event_timestamp", delay)
+
+    def of_action(action: str) -> DataFrame:
+        # The watermark follows every event. A filter on other columns alone
+        # would move below it, and the watermark would wait for this action.
+        known = (F.col("action") == action) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+        return timed.where(F.when(known, F.col("event_timestamp")).isNotNull())
+
+    carts = of_action("add_to_cart").dropDuplicates(EVENT_FIELDS).select(
+        "user_id", "product_id", F.col("event_timestamp").alias("cart_time")
+    )
+    purchases = of_action("purchase").select(
+        F.col("user_id").alias("p_user"), F.col("product_id").alias("p_product"),
+        F.col("event_timestamp").alias("purchase_time"),
+    )
+    bought = (
+        (carts["user_id"] == purchases["p_user"])
+        & (carts["product_id"] == purchases["p_product"])
+        & (purchases["purchase_time"] >= carts["cart_time"])
+        & (purchases["purchase_time"] <= carts["cart_time"] + F.expr(f"INTERVAL {within}"))
+    )
+    joined = carts.join(purchases, bought, "left_outer")
+    return joined.where(F.col("purchase_time").isNull()).select("user_id", "product_id", "cart_time")
+
+
+def publish_job(events: DataFrame, checkpoint: str, path: str | None = None,
+                topic_options: dict[str, str] | None = None, trigger: str | None = "20 seconds") -> StreamingQuery:
+    """Publish events continuously as strict JSON messages under fresh random keys.
+
+    They go to the Kafka topic that ``topic_options`` name, or as JSON lines to
+    the folder ``path`` when no broker is reachable.
+    """
+    out = events.select(random_key().alias("key"), event_json().alias("value")).writeStream.outputMode("append")
+    writer = out.format("json") if path else out.format("kafka").options(**(topic_options or {}))
+    with settings_of(events.sparkSession, STATEFUL_STREAM):
+        return start(writer, trigger, checkpoint, path=path)
+
+
 def window_report_job(counts: DataFrame, sink: BatchFn, checkpoint: str,
                       trigger: str | None = "10 seconds", order=None, show: bool = True) -> StreamingQuery:
     """Emit changed window counts every trigger (update mode), print each batch

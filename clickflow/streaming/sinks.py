@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickflow.operators.tables import fold_changes, merge_into_named
 from clickflow.schemas import EVENT_LOG_COLUMNS, EVENT_LOG_DDL
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -197,11 +198,23 @@ def upsert_change_log(location: str) -> BatchFn:
 
 def read_upserted(spark, location: str) -> DataFrame:
     """The activity table that an ``upsert_change_log`` sink holds."""
-    from clickflow.operators.tables import fold_changes
-
     return fold_changes(latest_writes(spark.read.parquet(location)))
 
 
+def merge_into_table(name: str) -> BatchFn:
+    """Upsert sink that keeps the named activity table current after every batch.
+
+    Each batch rewrites the table as a new version, which suits tables that are
+    small beside their traffic; for others take ``upsert_change_log``. A batch
+    that runs again changes no key without nulls.
+    """
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        merge_into_named(df, name)
+
+    return write
+
+
 def print_sorted(order, rows: int = 20) -> BatchFn:
     """Print each batch's rows in ``order`` (for example count, greatest first)."""
 

@@ -5,6 +5,8 @@ import brute
 from helpers import as_bag, load_rows, product_names, spark_bag
 
 from clickflow.plans import activity, topic
+from clickflow.sources.tables import read_table
+from clickflow.streaming.backlog import archived_topic
 
 
 def decoded(tables):
@@ -29,6 +31,16 @@ def test_change_feed_and_stream(spark, tables):
     assert spark_bag(activity.activity_stream(spark, tables)) == as_bag(brute.fold(changes))
 
 
+def test_job_started_from_the_latest_offset(spark, tables):
+    """Only messages after the start count; batches and watermark begin with them."""
+    d = decoded(tables)
+    times = sorted(r["timestamp"] for r in d)
+    started = times[len(times) // 2]
+    changes = brute.activity_changes([r for r in d if r["timestamp"] > started], product_names(tables))
+    got = activity.activity_from_latest(archived_topic(spark, tables), read_table(spark, tables, "products"), started)
+    assert changes and spark_bag(got) == as_bag(brute.fold(changes))
+
+
 def test_busiest_groups(spark, tables):
     rows = [r for r in batch_counts(tables) if r[0] is not None and r[0] != 1]
     best = defaultdict(int)

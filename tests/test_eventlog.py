@@ -5,6 +5,8 @@ from helpers import as_bag, load_rows, spark_bag
 
 from clickflow.plans import eventlog, tables as table_plans
 from clickflow.schemas import EVENT_LOG_COLUMNS
+from clickflow.session import new_location
+from clickflow.sources.tables import read_table
 
 
 def log_rows(tables):
@@ -45,5 +47,9 @@ def test_replayed_versions(spark, tables):
 
 def test_compaction_and_zorder_keep_rows(spark, tables):
     rows = as_bag(log_rows(tables))
-    assert spark_bag(table_plans.compact_table(spark, tables)) == rows
+    location = new_location(spark, "small-files")
+    read_table(spark, tables, "event_log").repartition(12).write.parquet(location)
+    compacted = table_plans.compact_event_log(spark, location)
+    assert spark_bag(compacted) == rows
+    assert len(compacted.inputFiles()) < len(spark.read.parquet(location).inputFiles())
     assert spark_bag(table_plans.zorder_table(spark, tables)) == rows

@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from helpers import spark_bag
 
-from clickflow.operators.tables import fold_changes
-from clickflow.plans.activity import change_feed_from
+from clickflow.operators.tables import fold_changes, show_version
+from clickflow.plans.activity import change_feed_from, compare_restarted_job
+from clickflow.schemas import ACTIVITY_DDL
 from clickflow.sources.dimension import product_dimension
 from clickflow.sources.topic import file_topic_stream
 from pyspark.sql import functions as F
@@ -109,6 +110,37 @@ def test_live_change_feed_matches_replay(spark, topic_folder):
     assert spark_bag(live) == spark_bag(replay)
 
 
+def test_live_job_keeps_a_named_table_current(spark, topic_folder):
+    """After every batch, a plain read by name has one row, with the latest count, per key."""
+    products = product_dimension(spark, 1, 101, 1)
+    show_version(spark.createDataFrame([], ACTIVITY_DDL), "live_job_test")
+    merge = sinks.merge_into_table("live_job_test")
+    seen = []
+
+    def merge_and_read(df, batch_id):
+        merge(df, batch_id)
+        seen.append(spark.table("live_job_test").where("product_id = 1 AND window_start = '2024-01-01 12:00:00'")
+                    .select("count").collect())
+
+    jobs.drain(jobs.activity_job(file_topic_stream(spark, topic_folder, 1), products, merge_and_read,
+                                 tempfile.mkdtemp(prefix="ck-"), "available_now", show=False), 600)
+    assert [[r["count"] for r in rows] for rows in seen] == [[2], [3], [4], [4]]
+    live = spark.table("live_job_test")
+    assert spark_bag(live) == spark_bag(spark.createDataFrame(expected_rows(), live.schema))
+
+
+def test_stopped_and_uninterrupted_runs_agree(spark, topic_folder):
+    products = product_dimension(spark, 1, 101, 1)
+    got = compare_restarted_job(file_topic_stream(spark, topic_folder, 1), products, stop_after=2).collect()
+    changes = change_feed_from(spark.read.parquet(topic_folder), products).groupBy("batch_id").agg(
+        F.count("*").alias("rows"), F.sum("count").alias("counts")).collect()
+    want = {r["batch_id"]: (r["rows"], r["counts"]) for r in changes}
+    assert sorted(r["batch_id"] for r in got) == [0, 1, 2, 3]
+    for r in got:
+        assert (r["rows"], r["counts"]) == (r["resumed_rows"], r["resumed_counts"]) == want.get(r["batch_id"], (0, 0))
+        assert r["differing"] == 0
+
+
 def test_restart_resumes_without_loss(spark, topic_folder):
     """Stop after two batches, restart on the same checkpoint: same table."""
     products = product_dimension(spark, 1, 101, 1)
