@@ -30,9 +30,16 @@ UNKNOWN_PENALTY = 10.0
 
 
 def read_pieces(path: str) -> list[tuple[str, float]]:
-    """The pieces of a vocabulary file with their scores."""
+    """The pieces of a vocabulary file that text can match, with their scores.
+
+    A text that spells out a control or byte piece, such as ``<s>``, is plain text.
+    """
     model = SentencePieceProcessor(model_file=path)
-    return [(model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size())]
+    special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
+    return [
+        (model.id_to_piece(i), model.get_score(i))
+        for i in range(model.get_piece_size()) if not any(is_kind(i) for is_kind in special)
+    ]
 
 
 class UnigramCounter:

@@ -30,9 +30,23 @@ def test_counts_match_the_tokenizer_with_ties(spark):
             assert count(text) == expected(text), text
 
 
+def stored_vocabulary():
+    """The stored pieces, and those with the unknown and byte pieces that the tokenizer asks for."""
+    pieces = token_counts.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY))
+    least = min(score for _, score in pieces)
+    return pieces, [("<unk>", least), *((f"<0x{i:02X}>", least) for i in range(256)), *pieces]
+
+
+def test_spelled_out_control_pieces_are_plain_text():
+    pieces, whole = stored_vocabulary()
+    count, expected = UnigramCounter(pieces), reference(whole)
+    for text in ("word<s>word", "<s>struck</s> out", "a</s>"):
+        assert count(text) == expected(text)
+    assert count("word<s>word") > count("word") + 2
+
+
 def test_documents_match_the_tokenizer(spark):
-    path = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.VOCABULARY)
-    expected = reference(token_counts.read_pieces(path))
+    expected = reference(stored_vocabulary()[1])
     docs = corpora.odd_docs(spark)
     for text, n in docs.select("text", token_counts.token_count(F.col("text"))).collect():
         assert n == (expected(text) if text else 0)
