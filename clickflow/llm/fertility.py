@@ -108,11 +108,13 @@ def bands(measured: DataFrame) -> DataFrame:
 
     Lengths fall into classes by powers of two, since longer texts use more
     different tokens. A spread is the median distance from the middle, times
-    the root of the text's tokens, scaled to a standard deviation.
+    the root of the text's tokens, scaled to a standard deviation. The middles
+    are written first: their size is then known, and while it is small the join
+    leaves a language that most texts share where it is.
     """
-    middles = measured.groupBy("language", "length_class").agg(
+    middles = saved(measured.groupBy("language", "length_class").agg(
         *[F.percentile_approx(name, 0.5).alias(f"{name}_middle") for name in LEAST_SPREAD]
-    )
+    ), "middles")
     away = measured.join(middles, ["language", "length_class"])
     spreads = away.groupBy("language").agg(*[
         F.greatest(
