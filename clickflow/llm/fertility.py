@@ -33,6 +33,8 @@ NEAR = 3.5
 # The least spread of one token's characters and information (bits): keeps the
 # bands of a language with few or uniform texts from closing.
 LEAST_SPREAD = {"chars_per_token": 1.0, "token_entropy": 4.0, "byte_share": 0.5}
+# A middle or spread rests on more texts than this, so that no text is its own measure.
+LEAST_OTHERS = 10
 
 MEASURES = (
     "n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, "
@@ -103,27 +105,81 @@ def measures(text: Column, vocabulary_path: str | None = None) -> Column:
     return of_texts(F.coalesce(text, F.lit("")).cast("binary"))
 
 
+def weighted_median(values: pd.Series, weights: pd.Series) -> float:
+    order = np.argsort(values.to_numpy(), kind="stable")
+    reached = np.cumsum(weights.to_numpy()[order])
+    return float(values.to_numpy()[order][np.searchsorted(reached, reached[-1] / 2)])
+
+
+def enough_texts(language: pd.DataFrame, corpus: pd.DataFrame, length_class: int) -> pd.DataFrame:
+    """The nearest length classes that hold enough texts together: of the language, else of the corpus."""
+    for classes in (language, corpus):
+        away = (classes["length_class"] - length_class).abs()
+        for reach in sorted(away.unique()):
+            near = classes[away <= reach]
+            if near["n_texts"].sum() > LEAST_OTHERS:
+                return near
+    return corpus
+
+
+def steady_middles(measured: DataFrame) -> DataFrame:
+    """``(language, length_class, ..._middle)``; thin classes take theirs from ``enough_texts``."""
+    medians = [F.count("*").alias("n_texts"), *[F.percentile_approx(name, 0.5).alias(name) for name in LEAST_SPREAD]]
+    corpus = measured.groupBy("length_class").agg(*medians).toPandas()  # a row per power of two
+
+    def of_language(classes: pd.DataFrame) -> pd.DataFrame:
+        found = classes[["language", "length_class"]].copy()
+        near = [enough_texts(classes, corpus, c) for c in classes["length_class"]]
+        for name in LEAST_SPREAD:
+            found[f"{name}_middle"] = [weighted_median(rows[name], rows["n_texts"]) for rows in near]
+        return found
+
+    schema = "language string, length_class bigint, " + ", ".join(f"{name}_middle double" for name in LEAST_SPREAD)
+    return measured.groupBy("language", "length_class").agg(*medians).groupBy("language").applyInPandas(of_language, schema)
+
+
+def chance_spread(classes: pd.DataFrame, name: str) -> tuple[float, float]:
+    """One token's spread, and the spread between texts that no length averages out."""
+    return max(weighted_median(classes[name], classes["n_texts"]), LEAST_SPREAD[name]), 0.0
+
+
 def bands(measured: DataFrame) -> DataFrame:
-    """The middle of each measure per language and length class, and its spread per language.
+    """The middle of each measure per language and length class, and its spreads per language.
 
     Lengths fall into classes by powers of two, since longer texts use more
     different tokens. A spread is the median distance from the middle, times
-    the root of the text's tokens, scaled to a standard deviation. The middles
-    are written first: their size is then known, and while it is small the join
-    leaves a language that most texts share where it is.
+    the root of the text's tokens, scaled to a standard deviation. A language
+    with few texts takes the corpus's spread, widened by how far the middles of
+    the known languages lie apart. The middles are written first: their size is
+    then known, and while it is small the join leaves a language that most texts
+    share where it is.
     """
-    middles = saved(measured.groupBy("language", "length_class").agg(
-        *[F.percentile_approx(name, 0.5).alias(f"{name}_middle") for name in LEAST_SPREAD]
-    ), "middles")
+    middles = saved(steady_middles(measured), "middles")
     away = measured.join(middles, ["language", "length_class"])
-    spreads = away.groupBy("language").agg(*[
-        F.greatest(
-            1.4826 * F.percentile_approx(F.abs(F.col(name) - F.col(f"{name}_middle")) * F.sqrt("n_tokens"), 0.5),
-            F.lit(least),
-        ).alias(f"{name}_spread")
-        for name, least in LEAST_SPREAD.items()
-    ])
-    return middles.join(spreads, "language")
+    distances = [F.count("*").alias("n_texts"), F.avg("n_tokens").alias("n_tokens"), *[
+        (1.4826 * F.percentile_approx(F.abs(F.col(name) - F.col(f"{name}_middle")) * F.sqrt("n_tokens"), 0.5)).alias(name)
+        for name in LEAST_SPREAD
+    ]]
+    by_class = saved(away.groupBy("language", "length_class").agg(
+        *distances, *[F.first(f"{name}_middle").alias(f"{name}_middle") for name in LEAST_SPREAD]
+    ), "distances")
+    corpus = away.groupBy("length_class").agg(*distances).toPandas()  # a row per power of two
+    known = by_class.groupBy("language").agg(F.sum("n_texts").alias("n"), *[
+        (F.sum(F.col(f"{name}_middle") * F.col("n_texts")) / F.sum("n_texts")).alias(name) for name in LEAST_SPREAD
+    ]).where(F.col("n") > LEAST_OTHERS)
+    apart = known.agg(*[F.coalesce(F.stddev(name), F.lit(0.0)).alias(name) for name in LEAST_SPREAD]).first().asDict()
+
+    def of_language(classes: pd.DataFrame) -> pd.DataFrame:
+        thin = classes["n_texts"].sum() <= LEAST_OTHERS
+        found = {"language": classes["language"].iloc[:1]}
+        for name in LEAST_SPREAD:
+            spread, between = chance_spread(corpus if thin else classes, name)
+            found[f"{name}_spread"] = spread
+            found[f"{name}_between"] = float(np.hypot(between, apart[name])) if thin else between
+        return pd.DataFrame(found)
+
+    schema = "language string, " + ", ".join(f"{name}_spread double, {name}_between double" for name in LEAST_SPREAD)
+    return middles.join(by_class.groupBy("language").applyInPandas(of_language, schema), "language")
 
 
 def judge(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
@@ -145,7 +201,8 @@ def judge(docs: DataFrame, vocabulary_path: str | None = None) -> DataFrame:
     limits = saved(bands(measured.where(~F.col("base_failed"))), "bands")
 
     def distance(name: str) -> Column:
-        return (F.col(name) - F.col(f"{name}_middle")) * F.sqrt("n_tokens") / F.col(f"{name}_spread")
+        variance = F.pow(f"{name}_spread", F.lit(2)) / F.col("n_tokens") + F.pow(f"{name}_between", F.lit(2))
+        return (F.col(name) - F.col(f"{name}_middle")) / F.sqrt(variance)
 
     chars, entropy, single = map(distance, LEAST_SPREAD)
     odd = (F.abs(chars) > FAR) | (entropy < -FAR) | (single > FAR) | ((chars < -NEAR) & (entropy < -NEAR))

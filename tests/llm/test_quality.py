@@ -1,3 +1,4 @@
+import random
 import re
 
 import corpora
@@ -49,3 +50,18 @@ def test_stage_keeps_columns_and_clean_texts(spark):
     ids = {r.doc_id for r in kept.select("doc_id").collect()}
     assert {5, 8, 9, 15, 16, *range(19, 31)} <= ids and not {0, 1, 2, 3, 4, 12, 13} & ids
     assert fertility.drop_low_quality(corpora.no_docs(spark)).count() == 0
+
+
+def soup(seed, words):
+    """Made-up symbol soup."""
+    draw = random.Random(seed)
+    return " ".join("".join(draw.choices("#~^{}xqzj0189|", k=6)) for _ in range(words))
+
+
+def test_texts_alone_in_their_class_are_judged_by_others(spark):
+    rows = [(i, corpora.sentence(i, 80 + i % 200), "en") for i in range(200)]
+    rows += [(1000, soup(1, 20_000), "en"), (1001, soup(2, 150), "rare"),
+             (1002, corpora.sentence(900, 3_000), "en"), (1003, corpora.sentence(901, 150), "scarce")]
+    judged = fertility.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    kept = {r.doc_id: r.kept for r in judged.where("not base_failed").collect()}
+    assert {i: kept[i] for i in range(1000, 1004)} == {1000: False, 1001: False, 1002: True, 1003: True}
