@@ -6,12 +6,15 @@ first stream therefore logs the greatest event time of each trigger slot; that
 gives the watermark which the slot's own batch had (``slot_marks``). Later
 streams leave out late events by slot, ahead of their stateful operators. These
 run under Spark's watermark with the same delay, which bounds their state and,
-since it lags behind the slots' own, drops nothing more. Results do not depend
-on how the backlog is cut into micro-batches, nor on stops and restarts.
+since it lags behind the slots' own, drops nothing more. That holds while files
+come in broker-time order, so larger archives are put in that order first, and a
+stream that drops a row all the same fails. Results do not depend on how the
+backlog is cut into files and micro-batches, nor on stops and restarts.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +39,39 @@ FILES_PER_BATCH = 256
 def archived_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored topic as a stream from its earliest message."""
     use_utc(spark)
-    return file_topic_stream(spark, table_path(base_dir, "messages"), FILES_PER_BATCH)
+    path = table_path(base_dir, "messages")
+    messages = spark.read.parquet(path)
+    files = len(messages.inputFiles())
+    return file_topic_stream(spark, in_time_order(messages, files) if files > FILES_PER_BATCH else path, FILES_PER_BATCH)
+
+
+def in_time_order(messages: DataFrame, files: int) -> str:
+    """The path of a copy whose files follow broker time.
+
+    A stream reads files by modification time, which writers in parallel leave
+    in any order; the copy's files get times a second apart.
+    """
+    spark = messages.sparkSession
+    path = new_location(spark, "topic-in-order")
+    messages.repartitionByRange(files, "timestamp").write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    parts.sort(key=lambda part: int(part.getName().split("-")[1]))
+    newest = int(time.time() * 1000)
+    for age, part in enumerate(reversed(parts)):
+        store.setTimes(part, newest - 1000 * age, -1)
+    return path
+
+
+def drain_whole(query: StreamingQuery) -> None:
+    """Wait for a stream's backlog; fails if Spark's watermark dropped rows that their slot admitted."""
+    jobs.drain(query)
+    dropped = sum(
+        state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"]
+    )
+    if dropped:
+        raise RuntimeError(f"the watermark dropped {dropped} rows that were not late: files are not in broker-time order")
 
 
 def slot_times(excluded_user: int | None) -> Callable[[DataFrame], DataFrame]:
@@ -96,7 +131,7 @@ def caught_up(plan: DataFrame, name: str, mode: str = "append", show: bool = Tru
 
     if stop_after is not None:
         jobs.stop_after(run(), stop_after)
-    jobs.drain(run())
+    drain_whole(run())
     return latest_writes(spark.read.parquet(location), "micro_batch").drop("micro_batch")
 
 
@@ -152,7 +187,7 @@ def republished(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
     events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds).select(*EVENT_FIELDS)
     clean = events.dropna().withWatermark("event_timestamp", delay).dropDuplicates(EVENT_FIELDS)
     topic = new_location(spark, "clean-topic")
-    jobs.drain(jobs.publish_job(clean, new_location(spark, "clean-topic-checkpoint"), topic, trigger="available_now"))
+    drain_whole(jobs.publish_job(clean, new_location(spark, "clean-topic-checkpoint"), topic, trigger="available_now"))
     return spark.read.schema("key STRING, value STRING").json(topic)
 
 

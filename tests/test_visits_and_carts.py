@@ -83,3 +83,22 @@ def test_clean_topic_holds_each_complete_event_once(spark, tables):
     assert as_bag((u, p, a, brute.parse_time(t)) for u, p, a, t, _ in decoded) == as_bag(want)
     assert len({r["key"] for r in rows}) == len(rows)
     assert all(list(json.loads(r["value"])) == ["user_id", "product_id", "action", "event_timestamp"] for r in rows)
+
+
+def test_files_out_of_time_order_lose_no_events(spark, data_dir, monkeypatch):
+    """An archive in many files, the latest messages in the oldest file, gives what one file gives."""
+    import tempfile
+
+    from clickflow.streaming import backlog
+
+    whole = f"{data_dir}/sf0.001"
+    messages = spark.read.parquet(f"{whole}/messages.parquet")
+    expected = backlog.distinct_admitted(backlog.archived_topic(spark, whole), 20, "10 minutes").collect()
+    shuffled = tempfile.mkdtemp(prefix="topic-shuffled-")
+    first, last = messages.selectExpr("min(unix_micros(timestamp))", "max(unix_micros(timestamp))").first()
+    part = f"least(5, floor(6 * (unix_micros(timestamp) - {first}) / ({last} - {first})))"
+    for i in reversed(range(6)):
+        messages.where(f"{part} = {i}").coalesce(1).write.mode("append").parquet(f"{shuffled}/messages.parquet")
+    monkeypatch.setattr(backlog, "FILES_PER_BATCH", 1)
+    got = backlog.distinct_admitted(backlog.archived_topic(spark, shuffled), 20, "10 minutes").collect()
+    assert sorted(map(str, got)) == sorted(map(str, expected))
