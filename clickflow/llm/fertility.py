@@ -4,7 +4,8 @@ Text that a vocabulary was made for splits into few, varied tokens. Shouting,
 symbol soup, tables and stuck text do not: they give fewer characters per token,
 more single-byte tokens, or fewer different ones. What is usual differs by
 language, so the rejection bands are measured on the corpus itself, per
-language, and narrow with the length of a text as averages do.
+language. They narrow with the length of a text as averages do, down to what
+texts differ by topic and style.
 """
 
 from __future__ import annotations
@@ -138,17 +139,35 @@ def steady_middles(measured: DataFrame) -> DataFrame:
     return measured.groupBy("language", "length_class").agg(*medians).groupBy("language").applyInPandas(of_language, schema)
 
 
-def chance_spread(classes: pd.DataFrame, name: str) -> tuple[float, float]:
-    """One token's spread, and the spread between texts that no length averages out."""
-    return max(weighted_median(classes[name], classes["n_texts"]), LEAST_SPREAD[name]), 0.0
+def spreads(classes: pd.DataFrame, name: str) -> tuple[float, float]:
+    """One token's spread, and the spread between texts that no length averages out.
+
+    Chance alone gives short and long texts the same spread per token; what
+    grows with length comes from topic and style. The two cannot be told apart
+    with too few texts on one side; the band then does not narrow.
+    """
+    classes = classes.sort_values("length_class")
+    below = classes["n_texts"].cumsum() - classes["n_texts"] / 2
+    short = below <= classes["n_texts"].sum() / 2
+    if len(classes) > 1 and short.all():
+        short.iloc[-1] = False
+    sides = []
+    for side in (classes[short], classes[~short]):
+        if side["n_texts"].sum() <= LEAST_OTHERS:
+            spread = max(weighted_median(classes[name], classes["n_texts"]), LEAST_SPREAD[name])
+            return spread, spread / weighted_median(classes["n_tokens"], classes["n_texts"]) ** 0.5
+        sides.append((weighted_median(side[name], side["n_texts"]) ** 2, np.average(side["n_tokens"], weights=side["n_texts"])))
+    (short_variance, short_tokens), (long_variance, long_tokens) = sides
+    between = max(0.0, (long_variance - short_variance) / (long_tokens - short_tokens))
+    return max(short_variance - between * short_tokens, LEAST_SPREAD[name] ** 2) ** 0.5, between**0.5
 
 
 def bands(measured: DataFrame) -> DataFrame:
     """The middle of each measure per language and length class, and its spreads per language.
 
     Lengths fall into classes by powers of two, since longer texts use more
-    different tokens. A spread is the median distance from the middle, times
-    the root of the text's tokens, scaled to a standard deviation. A language
+    different tokens. Spreads come from the median distance from the middle,
+    times the root of the text's tokens, scaled to a standard deviation. A language
     with few texts takes the corpus's spread, widened by how far the middles of
     the known languages lie apart. The middles are written first: their size is
     then known, and while it is small the join leaves a language that most texts
@@ -173,7 +192,7 @@ def bands(measured: DataFrame) -> DataFrame:
         thin = classes["n_texts"].sum() <= LEAST_OTHERS
         found = {"language": classes["language"].iloc[:1]}
         for name in LEAST_SPREAD:
-            spread, between = chance_spread(corpus if thin else classes, name)
+            spread, between = spreads(corpus if thin else classes, name)
             found[f"{name}_spread"] = spread
             found[f"{name}_between"] = float(np.hypot(between, apart[name])) if thin else between
         return pd.DataFrame(found)

@@ -65,3 +65,19 @@ def test_texts_alone_in_their_class_are_judged_by_others(spark):
     judged = fertility.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
     kept = {r.doc_id: r.kept for r in judged.where("not base_failed").collect()}
     assert {i: kept[i] for i in range(1000, 1004)} == {1000: False, 1001: False, 1002: True, 1003: True}
+
+
+def test_long_texts_may_differ_by_topic(spark):
+    """A clean long text stays when it is as far off the middle as other topics are."""
+
+    def on_topic(seed, words):
+        draw = random.Random(seed)
+        known = sorted({w for w in corpora.sentence(5, 6_000).split()})
+        weight = draw.uniform(-0.15, 0.15)  # a topic prefers long or short words
+        return " ".join(draw.choices(known, [2.0 ** (weight * len(w)) for w in known], k=words))
+
+    rows = [(i, on_topic(i, 60 + 5 * i), "en") for i in range(300)]
+    rows += [(1000 + i, on_topic(2000 + i, 40_000), "en") for i in range(8)] + [(2000, soup(3, 20_000), "en")]
+    judged = fertility.judge(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    kept = {r.doc_id: r.kept for r in judged.where("not base_failed").collect()}
+    assert all(kept[i] for i in range(1000, 1008)) and not kept[2000]
