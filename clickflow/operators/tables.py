@@ -32,15 +32,13 @@ def create_partitioned_table(
     ddl: str = ACTIVITY_DDL,
     partition_col: str = "action",
 ) -> None:
-    """Drop any old definition of ``name`` and create it empty at ``location``.
+    """Create ``name`` empty at ``location``, in place of any table of that name.
 
-    Only an external definition is dropped, which leaves its files alone; a
-    managed table of that name (whose drop would delete data) is refused.
+    No data is deleted: an external table loses its definition only, and a
+    managed one is kept under a new name, ``name`` with ``_before_`` and a number.
     """
-    if spark.catalog.tableExists(name):
-        kind = spark.catalog.getTable(name).tableType
-        if kind and kind.upper() == "MANAGED":
-            raise ValueError(f"{name} is a managed table; drop it yourself to replace it")
+    if spark.catalog.tableExists(name) and (spark.catalog.getTable(name).tableType or "").upper() == "MANAGED":
+        spark.sql(f"ALTER TABLE {name} RENAME TO {name}_before_{uuid.uuid4().hex[:12]}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(
         f"CREATE TABLE {name} ({ddl}) USING PARQUET "
@@ -123,47 +121,6 @@ def read_by_action(spark: SparkSession, location: str) -> DataFrame:
     return stored.withColumn("action", F.when(F.col("action") == EMPTY_ACTION, "").otherwise(F.col("action")))
 
 
-def upsert_into_table(spark: SparkSession, location: str, incoming: DataFrame, name: str | None = None) -> str:
-    """Merge ``incoming`` into the activity table at ``location``; return the new version's location.
-
-    The merged table is written, partitioned by action, to a new location in
-    the shared folder (copy on write): readers of the old location are never
-    disturbed, and no file is deleted. With ``name``, the view of that name
-    shows the new version.
-    """
-    from clickflow.session import new_location
-
-    merged = merge_counts(read_by_action(spark, location), incoming)
-    new = new_location(spark, "activity-version")
-    by_action(merged).write.mode("errorifexists").partitionBy("action").parquet(new)
-    if name:
-        read_by_action(spark, new).createOrReplaceTempView(name)
-    return new
-
-
-def show_version(activity: DataFrame, name: str) -> None:
-    """Store ``activity`` as the current version of the named activity table.
-
-    Each version is a table of its own, partitioned by action, and ``name`` is a
-    view over the current one. Readers thus see a whole version at any time, and
-    an empty action as it was. Older versions stay until their owner drops them.
-    """
-    from clickflow.session import new_location
-
-    spark = activity.sparkSession
-    version = f"{name}_{uuid.uuid4().hex[:12]}"
-    create_partitioned_table(spark, version, new_location(spark, version))
-    insert_into(by_action(activity), version)
-    action = f"CASE WHEN action = '{EMPTY_ACTION}' THEN '' ELSE action END AS action"
-    columns = ", ".join(action if c == "action" else c for c in ACTIVITY_COLUMNS)
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM {version}")
-
-
-def merge_into_named(incoming: DataFrame, name: str) -> None:
-    """Merge counts into the named activity table (see ``merge_counts`` and ``show_version``)."""
-    show_version(merge_counts(incoming.sparkSession.table(name), incoming), name)
-
-
 def undercounted(live: DataFrame, full: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Rows of ``full`` that count more than ``live`` does, with its ``live_count``, 0 for missing keys.
 

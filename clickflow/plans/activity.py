@@ -15,21 +15,20 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.events import EVENT_FIELDS, decode_messages
 from clickflow.operators.joins import enrich
+from clickflow.operators.live_table import create_live_table, merge_into_live
 from clickflow.operators.ranking import busiest_per_group
 from clickflow.operators.tables import (
     exclude_user_rows,
     fold_changes,
     lookup,
     merge_counts,
-    merge_into_named,
-    show_version,
     undercounted,
 )
 from clickflow.operators.windows import activity_counts, timed_distinct_events
 from clickflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_KEY
-from clickflow.session import use_utc
+from clickflow.session import new_location, use_utc
 from clickflow.sources.tables import read_table, stored
-from clickflow.streaming import backlog
+from clickflow.streaming import backlog, jobs
 from clickflow.streaming.replay import (
     MICROS,
     batch_numbers,
@@ -38,6 +37,7 @@ from clickflow.streaming.replay import (
     with_batches,
     with_lateness,
 )
+from clickflow.streaming.sinks import merge_into_table
 
 JOB_TRIGGER_SECONDS = 20
 JOB_DELAY = "10 minutes"
@@ -105,21 +105,50 @@ def activity_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return streamed_changes(backlog.archived_topic(spark, base_dir), read_table(spark, base_dir, "products"))
 
 
+def job_marks(messages: DataFrame) -> DataFrame:
+    """The batch and the watermark of each of the job's trigger slots."""
+    return backlog.slot_marks(messages, JOB_TRIGGER_SECONDS, JOB_DELAY)
+
+
 def streamed_changes(messages: DataFrame, products: DataFrame) -> DataFrame:
     """The change feed of a stream of messages."""
-    marks = backlog.slot_marks(messages, JOB_TRIGGER_SECONDS, JOB_DELAY)
-    return changed_counts(backlog.first_batches(messages, marks, JOB_TRIGGER_SECONDS, JOB_DELAY), products)
+    return named_changes(backlog.admitted_stream(messages, job_marks(messages), JOB_TRIGGER_SECONDS), products)
+
+
+def named_changes(events: DataFrame, products: DataFrame, stop_after: int | None = None) -> DataFrame:
+    """The change feed of admitted events."""
+    changes = backlog.slot_changes(events, JOB_DELAY, JOB_WINDOW, stop_after)
+    return name_products(changes, products).select("batch_id", *ACTIVITY_COLUMNS)
+
 
+def run_activity_job(messages: DataFrame, products: DataFrame, name: str, trigger: str = "available_now") -> None:
+    """Run the deployed job over a stream of messages until it has caught up, upserting into the live table ``name``.
+
+    Each micro-batch counts in the stream's state, prints changed rows and merges
+    them into the table. A key with a null part matches nothing, so the table gets
+    a row for every trigger slot that changed it; as a micro-batch of a backlog
+    spans many slots, these rows come from a second stream, over such keys only.
+    """
+    spark = messages.sparkSession
+    admitted = backlog.admitted_stream(messages, job_marks(messages), JOB_TRIGGER_SECONDS)
+    is_whole = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("action").isNotNull()
+    counts = jobs.named_counts(admitted.where(is_whole).select(*EVENT_FIELDS), products, JOB_DELAY, JOB_WINDOW)
+    checkpoint = new_location(spark, "activity-checkpoint")
+    backlog.drain_whole(spark, lambda: jobs.upsert_job(counts, merge_into_table(name), checkpoint, trigger))
+    merge_into_live(named_changes(admitted.where(~is_whole), products), name)
 
-def activity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The activity table the live job leaves after its last batch.
+
+def activity_stream(spark: SparkSession, base_dir: str, name: str = "streamed_activity") -> DataFrame:
+    """The activity table that the live job leaves, begun empty, after its last batch.
 
     Upserts replace counts, so a key with every part set ends with its
     latest count; a key with a null part never matches and keeps one row per
     batch that changed it.
     """
-    use_utc(spark)
-    return fold_changes(activity_change_feed(spark, base_dir))
+    messages = backlog.archived_topic(spark, base_dir)
+    create_live_table(spark, name)
+    run_activity_job(messages, read_table(spark, base_dir, "products"), name, f"{JOB_TRIGGER_SECONDS} seconds")
+    return spark.table(name)
 
 
 def activity_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +185,7 @@ def upserted_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_counts(target, activity_batch(spark, base_dir))
 
 
-def activity_from_latest(messages: DataFrame, products: DataFrame, started_at) -> DataFrame:
+def activity_from_latest(messages: DataFrame, products: DataFrame, started_at, name: str = "latest_activity") -> DataFrame:
     """The table the live job leaves when started at ``started_at`` from the latest offset.
 
     Starting from the latest offset skips the backlog: only messages the broker
@@ -164,26 +193,27 @@ def activity_from_latest(messages: DataFrame, products: DataFrame, started_at) -
     ``messages`` is an archived topic as a stream; on a broker, pass
     ``kafka_options(..., starting_offsets="latest")``.
     """
-    return fold_changes(streamed_changes(messages.where(F.col("timestamp") > F.lit(started_at)), products))
+    spark = messages.sparkSession
+    create_live_table(spark, name)
+    run_activity_job(messages.where(F.col("timestamp") > F.lit(started_at)), products, name)
+    return spark.table(name)
 
 
 def live_activity_table(spark: SparkSession, base_dir: str, name: str = "live_activity") -> DataFrame:
-    """The named activity table, from its stored rows, after the job has caught up with the topic.
-
-    A job that runs live merges every batch (``sinks.merge_into_table``). Here
-    the backlog's changes are merged at once, the latest count of each key.
-    """
-    use_utc(spark)
-    show_version(read_table(spark, base_dir, "activity_counts"), name)
-    merge_into_named(activity_stream(spark, base_dir), name)
+    """The named activity table, from its stored rows, after the job has merged every batch into it."""
+    messages = backlog.archived_topic(spark, base_dir)
+    create_live_table(spark, name, read_table(spark, base_dir, "activity_counts"))
+    run_activity_job(messages, read_table(spark, base_dir, "products"), name)
     return spark.table(name)
 
 
 def repair_late_counts(spark: SparkSession, base_dir: str, name: str = "repaired_activity") -> DataFrame:
     """Keys that the live job undercounted as it dropped late events; the named table gets their full counts."""
-    show_version(activity_stream(spark, base_dir), name)
+    messages = backlog.archived_topic(spark, base_dir)
+    create_live_table(spark, name)
+    run_activity_job(messages, read_table(spark, base_dir, "products"), name)
     repairs = stored(undercounted(spark.table(name), activity_batch(spark, base_dir)), "count-repairs")
-    merge_into_named(repairs, name)
+    merge_into_live(repairs, name)
     return repairs
 
 
@@ -194,11 +224,11 @@ def compare_restarted_job(messages: DataFrame, products: DataFrame, stop_after:
     ``resumed_rows`` and ``resumed_counts`` those of the run that stopped after
     ``stop_after`` micro-batches, ``differing`` the rows that only one run has.
     """
-    marks = backlog.slot_marks(messages, JOB_TRIGGER_SECONDS, JOB_DELAY)
+    marks = job_marks(messages)
+    admitted = backlog.admitted_stream(messages, marks, JOB_TRIGGER_SECONDS)
 
     def changes(stop: int | None) -> DataFrame:
-        first = backlog.first_batches(messages, marks, JOB_TRIGGER_SECONDS, JOB_DELAY, stop)
-        return stored(changed_counts(first, products), "activity-changes")
+        return stored(named_changes(admitted, products, stop), "activity-changes")
 
     runs = changes(None).withColumn("resumed", F.lit(0)).union(changes(stop_after).withColumn("resumed", F.lit(1)))
     rows = runs.groupBy("batch_id", *ACTIVITY_COLUMNS).agg(

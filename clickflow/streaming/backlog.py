@@ -17,17 +17,19 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickflow.functions.payload import event_time, floor_div
 from clickflow.operators.events import EVENT_FIELDS, decode_messages, prepared_from_messages, with_payload
 from clickflow.operators.joins import size_checked_broadcast
+from clickflow.operators.windows import flatten_window
 from clickflow.session import STATEFUL_STREAM, new_location, settings_of, use_utc
 from clickflow.sources.tables import stored, table_path
 from clickflow.sources.topic import file_topic_stream
 from clickflow.streaming import jobs
+from clickflow.streaming.progress import progress_table
 from clickflow.streaming.replay import MICROS, duration_seconds, is_late, slot_of, watermarks
 from clickflow.streaming.sinks import fan_out, latest_writes, print_batch, replay_safe_parquet
 from clickflow.streaming.slots import logged_slots, numbered
@@ -42,7 +44,20 @@ def archived_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     path = table_path(base_dir, "messages")
     messages = spark.read.parquet(path)
     files = len(messages.inputFiles())
-    return file_topic_stream(spark, in_time_order(messages, files) if files > FILES_PER_BATCH else path, FILES_PER_BATCH)
+    if files > FILES_PER_BATCH and not is_in_time_order(messages):
+        path = in_time_order(messages, files)
+    return file_topic_stream(spark, path, FILES_PER_BATCH)
+
+
+def is_in_time_order(messages: DataFrame) -> bool:
+    """True if no file holds a message older than those of the files written before it."""
+    written = F.col("_metadata.file_modification_time").alias("written")
+    # One row per moment of writing, so the window's size follows the number of files.
+    files = messages.select(written, "timestamp").groupBy("written").agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last")
+    )
+    before = F.max("last").over(Window.orderBy("written").rowsBetween(Window.unboundedPreceding, -1))
+    return files.withColumn("before", before).where(F.col("first") < F.col("before")).isEmpty()
 
 
 def in_time_order(messages: DataFrame, files: int) -> str:
@@ -64,12 +79,18 @@ def in_time_order(messages: DataFrame, files: int) -> str:
     return path
 
 
-def drain_whole(query: StreamingQuery) -> None:
-    """Wait for a stream's backlog; fails if Spark's watermark dropped rows that their slot admitted."""
-    jobs.drain(query)
-    dropped = sum(
-        state["numRowsDroppedByWatermark"] for progress in query.recentProgress for state in progress["stateOperators"]
-    )
+def drain_whole(spark: SparkSession, start: Callable[[], StreamingQuery], stop_after: int | None = None) -> None:
+    """Run a stream until it has read its backlog; fails if Spark's watermark dropped rows that their slot admitted.
+
+    With ``stop_after`` it is stopped after so many micro-batches and started again.
+    """
+    with progress_table(spark) as progress:
+        runs = []
+        if stop_after is not None:
+            runs.append(start())
+            jobs.stop_after(runs[0], stop_after)
+        runs.append(jobs.drain(start()))
+        dropped = sum(progress.reports(run).agg(F.sum("dropped_rows")).first()[0] or 0 for run in runs)
     if dropped:
         raise RuntimeError(f"the watermark dropped {dropped} rows that were not late: files are not in broker-time order")
 
@@ -129,22 +150,32 @@ def caught_up(plan: DataFrame, name: str, mode: str = "append", show: bool = Tru
         with settings_of(spark, settings):
             return jobs.each_batch(plan, fan_out(print_batch, log) if show else log, checkpoint, "available_now", mode)
 
-    if stop_after is not None:
-        jobs.stop_after(run(), stop_after)
-    drain_whole(run())
+    drain_whole(spark, run, stop_after)
     return latest_writes(spark.read.parquet(location), "micro_batch").drop("micro_batch")
 
 
-def first_batches(messages: DataFrame, marks: DataFrame, seconds: int, delay: str,
-                  stop_after: int | None = None) -> DataFrame:
-    """Distinct admitted events that have a time, each with the first batch that held it."""
-    events = admitted_stream(messages, marks, seconds)
-    seen = (
+def slot_changes(events: DataFrame, delay: str, size: str, stop_after: int | None = None) -> DataFrame:
+    """``(batch_id, user_id, product_id, action, window_start, window_end, count)``: each change of a window's count.
+
+    ``events`` is an ``admitted_stream``. The stream's state holds, for each key
+    and window, the distinct times seen and the batches that brought them, so a
+    count after any batch can be read off it however the backlog was cut.
+    """
+    keys = ["user_id", "product_id", "action"]
+    window = F.window("event_timestamp", size).alias("window")
+    held = (
         events.where(F.col("event_timestamp").isNotNull()).withWatermark("event_timestamp", delay)
-        .groupBy(*EVENT_FIELDS).agg(F.min("batch_id").alias("batch_id"))
+        .groupBy(*keys, window).agg(F.collect_set(F.struct("event_timestamp", "batch_id")).alias("seen"))
     )
-    log = caught_up(seen, "first-batches", "update", stop_after=stop_after)
-    return log.groupBy(*EVENT_FIELDS).agg(F.min("batch_id").alias("batch_id"))
+    log = flatten_window(caught_up(held, "slot-changes", "update", show=False, stop_after=stop_after))
+    keys += ["window_start", "window_end"]
+    latest = log.groupBy(*keys).agg(F.max_by("seen", F.size("seen")).alias("seen"))
+    # A repeated event counts in its first batch: the first of equal times, in order.
+    in_order = latest.withColumn("seen", F.array_sort("seen"))
+    first = "filter(seen, (s, i) -> i = 0 OR seen[greatest(i - 1, 0)].event_timestamp <> s.event_timestamp)"
+    batches = in_order.select(*keys, F.expr(f"array_sort({first}.batch_id)").alias("batches"))
+    counted = batches.select(*keys, F.posexplode("batches").alias("before", "batch_id"))
+    return counted.groupBy("batch_id", *keys).agg((F.max("before") + 1).cast("bigint").alias("count"))
 
 
 def distinct_admitted(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
@@ -187,7 +218,8 @@ def republished(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
     events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds).select(*EVENT_FIELDS)
     clean = events.dropna().withWatermark("event_timestamp", delay).dropDuplicates(EVENT_FIELDS)
     topic = new_location(spark, "clean-topic")
-    drain_whole(jobs.publish_job(clean, new_location(spark, "clean-topic-checkpoint"), topic, trigger="available_now"))
+    checkpoint = new_location(spark, "clean-topic-checkpoint")
+    drain_whole(spark, lambda: jobs.publish_job(clean, checkpoint, topic, trigger="available_now"))
     return spark.read.schema("key STRING, value STRING").json(topic)
 
 

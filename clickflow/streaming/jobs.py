@@ -109,15 +109,20 @@ def activity_counts_stream(
     delay: str = "10 minutes",
     size: str = "10 minutes",
 ) -> DataFrame:
-    """The deployed job's plan: decode, watermark, dedup, count, name.
+    """The deployed job's plan: decode, then ``named_counts``."""
+    return named_counts(decode_messages(messages, keep=[]), products, delay, size)
+
+
+def named_counts(events: DataFrame, products: DataFrame, delay: str = "10 minutes",
+                 size: str = "10 minutes") -> DataFrame:
+    """Distinct events per user, product, action and window, with the product's name.
 
     Dedup and the windowed count share one watermark, so both states expire
     with it. Product names are attached after the aggregate, so each changed
     group is joined once per batch.
     """
-    decoded = decode_messages(messages, keep=[])
     counts = (
-        decoded.withWatermark("event_timestamp", delay)
+        events.withWatermark("event_timestamp", delay)
         .dropDuplicates(EVENT_FIELDS)
         .groupBy("user_id", "product_id", "action", F.window("event_timestamp", size).alias("window"))
         .count()
@@ -136,13 +141,18 @@ def activity_job(
     size: str = "10 minutes",
     show: bool = True,
 ) -> StreamingQuery:
-    """Start the deployed job: changed window counts upserted every trigger.
+    """Start the deployed job: changed window counts upserted every trigger."""
+    return upsert_job(activity_counts_stream(messages, products, delay, size), sink, checkpoint, trigger, show)
+
+
+def upsert_job(counts: DataFrame, sink: BatchFn, checkpoint: str, trigger: str | None = "20 seconds",
+               show: bool = True) -> StreamingQuery:
+    """Hand the changed rows of ``counts`` to ``sink`` every trigger, and print some of them.
 
     Operator state lives in RocksDB; offsets and state are checkpointed, so
     a restart resumes with no loss and, as counts are cumulative and upserts
     replace, no double count.
     """
-    plan = activity_counts_stream(messages, products, delay, size)
 
     def each(df: DataFrame, batch_id: int) -> None:
         df.persist()
@@ -153,9 +163,9 @@ def activity_job(
         finally:
             df.unpersist()
 
-    writer = plan.writeStream.outputMode("update").foreachBatch(each)
+    writer = counts.writeStream.outputMode("update").foreachBatch(each)
     # A query keeps the settings that it was started with.
-    with settings_of(messages.sparkSession, STATEFUL_STREAM):
+    with settings_of(counts.sparkSession, STATEFUL_STREAM):
         return start(writer, trigger, checkpoint, name=None)
 
 

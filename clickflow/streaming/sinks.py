@@ -18,7 +18,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickflow.operators.tables import fold_changes, merge_into_named
+from clickflow.operators.live_table import merge_into_live
+from clickflow.operators.tables import fold_changes
 from clickflow.schemas import EVENT_LOG_COLUMNS, EVENT_LOG_DDL
 
 BatchFn = Callable[[DataFrame, int], None]
@@ -204,13 +205,13 @@ def read_upserted(spark, location: str) -> DataFrame:
 def merge_into_table(name: str) -> BatchFn:
     """Upsert sink that keeps the named activity table current after every batch.
 
-    Each batch rewrites the table as a new version, which suits tables that are
-    small beside their traffic; for others take ``upsert_change_log``. A batch
-    that runs again changes no key without nulls.
+    Each batch rewrites the partitions that it touches (see
+    ``clickflow.operators.live_table``). A batch that runs again changes no key
+    without nulls.
     """
 
     def write(df: DataFrame, batch_id: int) -> None:
-        merge_into_named(df, name)
+        merge_into_live(df, name)
 
     return write
 

@@ -3,7 +3,8 @@ import datetime as dt
 import brute
 from helpers import as_bag, load_rows, norm, product_names, spark_bag
 
-from clickflow.operators.tables import merge_into_named, show_version, undercounted
+from clickflow.operators.live_table import create_live_table, merge_into_live
+from clickflow.operators.tables import undercounted
 from clickflow.plans import activity
 from clickflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_DDL
 
@@ -43,8 +44,8 @@ def test_merging_again_changes_only_keys_with_nulls(spark):
     start = dt.datetime(2024, 1, 1)
     row = lambda user, action, count: (user, 1, "Product 1", action, start, start + dt.timedelta(minutes=10), count)
     frame = lambda rows: spark.createDataFrame(rows, ACTIVITY_DDL)
-    show_version(frame([row(1, "", 1), row(1, "", 2), row(2, "view", 1)]), "merged_test")
+    create_live_table(spark, "merged_test", frame([row(1, "", 1), row(1, "", 2), row(2, "view", 1)]))
     for _ in range(2):
-        merge_into_named(frame([row(1, "", 5), row(3, "view", 1), row(3, None, 1)]), "merged_test")
+        merge_into_live(frame([row(1, "", 5), row(3, "view", 1), row(3, None, 1)]), "merged_test")
     want = [row(1, "", 5)] * 2 + [row(2, "view", 1), row(3, "view", 1)] + [row(3, None, 1)] * 2
     assert spark_bag(spark.table("merged_test")) == as_bag(want)

@@ -10,9 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from helpers import spark_bag
 
-from clickflow.operators.tables import fold_changes, show_version
+from clickflow.operators.live_table import create_live_table
+from clickflow.operators.tables import fold_changes
 from clickflow.plans.activity import change_feed_from, compare_restarted_job
-from clickflow.schemas import ACTIVITY_DDL
 from clickflow.sources.dimension import product_dimension
 from clickflow.sources.topic import file_topic_stream
 from pyspark.sql import functions as F
@@ -113,7 +113,7 @@ def test_live_change_feed_matches_replay(spark, topic_folder):
 def test_live_job_keeps_a_named_table_current(spark, topic_folder):
     """After every batch, a plain read by name has one row, with the latest count, per key."""
     products = product_dimension(spark, 1, 101, 1)
-    show_version(spark.createDataFrame([], ACTIVITY_DDL), "live_job_test")
+    create_live_table(spark, "live_job_test")
     merge = sinks.merge_into_table("live_job_test")
     seen = []
 
