@@ -15,7 +15,6 @@ from clickflow.functions.payload import (
     is_object,
     minute_of_hour,
     objects,
-    parse_payload,
     payload_text,
     second_of_minute,
 )
@@ -57,42 +56,40 @@ def decode_raw_time(messages: DataFrame, keep_cols: list[str] | None = None) ->
     return with_payload(messages).select(*(keep_cols or []), "event.*")
 
 
-def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split messages into (complete decoded events, rejected messages).
-
-    Rejected rows carry ``topic, partition, offset, timestamp, reason,
-    payload``; complete events are the ``decode_messages`` rows with all four
-    fields set. The reason is the first that applies: ``empty`` (null or no
-    bytes), ``malformed`` (not one well-formed object), ``field`` (an id or
-    the action is null) or ``time``. Both sides come from one typed parse;
-    only incomplete events are parsed again to tell bad syntax from a bad
-    field type.
+def check_messages(messages: DataFrame) -> DataFrame:
+    """Every message's position, decoded event, ``reason`` for rejecting it and ``payload`` text.
+
+    The reason is the first that applies: ``empty`` (null or no bytes),
+    ``malformed`` (not one well-formed object), ``field`` (an id or the action is
+    null) or ``time``; a complete event has none. Each payload is parsed once; only
+    incomplete events are parsed again, to tell bad syntax from a bad field.
     """
-    checked = messages.withColumn("__text", payload_text("value")).withColumn(
-        "event", parse_payload(F.col("__text"))
-    ).withColumn("event_timestamp", event_time(F.col("event.event_timestamp")))
-    has_fields = (
-        F.col("event.user_id").isNotNull() & F.col("event.product_id").isNotNull() & F.col("event.action").isNotNull()
+    text = payload_text("value")
+    typed = with_payload(messages).select(
+        *POSITION_COLUMNS, "event.user_id", "event.product_id", "event.action",
+        event_time(F.col("event.event_timestamp")).alias("event_timestamp"), "value",
     )
+    has_fields = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("action").isNotNull()
     reason = (
         F.when(has_fields & F.col("event_timestamp").isNotNull(), F.lit(None).cast("string"))
         .when(F.col("value").isNull() | (F.length(F.col("value")) == 0), F.lit("empty"))
-        .when(~is_object(F.col("__text")), F.lit("malformed"))
+        .when(~is_object(text), F.lit("malformed"))
         .when(~has_fields, F.lit("field"))
         .otherwise(F.lit("time"))
     )
-    checked = checked.withColumn("reason", reason)
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        *POSITION_COLUMNS, "reason", F.col("__text").alias("payload")
-    )
-    complete = checked.where(F.col("reason").isNull()).select(
-        *POSITION_COLUMNS,
-        F.col("event.user_id").alias("user_id"),
-        F.col("event.product_id").alias("product_id"),
-        F.col("event.action").alias("action"),
-        "event_timestamp",
-    )
-    return complete, rejected
+    # As in with_payload, the explode keeps filters on the reason from working it out again.
+    return typed.select(*POSITION_COLUMNS, *EVENT_FIELDS, F.explode(F.array(reason)).alias("reason"), text.alias("payload"))
+
+
+def split_checked(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(complete decoded events, rejected messages) of what ``check_messages`` gives."""
+    complete = checked.where(F.col("reason").isNull()).select(*POSITION_COLUMNS, *EVENT_FIELDS)
+    return complete, checked.where(F.col("reason").isNotNull()).select(*POSITION_COLUMNS, "reason", "payload")
+
+
+def split_quarantine(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Messages as (complete decoded events, rejected messages with their reason)."""
+    return split_checked(check_messages(messages))
 
 
 def exclude_user(events: DataFrame, user_id: int = 1) -> DataFrame:
@@ -136,6 +133,7 @@ __all__ = [
     "EVENT_FIELDS",
     "POSITION_COLUMNS",
     "PREPARED_COLUMNS",
+    "check_messages",
     "decode_messages",
     "decode_raw_time",
     "exclude_user",

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from clickflow.functions.encode import event_json, random_key
 from clickflow.operators.deliveries import duplicate_deliveries
-from clickflow.operators.events import EVENT_FIELDS, decode_messages, split_quarantine
+from clickflow.operators.events import EVENT_FIELDS, check_messages, decode_messages, split_checked
 from clickflow.operators.joins import unmatched_products
 from clickflow.operators.sessions import user_sessions
 from clickflow.operators.windows import product_window_funnel, timed_distinct_events, window_value_stats
 from clickflow.plans.activity import JOB_DELAY, JOB_TRIGGER_SECONDS, admitted_events
-from clickflow.session import use_utc
+from clickflow.session import new_location, use_utc
 from clickflow.sources.tables import read_table, stored
 from clickflow.streaming import backlog
 from clickflow.streaming.replay import (
@@ -33,9 +33,14 @@ def decode_messages_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return decode_messages(messages_of(spark, base_dir))
 
 
-def quarantine_bad_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quarantine table: messages that cannot become a complete click event, with the reason."""
-    _, rejected = split_quarantine(messages_of(spark, base_dir))
+def quarantine_bad_messages(spark: SparkSession, base_dir: str, clean_events: str | None = None) -> DataFrame:
+    """The quarantine table: messages that cannot become a complete click event, with the reason.
+
+    The complete events go, unchanged, to a table of their own at ``clean_events``.
+    """
+    checked = stored(check_messages(messages_of(spark, base_dir)), "checked-messages")
+    complete, rejected = split_checked(checked)
+    complete.write.parquet(clean_events or new_location(spark, "clean-events"))
     return stored(rejected, "quarantine")
 
 

@@ -24,6 +24,7 @@ from clickflow.session import new_location, use_utc
 from clickflow.sources.dimension import product_dimension
 from clickflow.sources.tables import read_table
 from clickflow.streaming import backlog, jobs, slots
+from clickflow.streaming.sinks import BatchFn, print_sorted
 from clickflow.streaming.replay import (
     batch_numbers,
     duration_seconds,
@@ -102,7 +103,8 @@ def sliding_top_per_batch(spark: SparkSession, base_dir: str, k: int = 20,
                           trigger_seconds: int = 10) -> DataFrame:
     """Per 10-second batch, the k busiest sliding windows among those it changed."""
     report = slots.sliding_shares(SLIDING_SIZE, SLIDING_SLIDE)
-    changes = slots.sliding_changes(slot_log(spark, base_dir, report, trigger_seconds))
+    log = slot_log(spark, base_dir, report, trigger_seconds, print_sorted(sliding_order(), k))
+    changes = slots.sliding_changes(log)
     ranked = top_k_per_group(
         changes, ["batch_id"], sliding_order(), k,
         salt_cols=["product_id", "action", "window_start"],
@@ -139,10 +141,10 @@ def watermark_counts_from(messages: DataFrame, trigger_seconds: int = 10,
 # ------------------------------------------------------------------ per-batch reports
 
 
-def slot_log(spark: SparkSession, base_dir: str, report, seconds: int) -> DataFrame:
+def slot_log(spark: SparkSession, base_dir: str, report, seconds: int, show: BatchFn | None = None) -> DataFrame:
     """The log of a stream over the topic that reports every ``seconds``, once it has caught up."""
     messages = backlog.archived_topic(spark, base_dir)
-    return slots.logged_slots(messages, report, seconds, f"{seconds} seconds")
+    return slots.logged_slots(messages, report, seconds, f"{seconds} seconds", show)
 
 
 def batch_row_counts(spark: SparkSession, base_dir: str, trigger_seconds: int = 15) -> DataFrame:

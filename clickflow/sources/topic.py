@@ -7,7 +7,9 @@ timestamp, timestampType``, so every operator downstream is the same.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickflow.operators.joins import size_checked_broadcast
 from clickflow.schemas import MESSAGE_DDL
 
 
@@ -71,3 +73,19 @@ def file_topic_stream(
     from clickflow.sources.tables import stream_path
 
     return reader.parquet(stream_path(spark, path))
+
+
+def new_files_only(spark: SparkSession, messages: DataFrame, path: str, present: str) -> DataFrame:
+    """A stream of archived messages without the files that were there when it first started.
+
+    This is what the ``latest`` starting offset does on a broker. ``present``
+    stores the list of those files; keep it beside the stream's checkpoint, so
+    that a restart leaves out the same ones. ``messages`` is the stream over ``path``.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(present)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        found = spark.read.schema(MESSAGE_DDL).parquet(path).select(F.col("_metadata.file_path").alias("old_file"))
+        found.distinct().write.parquet(present)
+    old = spark.read.schema("old_file STRING").parquet(present)
+    tagged = messages.select("*", F.col("_metadata.file_path").alias("file"))
+    return tagged.join(size_checked_broadcast(old), F.col("file") == F.col("old_file"), "left_anti").drop("file")

@@ -31,7 +31,7 @@ from clickflow.sources.topic import file_topic_stream
 from clickflow.streaming import jobs
 from clickflow.streaming.progress import progress_table
 from clickflow.streaming.replay import MICROS, duration_seconds, is_late, slot_of, watermarks
-from clickflow.streaming.sinks import fan_out, latest_writes, print_batch, replay_safe_parquet
+from clickflow.streaming.sinks import BatchFn, fan_out, latest_writes, print_batch, print_sorted, replay_safe_parquet
 from clickflow.streaming.slots import logged_slots, numbered
 
 # Archived files per micro-batch: bounds what one batch holds, whatever the backlog.
@@ -130,12 +130,12 @@ def admitted_stream(messages: DataFrame, marks: DataFrame, seconds: int) -> Data
     return decoded.where(~is_late()).select("batch_id", *EVENT_FIELDS)
 
 
-def caught_up(plan: DataFrame, name: str, mode: str = "append", show: bool = True,
+def caught_up(plan: DataFrame, name: str, mode: str = "append", show: BatchFn | None = print_batch,
               stop_after: int | None = None, settle: bool = False) -> DataFrame:
     """All that a stateful stream emits until it has read its backlog.
 
     State lives in RocksDB, offsets and state in a checkpoint. Every micro-batch
-    is printed in part and logged; one that runs again replaces its own output.
+    is shown in part by ``show`` and logged; one that runs again replaces its own output.
     In update mode a group comes once for each micro-batch that touched it.
     With ``stop_after`` the stream is stopped after so many micro-batches and
     resumed. With ``settle`` a last batch without data lets the watermark reach
@@ -148,7 +148,7 @@ def caught_up(plan: DataFrame, name: str, mode: str = "append", show: bool = Tru
     def run() -> StreamingQuery:
         log = replay_safe_parquet(location, "micro_batch")
         with settings_of(spark, settings):
-            return jobs.each_batch(plan, fan_out(print_batch, log) if show else log, checkpoint, "available_now", mode)
+            return jobs.each_batch(plan, fan_out(show, log) if show else log, checkpoint, "available_now", mode)
 
     drain_whole(spark, run, stop_after)
     return latest_writes(spark.read.parquet(location), "micro_batch").drop("micro_batch")
@@ -167,7 +167,7 @@ def slot_changes(events: DataFrame, delay: str, size: str, stop_after: int | Non
         events.where(F.col("event_timestamp").isNotNull()).withWatermark("event_timestamp", delay)
         .groupBy(*keys, window).agg(F.collect_set(F.struct("event_timestamp", "batch_id")).alias("seen"))
     )
-    log = flatten_window(caught_up(held, "slot-changes", "update", show=False, stop_after=stop_after))
+    log = flatten_window(caught_up(held, "slot-changes", "update", show=None, stop_after=stop_after))
     keys += ["window_start", "window_end"]
     latest = log.groupBy(*keys).agg(F.max_by("seen", F.size("seen")).alias("seen"))
     # A repeated event counts in its first batch: the first of equal times, in order.
@@ -234,7 +234,8 @@ def tumbling_counts(messages: DataFrame, seconds: int, delay: str, size: str, ex
         events.where(F.col("event_timestamp").isNotNull() & is_open).drop("late_us"), delay, size
     )
     keys = ["product_id", "action", "window_start", "window_end"]
-    return caught_up(counts, "window-counts", "update").groupBy(*keys).agg(F.max("count").alias("count"))
+    busiest_first = print_sorted([F.desc("count")])
+    return caught_up(counts, "window-counts", "update", busiest_first).groupBy(*keys).agg(F.max("count").alias("count"))
 
 
 def first_per_action(messages: DataFrame, seconds: int, delay: str = "0 seconds") -> DataFrame:

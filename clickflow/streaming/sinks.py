@@ -8,10 +8,7 @@ rows that reach the driver are the 20 that ``show`` prints.
 
 from __future__ import annotations
 
-import datetime
 import json
-import os
-import time
 import uuid
 from collections.abc import Callable
 
@@ -120,6 +117,17 @@ def jdbc_append(url: str, table: str, user: str | None = None, password: str | N
     return write
 
 
+def read_jdbc(spark: SparkSession, url: str, table: str, split_on: str, low: int, high: int, tasks: int = 8,
+              options: dict[str, str] | None = None) -> DataFrame:
+    """A database table read by several tasks, each with a range of the integer column ``split_on``.
+
+    ``low`` and ``high`` only set how the ranges are cut: rows outside them, and
+    nulls, are read too.
+    """
+    bounds = {"partitionColumn": split_on, "lowerBound": low, "upperBound": high, "numPartitions": tasks}
+    return spark.read.format("jdbc").options(url=url, dbtable=table, **bounds, **(options or {})).load()
+
+
 def fan_out(*writers: BatchFn) -> BatchFn:
     """Write one micro-batch to several sinks, computing it once.
 
@@ -158,28 +166,28 @@ class JsonLinesWriter:
     """A per-row writer for ``writeStream.foreach`` that runs on the workers.
 
     Spark opens it once per partition and epoch, hands it each row, and closes
-    it; every open writes a new file of JSON lines under ``folder`` (a shared
-    path), so a retried task adds a file and delivery is at least once.
+    it; every open writes a new file of JSON lines under ``folder``, a path or URI
+    of the shared storage (local, HDFS, S3 or GCS), so a retried task adds a file
+    and delivery is at least once. Cast times to numbers or text first: Python
+    would take them through the worker's own time zone.
     """
 
     def __init__(self, folder: str):
-        # A mounted shared folder, opened with plain file calls.
-        self.folder = folder[len("file:"):] if folder.startswith("file:") else folder
+        self.folder = folder.rstrip("/")
 
     def open(self, partition_id: int, epoch_id: int) -> bool:
-        os.makedirs(self.folder, exist_ok=True)
-        name = f"part-{epoch_id}-{partition_id}-{uuid.uuid4().hex[:8]}.jsonl"
-        self._file = open(os.path.join(self.folder, name), "w", encoding="utf-8")
+        from pyarrow import fs
+
+        if self.folder.startswith(("/", "file:")):
+            store, path = fs.LocalFileSystem(), self.folder.removeprefix("file://").removeprefix("file:")
+        else:
+            store, path = fs.FileSystem.from_uri(self.folder)
+        store.create_dir(path)
+        self._file = store.open_output_stream(f"{path}/part-{epoch_id}-{partition_id}-{uuid.uuid4().hex[:8]}.jsonl")
         return True
 
     def process(self, row) -> None:
-        values = row.asDict()
-        for k, v in values.items():
-            if isinstance(v, datetime.datetime):
-                # PySpark hands timestamps over in the worker's local zone;
-                # store exact epoch microseconds instead.
-                values[k] = int(time.mktime(v.timetuple())) * 1_000_000 + v.microsecond
-        self._file.write(json.dumps(values) + "\n")
+        self._file.write((json.dumps(row.asDict()) + "\n").encode())
 
     def close(self, error) -> None:
         self._file.close()
@@ -197,9 +205,48 @@ def upsert_change_log(location: str) -> BatchFn:
     return replay_safe_parquet(location)
 
 
-def read_upserted(spark, location: str) -> DataFrame:
-    """The activity table that an ``upsert_change_log`` sink holds."""
-    return fold_changes(latest_writes(spark.read.parquet(location)))
+def snapshots_of(location: str) -> str:
+    """Where the snapshots of an upsert log lie."""
+    return f"{location.rstrip('/')}-snapshots"
+
+
+def read_upserted(spark: SparkSession, location: str, version: int | None = None) -> DataFrame:
+    """The activity table that an ``upsert_change_log`` sink holds, now or as it was after batch ``version``.
+
+    Starts from the last snapshot up to there, if there is any, and folds in the
+    changes of later batches only.
+    """
+    return fold_changes(changes_since_snapshot(spark, location, version))
+
+
+def changes_since_snapshot(spark: SparkSession, location: str, version: int | None) -> DataFrame:
+    """The last snapshot's rows, as changes of its last batch, and all later changes up to ``version``."""
+    changes = latest_writes(spark.read.parquet(location))
+    if version is not None:
+        changes = changes.where(F.col("batch_id") <= version)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(snapshots_of(location))
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return changes
+    snapshots = spark.read.parquet(snapshots_of(location))
+    past = snapshots if version is None else snapshots.where(F.col("batch_id") <= version)
+    last = past.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        return changes
+    rows = past.where(F.col("batch_id") == last).select(*changes.columns)
+    return changes.where(F.col("batch_id") > last).unionByName(rows)
+
+
+def snapshot_upserted(spark: SparkSession, location: str) -> int | None:
+    """Fold all batches but the last, which may still run again, into a snapshot; returns the last one folded.
+
+    The log stays as it is, so earlier versions remain readable.
+    """
+    last = spark.read.parquet(location).agg(F.max("batch_id")).first()[0]
+    if not last:
+        return None
+    state = read_upserted(spark, location, last - 1).withColumn("batch_id", F.lit(last - 1).cast("bigint"))
+    state.write.mode("append").parquet(snapshots_of(location))
+    return last - 1
 
 
 def merge_into_table(name: str) -> BatchFn:

@@ -21,15 +21,17 @@ from clickflow.operators.windows import window_counts
 from clickflow.session import new_location
 from clickflow.streaming import jobs
 from clickflow.streaming.replay import MICROS, running_counts, slot_of
-from clickflow.streaming.sinks import latest_writes, replay_safe_parquet
+from clickflow.streaming.sinks import BatchFn, fan_out, latest_writes, replay_safe_parquet
 
 EXCLUDED_USER = 1
 
 
 def start_slot_log(messages: DataFrame, report: Callable[[DataFrame], DataFrame], seconds: int,
-                   location: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Log ``report(messages with their slot)`` of every micro-batch, by default every ``seconds``."""
-    sink = replay_safe_parquet(location, "micro_batch")
+                   location: str, checkpoint: str, trigger: str | None = None,
+                   show: BatchFn | None = None) -> StreamingQuery:
+    """Log ``report(messages with their slot)`` of every micro-batch, by default every ``seconds``; ``show`` prints it."""
+    log = replay_safe_parquet(location, "micro_batch")
+    sink = fan_out(show, log) if show else log
 
     def each(df: DataFrame, batch_id: int) -> None:
         sink(report(df.withColumn("slot", slot_of(F.col("timestamp"), seconds))), batch_id)
@@ -38,11 +40,11 @@ def start_slot_log(messages: DataFrame, report: Callable[[DataFrame], DataFrame]
 
 
 def logged_slots(messages: DataFrame, report: Callable[[DataFrame], DataFrame], seconds: int,
-                 trigger: str | None = "available_now") -> DataFrame:
+                 trigger: str | None = "available_now", show: BatchFn | None = None) -> DataFrame:
     """The log of a stream that reports per slot, once it has read its backlog."""
     spark = messages.sparkSession
     location = new_location(spark, "slot-log")
-    jobs.drain(start_slot_log(messages, report, seconds, location, new_location(spark, "slot-checkpoint"), trigger))
+    jobs.drain(start_slot_log(messages, report, seconds, location, new_location(spark, "slot-checkpoint"), trigger, show))
     return read_slot_log(spark, location)
 
 

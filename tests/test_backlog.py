@@ -7,9 +7,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from clickflow.session import settings_of
+from clickflow.sources.topic import file_topic_stream, new_files_only
 from clickflow.streaming import backlog
 from clickflow.streaming.progress import progress_table
-from clickflow.session import settings_of
 
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -45,10 +46,10 @@ def test_a_row_dropped_long_ago_fails_the_stream(spark, tmp_path, stop_after):
         plan = events.withWatermark("event_timestamp", "5 minutes").dropDuplicates(["event_timestamp"])
         with settings_of(spark, {"spark.sql.streaming.numRecentProgressUpdates": "2"}):
             if whole:
-                assert backlog.caught_up(plan, name, show=False, stop_after=stop_after).count() == 9
+                assert backlog.caught_up(plan, name, show=None, stop_after=stop_after).count() == 9
             else:
                 with pytest.raises(RuntimeError, match="dropped 1 rows"):
-                    backlog.caught_up(plan, name, show=False, stop_after=stop_after)
+                    backlog.caught_up(plan, name, show=None, stop_after=stop_after)
 
 
 def test_every_report_is_stored(spark, tmp_path):
@@ -59,3 +60,18 @@ def test_every_report_is_stored(spark, tmp_path):
         query.awaitTermination(300)
         reports = progress.reports(query).orderBy("batch_id").collect()
     assert [(r["batch_id"], r["input_rows"], r["dropped_rows"]) for r in reports] == [(i, 1, 0) for i in range(5)]
+
+
+def test_a_stream_from_the_latest_file(spark, tmp_path):
+    """Files present at the first start are left out, also after a restart."""
+    folder, present = tmp_path / "topic", str(tmp_path / "present")
+    write_files(folder, "timestamp", range(3))
+    for added in (1, 2):
+        messages = file_topic_stream(spark, str(folder))
+        plan = new_files_only(spark, messages, str(folder), present)
+        write_files(tmp_path / f"more-{added}", "timestamp", [100 * added])
+        os.replace(tmp_path / f"more-{added}" / "0000.parquet", folder / f"new-{added}.parquet")
+        query = plan.select("timestamp").writeStream.format("parquet").option("path", str(tmp_path / "out")).option(
+            "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+        query.awaitTermination(300)
+        assert spark.read.parquet(str(tmp_path / "out")).count() == added

@@ -45,6 +45,16 @@ def test_quarantine_split_is_complete(spark, tables):
                           "or event_timestamp is null").count() == 0
 
 
+def test_each_payload_is_parsed_once_to_sort_out_bad_ones(spark, tables, tmp_path):
+    messages = spark.read.parquet(f"{tables}/messages.parquet")
+    _, rejected = E.split_quarantine(messages)
+    plan = rejected._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") <= 4  # both ways to quote, typed and as any object
+    clean = str(tmp_path / "clean")
+    topic.quarantine_bad_messages(spark, tables, clean)
+    assert spark_bag(spark.read.parquet(clean)) == spark_bag(E.decode_messages(messages).dropna(subset=E.EVENT_FIELDS))
+
+
 def test_prepare_events(spark, tables):
     got = spark_bag(tutorial.prepare_events_query(spark, tables))
     want = as_bag(
