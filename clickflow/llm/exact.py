@@ -114,9 +114,11 @@ def drop_copies(docs: DataFrame, index: str, batch: str) -> DataFrame:
     best = docs.groupBy(text_digest(F.col("text")).alias("digest")).agg(
         F.max_by(row, F.struct(F.col("doc_id"))).alias("row"), F.max("doc_id").alias("keep_id")
     )
-    kept = saved(unseen(spark, best, index, batch), "kept")
-    append(spark, kept.select("digest", "keep_id"), index, batch)
-    return kept.select("row.*")
+    # Written before the anti-join, which Spark would else move below the
+    # aggregate: all copies of a text would then go to one task.
+    texts = saved(best, "texts")
+    append(spark, texts.select("digest", "keep_id"), index, batch)
+    return unseen(spark, texts, index, batch).select("row.*")
 
 
 def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:

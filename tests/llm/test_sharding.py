@@ -1,3 +1,5 @@
+import random
+import zlib
 from collections import Counter, defaultdict
 
 import corpora
@@ -33,5 +35,47 @@ def test_linked_rows_share_a_shard(spark):
 
 
 def test_odd_documents(spark):
-    rows = corpora.odd_docs(spark).withColumn("link", F.col("text")).drop("shard")
-    assert len(sharding.shard_rows(rows).collect()) == len(corpora.odd_rows())
+    rows = corpora.odd_docs(spark).withColumn("link", F.col("text"))
+    found = sharding.shard_rows(rows).collect()
+    assert len(found) == len(corpora.odd_rows()) and {r.own_shard for r in found} == {"own"}
+    assert Counter(r.text for r in found) == Counter(text for _, text, *_ in corpora.odd_rows())
+
+
+def test_rounds_keep_communities_together(spark):
+    """Documents with three links each, nearly all within a community of 30; shards hold two communities."""
+    draw = random.Random(2)
+    links = []
+    for doc in range(960):
+        community = doc // 30 if draw.random() < 0.95 else draw.randrange(32)
+        links += [(doc, f"{community}-{topic}") for topic in draw.sample(range(8), 3)]
+    edges = spark.createDataFrame(links, "doc_id bigint, link string")
+    members = defaultdict(list)
+    for doc, link in links:
+        members[link].append(doc)
+    pairs = [(a, b) for docs in members.values() for a in docs for b in docs if a < b]
+
+    def cut(rounds):
+        found = sharding.shard_rows(spark.range(960).toDF("doc_id"), rounds=rounds, links=edges).collect()
+        assert set(Counter(r.shard for r in found).values()) == {60}
+        shard = {r.doc_id: r.shard for r in found}
+        return sum(shard[a] != shard[b] for a, b in pairs) / len(pairs)
+
+    assert cut(0) > 0.9 and cut(6) < 0.6
+
+
+def test_shard_of_every_document(spark, tables):
+    """Sizes, checksums and slots of the query against the stored texts."""
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    found = sharding.document_shards(spark, tables).collect()
+    assert Counter(r.doc_id for r in found) == Counter(docs.keys())
+    groups = defaultdict(set)
+    for r in found:
+        text = (docs[r.doc_id] or "").encode()
+        assert (r["size"], r.text_crc32, r.law, r.grown_shard) == (len(text) + 1, zlib.crc32(text), "rows", None)
+        groups[text].add(r.shard)
+    slots = defaultdict(list)
+    for r in found:
+        slots[r.shard].append(r.slot)
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+    assert max(map(len, slots.values())) - min(map(len, slots.values())) <= 1
+    assert sum(len(shards) > 1 for shards in groups.values()) <= 0.05 * sum(n > 1 for n in Counter(docs.values()).values()) + 1
