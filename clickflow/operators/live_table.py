@@ -86,7 +86,7 @@ def create_live_table(spark: SparkSession, name: str, rows: DataFrame | None = N
     columns = ", ".join(f"{TRUE_ACTION} AS action" if c == "action" else c for c in ACTIVITY_COLUMNS)
     spark.sql(f"CREATE VIEW {name} AS SELECT {columns} FROM {name}_partitions")
     if rows is not None:
-        merge_into_live(rows, name, insert_only=True)
+        merge_into_live(rows, name, replace=True)
 
 
 def last_version(spark: SparkSession, name: str) -> int:
@@ -104,10 +104,10 @@ def record(spark: SparkSession, name: str, partitions: Partitions) -> int:
     return version
 
 
-def merge_into_live(incoming: DataFrame, name: str, insert_only: bool = False) -> None:
+def merge_into_live(incoming: DataFrame, name: str, replace: bool = False) -> None:
     """Upsert window counts into the table (see ``merge_counts``), partition by partition.
 
-    With ``insert_only`` no row is looked up, as for the first rows of a table.
+    With ``replace``, ``incoming`` holds all that the partitions in it shall have.
     Merging the same rows again changes no key without nulls.
     """
     spark = incoming.sparkSession
@@ -120,7 +120,7 @@ def merge_into_live(incoming: DataFrame, name: str, insert_only: bool = False) -
         known = current_partitions(spark, name)
         numbers = spark.createDataFrame([(*p, i) for i, p in enumerate(touched)], "action STRING, day STRING, part INT")
         numbers = F.broadcast(numbers.withColumn("day", F.col("day").cast("date")))
-        if not insert_only and known.intersection(touched):
+        if not replace and known.intersection(touched):
             hit = F.lit(False)
             for action, day in known.intersection(touched):
                 hit = hit | ((F.col("action") == action) & (F.col("day") == F.lit(day).cast("date")))

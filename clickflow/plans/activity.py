@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickflow.operators.events import EVENT_FIELDS, decode_messages
-from clickflow.operators.joins import enrich
+from clickflow.operators.joins import enrich, size_checked_broadcast
 from clickflow.operators.live_table import create_live_table, merge_into_live
 from clickflow.operators.ranking import busiest_per_group
 from clickflow.operators.tables import (
@@ -217,6 +217,26 @@ def repair_late_counts(spark: SparkSession, base_dir: str, name: str = "repaired
     return repairs
 
 
+def refresh_product_names(spark: SparkSession, base_dir: str, name: str = "refreshed_activity") -> DataFrame:
+    """The stored activity table, by name, after its product names were brought up to date with the catalog.
+
+    Upserts replace counts only, so names age. Products that left the catalog keep the name they had.
+    """
+    use_utc(spark)
+    create_live_table(spark, name, read_table(spark, base_dir, "activity_counts"))
+    rows = with_current_names(spark.table(name), read_table(spark, base_dir, "products"))
+    merge_into_live(rows, name, replace=True)
+    return spark.table(name)
+
+
+def with_current_names(activity: DataFrame, products: DataFrame) -> DataFrame:
+    """Activity rows with the catalog's name of each product that it has, even if that is null."""
+    catalog = products.select(F.col("product_id").cast("bigint").alias("current_id"), F.col("product_name").alias("current"))
+    named = activity.join(size_checked_broadcast(catalog), F.col("product_id") == F.col("current_id"), "left")
+    name = F.when(F.col("current_id").isNotNull(), F.col("current")).otherwise(F.col("product_name"))
+    return named.withColumn("product_name", name).select(*ACTIVITY_COLUMNS)
+
+
 def compare_restarted_job(messages: DataFrame, products: DataFrame, stop_after: int) -> DataFrame:
     """Per batch, what the live job changes when it runs through and when it is stopped and resumed.
 
@@ -249,3 +269,7 @@ ACTIVITY_OF_USER_18_PRODUCT_44_VIEW_SQL = (
     "SELECT * FROM activity_counts WHERE user_id = 18 AND product_id = 44 AND action = 'view' "
     "ORDER BY count DESC"
 )
+ACTIVITY_WITH_CURRENT_NAMES_SQL = (
+    "SELECT a.* REPLACE (CASE WHEN p.product_id IS NULL THEN a.product_name ELSE p.product_name END AS product_name) "
+    "FROM activity_counts a LEFT JOIN products p ON a.product_id = p.product_id"
+)
