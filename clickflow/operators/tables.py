@@ -194,6 +194,23 @@ def history(log: DataFrame) -> DataFrame:
     )
 
 
+def version_files(log: DataFrame) -> DataFrame:
+    """One row per version: the files that hold its rows, their size and when they were written.
+
+    ``log`` is read straight from its files. A file that several versions share, as
+    after compaction, counts for each; ``shared_files`` tells how many there are.
+    """
+    meta = {"path": "file_path", "size": "file_size", "written": "file_modification_time"}
+    files = log.groupBy("version", *[F.col(f"_metadata.{c}").alias(name) for name, c in meta.items()]).agg(
+        F.count("*").alias("rows")
+    )
+    sharing = files.groupBy("path").agg((F.count("*") > 1).alias("is_shared"))
+    return files.join(sharing, "path").groupBy("version").agg(
+        F.sum("rows").alias("rows"), F.count("*").alias("files"), F.count_if("is_shared").alias("shared_files"),
+        F.sum("size").alias("bytes"), F.min("written").alias("first_written"), F.max("written").alias("last_written"),
+    )
+
+
 def compact_versions(log: DataFrame, location: str, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Rewrite the versioned table into fewer, larger files.
 
@@ -241,12 +258,6 @@ def zorder_versions(log: DataFrame, location: str, cols: list[str],
      .drop(*words).write.mode("errorifexists").parquet(location))
 
 
-def new_keys_per_version(log: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Keys (nulls equal) at the first version that holds them."""
-    keys = keys or ["user_id", "product_id", "action"]
-    return log.groupBy(*keys).agg(F.min("version").alias("version")).select("version", *keys)
-
-
 def replayed_versions(log: DataFrame, compare: list[str] | None = None) -> DataFrame:
     """Versions whose rows repeat the previous version's rows as a multiset.
 

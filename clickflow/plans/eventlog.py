@@ -5,15 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickflow.operators.key_table import catch_up, create_key_table
 from clickflow.operators.tables import (
     count_as_of,
     history,
-    new_keys_per_version,
     read_as_of,
     replayed_versions,
+    version_files,
 )
 from clickflow.schemas import EVENT_LOG_COLUMNS
-from clickflow.session import use_utc
+from clickflow.session import new_location, use_utc
 from clickflow.sources.tables import read_table
 
 
@@ -34,8 +35,24 @@ def table_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return history(event_log_of(spark, base_dir))
 
 
-def new_keys_per_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    return new_keys_per_version(event_log_of(spark, base_dir))
+def version_files_query(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per version of the event table, its files, their size and when they were written."""
+    use_utc(spark)
+    return version_files(read_table(spark, base_dir, "event_log"))
+
+
+def new_keys_per_batch(spark: SparkSession, base_dir: str, name: str | None = None) -> DataFrame:
+    """User, product and action keys at the first version of the event table that holds them.
+
+    They are kept in the key table ``name``. If it exists, only versions that it
+    does not know yet are read.
+    """
+    name = name or f"event_keys_{new_location(spark, 'k').rsplit('-', 1)[1]}"
+    if not spark.catalog.tableExists(name):
+        create_key_table(spark, name, "version BIGINT, user_id INT, product_id INT, action STRING")
+    keys = ["user_id", "product_id", "action"]
+    catch_up(event_log_of(spark, base_dir), name, keys)
+    return spark.table(name).select("version", *keys)
 
 
 def replayed_versions_query(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -100,7 +100,8 @@ def jdbc_append(url: str, table: str, user: str | None = None, password: str | N
                 driver: str | None = None, extra: dict[str, str] | None = None) -> BatchFn:
     """Append each batch to a database table; it is created on the first write.
 
-    Delivery is at least once: a retried batch may append its rows again.
+    Delivery is at least once: a retried batch may append its rows again. See
+    ``clickflow.streaming.database`` for a writer that adds each batch once.
     """
     options = {"url": url, "dbtable": table}
     if user is not None:
