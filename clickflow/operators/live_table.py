@@ -154,13 +154,30 @@ def read_live_version(spark: SparkSession, name: str, version: int) -> DataFrame
     return as_received(spark.table(table))
 
 
+def drop_others(spark: SparkSession, name: str, kept: set[tuple[str, str]]) -> Partitions:
+    """Take all partitions but ``kept`` out of the table; returns them as ``record`` notes them. Their files stay."""
+    gone = current_partitions(spark, name) - kept
+    for p in gone:
+        spark.sql(f"ALTER TABLE {name}_partitions DROP {partition_spec(*p)}")
+    return {p: "" for p in gone}
+
+
 def restore_live_version(spark: SparkSession, name: str, version: int) -> None:
     """Make the table what it was after merge ``version``.
 
     This is a version of its own, so the undone ones stay readable.
     """
-    before, known = partitions_at(spark, name, version), current_partitions(spark, name)
-    point_at(spark, f"{name}_partitions", before, known)
-    for p in known - before.keys():
-        spark.sql(f"ALTER TABLE {name}_partitions DROP {partition_spec(*p)}")
-    record(spark, name, before | {p: "" for p in known - before.keys()})
+    before = partitions_at(spark, name, version)
+    point_at(spark, f"{name}_partitions", before, current_partitions(spark, name))
+    record(spark, name, before | drop_others(spark, name, set(before)))
+
+
+def replace_live(rows: DataFrame, name: str) -> None:
+    """Make ``rows`` all that the table holds. Its earlier versions stay readable."""
+    spark = rows.sparkSession
+    before = last_version(spark, name)
+    merge_into_live(rows, name, replace=True)
+    new = spark.table(f"{name}_versions").where(F.col("version") > before).select("action", "day").collect()
+    gone = drop_others(spark, name, {(row["action"], str(row["day"])) for row in new})
+    if gone:
+        record(spark, name, gone)

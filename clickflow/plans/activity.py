@@ -15,7 +15,13 @@ from pyspark.sql import functions as F
 
 from clickflow.operators.events import EVENT_FIELDS, decode_messages
 from clickflow.operators.joins import enrich, size_checked_broadcast
-from clickflow.operators.live_table import create_live_table, merge_into_live
+from clickflow.operators.live_table import (
+    create_live_table,
+    last_version,
+    merge_into_live,
+    read_live_version,
+    replace_live,
+)
 from clickflow.operators.ranking import busiest_per_group
 from clickflow.operators.tables import (
     exclude_user_rows,
@@ -207,6 +213,37 @@ def live_activity_table(spark: SparkSession, base_dir: str, name: str = "live_ac
     return spark.table(name)
 
 
+def restore_activity_table(spark: SparkSession, base_dir: str, moment: str = "2025-05-12 08:45:00",
+                           name: str = "restored_activity") -> DataFrame:
+    """The live activity table, put back as it stood at ``moment`` (UTC) after the job had merged all its batches.
+
+    The undone versions stay readable (``read_live_version``) and can be restored in turn.
+    """
+    messages, products = backlog.archived_topic(spark, base_dir), read_table(spark, base_dir, "products")
+    create_live_table(spark, name, read_table(spark, base_dir, "activity_counts"))
+    before_job = last_version(spark, name)
+    run_activity_job(messages, products, name)
+    replace_live(activity_at(messages, products, read_live_version(spark, name, before_job), moment), name)
+    return spark.table(name)
+
+
+def activity_at(messages: DataFrame, products: DataFrame, start: DataFrame, moment: str) -> DataFrame:
+    """The table that began as ``start``, after all batches of the job whose trigger slot had ended at ``moment``.
+
+    A merge of a backlog spans many slots, so the counts are taken from the
+    changes of each slot up to then; later messages are not counted.
+    """
+    slot_end = (F.col("slot") + 1) * F.lit(JOB_TRIGGER_SECONDS * MICROS)
+    ended = job_marks(messages).where(slot_end <= F.unix_micros(F.lit(moment).cast("timestamp")))
+    changes = named_changes(backlog.admitted_stream(messages, ended, JOB_TRIGGER_SECONDS), products)
+    return merge_counts(start, fold_changes(changes))
+
+
+def activity_job_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per batch of the deployed job, how many messages were counted, repeated, late or undated."""
+    return backlog.message_accounts(backlog.archived_topic(spark, base_dir), JOB_TRIGGER_SECONDS, JOB_DELAY, JOB_WINDOW)
+
+
 def repair_late_counts(spark: SparkSession, base_dir: str, name: str = "repaired_activity") -> DataFrame:
     """Keys that the live job undercounted as it dropped late events; the named table gets their full counts."""
     messages = backlog.archived_topic(spark, base_dir)

@@ -154,9 +154,10 @@ def caught_up(plan: DataFrame, name: str, mode: str = "append", show: BatchFn |
     return latest_writes(spark.read.parquet(location), "micro_batch").drop("micro_batch")
 
 
-def slot_changes(events: DataFrame, delay: str, size: str, stop_after: int | None = None) -> DataFrame:
-    """``(batch_id, user_id, product_id, action, window_start, window_end, count)``: each change of a window's count.
+def counted_events(events: DataFrame, delay: str, size: str, stop_after: int | None = None) -> DataFrame:
+    """``(user_id, product_id, action, window_start, window_end, before, batch_id)``: each distinct event with its first batch.
 
+    ``before`` is how many events its key and window had counted before it.
     ``events`` is an ``admitted_stream``. The stream's state holds, for each key
     and window, the distinct times seen and the batches that brought them, so a
     count after any batch can be read off it however the backlog was cut.
@@ -174,8 +175,45 @@ def slot_changes(events: DataFrame, delay: str, size: str, stop_after: int | Non
     in_order = latest.withColumn("seen", F.array_sort("seen"))
     first = "filter(seen, (s, i) -> i = 0 OR seen[greatest(i - 1, 0)].event_timestamp <> s.event_timestamp)"
     batches = in_order.select(*keys, F.expr(f"array_sort({first}.batch_id)").alias("batches"))
-    counted = batches.select(*keys, F.posexplode("batches").alias("before", "batch_id"))
-    return counted.groupBy("batch_id", *keys).agg((F.max("before") + 1).cast("bigint").alias("count"))
+    return batches.select(*keys, F.posexplode("batches").alias("before", "batch_id"))
+
+
+def slot_changes(events: DataFrame, delay: str, size: str, stop_after: int | None = None) -> DataFrame:
+    """``(batch_id, user_id, product_id, action, window_start, window_end, count)``: each change of a window's count."""
+    keys = ["batch_id", "user_id", "product_id", "action", "window_start", "window_end"]
+    counted = counted_events(events, delay, size, stop_after)
+    return counted.groupBy(*keys).agg((F.max("before") + 1).cast("bigint").alias("count"))
+
+
+def message_accounts(messages: DataFrame, seconds: int, delay: str, size: str) -> DataFrame:
+    """What became of the messages of each batch of the counting job.
+
+    ``undated`` messages have no event time, ``late`` ones came after their
+    batch's watermark ``late_before``, ``repeated`` ones equal an event that
+    counts already, and the rest are ``counted``; the four add up to
+    ``messages``. ``changed_rows`` is the number of window counts that the batch
+    changed. Shares of each slot are logged while the streams run, safe against replays.
+    """
+    marks = slot_marks(messages, seconds, delay)
+
+    def report(batch: DataFrame) -> DataFrame:
+        decoded = decode_messages(batch.join(size_checked_broadcast(marks), "slot"), keep=["slot", "late_us"])
+        return decoded.groupBy("slot").agg(
+            F.count("*").alias("messages"), F.count_if(F.col("event_timestamp").isNull()).alias("undated"),
+            F.count_if(is_late()).alias("late"),
+        )
+
+    log = logged_slots(messages, report, seconds)
+    read = log.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("messages", "undated", "late")])
+    keys = ["batch_id", "user_id", "product_id", "action", "window_start"]
+    counted = counted_events(admitted_stream(messages, marks, seconds), delay, size).groupBy(*keys).count()
+    per_batch = counted.groupBy("batch_id").agg(F.sum("count").alias("counted"), F.count("*").alias("changed_rows"))
+    accounts = read.join(marks, "slot").join(per_batch, "batch_id", "left").fillna(0, ["counted", "changed_rows"])
+    return accounts.select(
+        "batch_id", F.timestamp_micros(F.col("slot") * F.lit(seconds * MICROS)).alias("slot_start"),
+        F.timestamp_micros("late_us").alias("late_before"), "messages", "undated", "late",
+        (F.col("messages") - F.col("undated") - F.col("late") - F.col("counted")).alias("repeated"), "counted", "changed_rows",
+    )
 
 
 def distinct_admitted(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
