@@ -1,11 +1,11 @@
 """Finding secrets in texts: known formats, and random strings told by two Markov models.
 
 Known formats (assignments, access keys, long hexadecimal strings) are found by
-pattern. Other strings that hold a digit are compared under two character-pair
-models: one of random strings, one of ordinary identifiers. Both are trained on
-labelled samples from the corpus itself: the values that the patterns find, and
-words around them. A string is reported when the log-likelihood ratio outweighs
-the odds against a secret.
+pattern. Other strings of twelve characters or more are compared under two
+character-pair models: one of random strings, one of ordinary identifiers. Both
+are trained on labelled samples from the corpus itself: the values that the
+patterns find, and words around them. A string is reported when the
+log-likelihood ratio outweighs the odds against a secret.
 """
 
 from __future__ import annotations
@@ -31,28 +31,34 @@ KINDS = {
 }
 LEAST = {"assign": 8, "access": 16, "hex": 32}
 RANDOM = "random"
-ALPHABET = string.ascii_letters + string.digits + "+/_=-"
-LEAST_CANDIDATE = 20
-# A long run of the alphabet that holds a digit, tried once at its start.
-CANDIDATE = (
-    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{%d,}+" % LEAST_CANDIDATE
-)
+ALPHABET = string.ascii_letters + string.digits
+LEAST_CANDIDATE = 12
+# Letters and digits, tried once at the start of their run. Signs end a candidate,
+# so that a path or name before a key is not scored with it. Digits alone are a number.
+CANDIDATE = r"(?<![A-Za-z0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{%d,}+" % LEAST_CANDIDATE
 # Documents whose words train the model of ordinary identifiers.
 SAMPLE_DOCUMENTS = 2000
 # How many more ordinary candidates than secrets to expect.
 ODDS = 1000.0
 
 SPANS = "array<struct<start:int,end:int,value:string>>"
+# Spans added to one array before it is set aside.
+BLOCK = 128
 
 
 def matches(text: Column, pattern: str) -> Column:
     """All matches of ``pattern`` from left to right as ``SPANS``, in code points, end exclusive.
 
-    A match's place follows from the texts between the matches before it.
+    A match's place follows from the texts between the matches before it. As
+    adding to an array copies it, spans are gathered in blocks, and blocks in one array.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.slice(F.split(text, pattern, -1), 1, F.size(found))
-    none = F.struct(F.lit(0).alias("end"), F.array().cast(SPANS).alias("spans"))
+    items = F.arrays_zip(between.alias("between"), found.alias("value"))
+
+    def in_blocks(items: Column) -> Column:
+        last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda i: F.slice(items, i * BLOCK + 1, BLOCK))
 
     def add(state: Column, item: Column) -> Column:
         start = state["end"] + F.char_length(item["between"])
@@ -60,11 +66,31 @@ def matches(text: Column, pattern: str) -> Column:
         span = F.struct(start.alias("start"), end.alias("end"), item["value"].alias("value"))
         return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    items = F.arrays_zip(between.alias("between"), found.alias("value"))
-    spans = F.aggregate(items, none, add, lambda state: state["spans"])
+    def add_block(state: Column, block: Column) -> Column:
+        none = F.struct(state["end"].alias("end"), F.array().cast(SPANS).alias("spans"))
+        return F.aggregate(block, none, add, lambda done: F.struct(
+            done["end"].alias("end"), F.concat(state["blocks"], F.array(done["spans"])).alias("blocks")
+        ))
+
+    start = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<{SPANS}>").alias("blocks"))
+    # As the variable of a function, the items are worked out once, not for each block.
+    blocks = F.transform(F.array(items), in_blocks)[0]
+    spans = F.aggregate(blocks, start, add_block, lambda state: F.flatten(state["blocks"]))
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(SPANS))
 
 
+def overlaps(span: Column, spans: Column) -> Column:
+    """Whether ``span`` shares a character with any of ``spans``, which are in order and apart from each other.
+
+    Of those that start before its end, counted by bisection, the last one tells.
+    """
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(30))])
+    before = F.aggregate(steps, F.lit(0), lambda count, step: F.when(
+        F.get(spans, count + step - 1)["start"] < span["end"], count + step
+    ).otherwise(count))
+    return F.coalesce(F.get(spans, before - 1)["end"] > span["start"], F.lit(False))
+
+
 def secret_of(kind: str, value: Column) -> Column:
     pattern, group = KINDS[kind]
     return F.regexp_extract(value, pattern, group)
@@ -83,27 +109,34 @@ def find_known(docs: DataFrame) -> DataFrame:
 
 def pair_counts(strings: DataFrame) -> dict[str, int]:
     """How often each pair of neighbouring characters of ``ALPHABET`` occurs in ``strings(value)``."""
-    places = F.sequence(F.lit(1), F.char_length("value") - 1)
-    pairs = strings.where(F.char_length("value") > 1).select(
-        F.explode(F.transform(places, lambda i: F.substring("value", i, F.lit(2)))).alias("pair")
-    )
-    inside = F.col("pair").rlike(r"^[A-Za-z0-9+/_=-]{2}\z")
+    chars = F.split("value", "")
+    pair = F.zip_with(chars, F.slice(chars, 2, F.char_length("value")), lambda first, second: F.concat(first, second))
+    pairs = strings.where(F.char_length("value") > 1).select(F.explode(pair).alias("pair"))
+    inside = F.col("pair").rlike(r"^[A-Za-z0-9]{2}\z")
     return {row.pair: row["count"] for row in pairs.where(inside).groupBy("pair").count().collect()}
 
 
+def following(counts: dict[str, int]) -> list[float]:
+    """How likely each character of ``ALPHABET`` follows each other one, by pair.
+
+    Characters seldom or never seen first take the odds of the second one at any place.
+    """
+    size = len(ALPHABET)
+    at_all = {second: 1 + sum(counts.get(first + second, 0) for first in ALPHABET) for second in ALPHABET}
+    total, odds = sum(at_all.values()), []
+    for first in ALPHABET:
+        seen = sum(counts.get(first + second, 0) for second in ALPHABET)
+        odds += [(counts.get(first + c, 0) + size * at_all[c] / total) / (seen + size) for c in ALPHABET]
+    return odds
+
+
 def log_ratios(random: dict[str, int], ordinary: dict[str, int]) -> list[float]:
     """The log-likelihood ratio of each character pair, in the order of ``ALPHABET`` squared.
 
     Half of the random model is uniform, as keys may use the whole alphabet.
     """
-    ratios, size = [], len(ALPHABET)
-    for first in ALPHABET:
-        sums = [sum(counts.get(first + second, 0) for second in ALPHABET) for counts in (random, ordinary)]
-        for second in ALPHABET:
-            drawn = (random.get(first + second, 0) + 1) / (sums[0] + size)
-            usual = (ordinary.get(first + second, 0) + 1) / (sums[1] + size)
-            ratios.append(round(math.log((drawn + 1 / size) / 2 / usual), 4))
-    return ratios
+    pairs = zip(following(random), following(ordinary))
+    return [round(math.log((drawn + 1 / len(ALPHABET)) / 2 / usual), 4) for drawn, usual in pairs]
 
 
 def train(docs: DataFrame, known: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> list[float]:
@@ -120,7 +153,7 @@ def train(docs: DataFrame, known: DataFrame, sample_documents: int = SAMPLE_DOCU
     text = F.coalesce("text", F.lit(""))
     for pattern, _ in KINDS.values():
         text = F.regexp_replace(text, pattern, " ")
-    words = F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9+/_=-]{2,}"), F.lit(0)))
+    words = F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9]{2,}"), F.lit(0)))
     ordinary = docs.sample(share, seed=7).select(words.alias("value"))
     return log_ratios(
         pair_counts(secrets), pair_counts(ordinary.where(F.char_length("value") < LEAST_CANDIDATE))
@@ -130,12 +163,14 @@ def train(docs: DataFrame, known: DataFrame, sample_documents: int = SAMPLE_DOCU
 def log_ratio(value: Column, ratios: Column) -> Column:
     """The log-likelihood ratio of a string's character pairs: random against ordinary."""
 
-    def of_pair(i: Column) -> Column:
-        first, second = (F.instr(F.lit(ALPHABET), F.substring(value, at, F.lit(1))) for at in (i, i + 1))
-        return F.get(ratios, (first - 1) * len(ALPHABET) + second - 1)
+    def add(state: Column, char: Column) -> Column:
+        at = F.instr(F.lit(ALPHABET), char)
+        # The first character has none before it: its place is below 0, which adds nothing.
+        of_pair = F.coalesce(F.get(ratios, (state["at"] - 1) * len(ALPHABET) + at - 1), F.lit(0.0))
+        return F.struct(at.alias("at"), (state["total"] + of_pair).alias("total"))
 
-    places = F.sequence(F.lit(1), F.char_length(value) - 1)
-    return F.aggregate(places, F.lit(0.0), lambda total, i: total + of_pair(i))
+    start = F.struct(F.lit(0).alias("at"), F.lit(0.0).alias("total"))
+    return F.aggregate(F.split(value, ""), start, add, lambda state: state["total"])
 
 
 def find_secrets(docs: DataFrame, odds: float = ODDS, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
@@ -147,11 +182,12 @@ def find_secrets(docs: DataFrame, odds: float = ODDS, sample_documents: int = SA
     """
     known = saved(find_known(docs), "known-secrets")
     ratios = constant_array(train(docs, known, sample_documents), "double")
-    taken = F.concat(*KINDS)
 
     def is_new_secret(span: Column) -> Column:
-        apart = ~F.exists(taken, lambda t: (t["start"] < span["end"]) & (span["start"] < t["end"]))
-        return apart & (log_ratio(span["value"], ratios) > math.log(odds))
+        new = log_ratio(span["value"], ratios) > math.log(odds)
+        for kind in KINDS:
+            new = new & ~overlaps(span, F.col(kind))
+        return new
 
     return known.withColumn(RANDOM, F.filter(RANDOM, is_new_secret))
 
