@@ -78,12 +78,12 @@ def latest_writes(df: DataFrame, batch_col: str = "batch_id") -> DataFrame:
     """Rows of the last write of each batch id (see ``replay_safe_parquet``).
 
     Rows without a write id, stored before the sink took over, count as a
-    first write. The last write id per batch is a small aggregate joined back,
-    so a large batch is never gathered into one task.
+    first write. The last write ids, one row per batch, go to every task: a
+    shuffle by batch would gather a large batch in one.
     """
     df = df.withColumn("write_id", F.coalesce("write_id", F.lit(0)))
     last = df.groupBy(batch_col).agg(F.max("write_id").alias("write_id"))
-    return df.join(last, [batch_col, "write_id"], "left_semi").drop("write_id")
+    return df.join(F.broadcast(last), [batch_col, "write_id"], "left_semi").drop("write_id")
 
 
 def insert_into_table(name: str) -> BatchFn:

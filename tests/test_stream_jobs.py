@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickflow.operators.tables import history
 from clickflow.plans import topic, tutorial
 from clickflow.sources.topic import file_topic_stream
+from clickflow.session import settings_of
 from clickflow.streaming import jobs, sinks
 from test_stream_equivalence import write_topic
 
@@ -120,3 +121,12 @@ def test_window_report_job_prints_and_stores_changes(spark, capsys):
     assert "Batch: 0" in capsys.readouterr().out
     stored = sinks.latest_writes(spark.read.parquet(out))
     assert stored.select("batch_id").distinct().count() >= 1
+
+
+def test_a_large_batch_stays_spread_over_tasks(spark, tmp_path):
+    log = str(tmp_path / "log")
+    sinks.replay_safe_parquet(log)(spark.range(0, 8000, 1, 4), 0)
+    # As for a log that is too large to be broadcast.
+    with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        rows = sinks.latest_writes(spark.read.parquet(log))
+        assert sorted(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) == [2000] * 4
