@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from clickflow.schemas import ACTIVITY_COLUMNS, ACTIVITY_DDL, ACTIVITY_KEY, EVENT_LOG_COLUMNS
 
 TARGET_FILE_BYTES = 128 * 1024 * 1024
+# A rewritten file is sorted in one task, whose memory follows its rows: compressed bytes say little about them.
+ROWS_PER_FILE = 3_000_000
 
 # The partition that holds rows with an empty action.
 EMPTY_ACTION = "__empty__"
@@ -153,12 +155,12 @@ def file_count(df: DataFrame) -> int:
     return len(df.inputFiles())
 
 
-def compacted_file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES) -> int:
-    """Files to write so that each holds about ``target_bytes``."""
+def compacted_file_count(df: DataFrame, target_bytes: int = TARGET_FILE_BYTES, rows: int = ROWS_PER_FILE) -> int:
+    """Files to write so that each holds about ``target_bytes``, or ``rows`` if that is less."""
     from clickflow.operators.joins import estimated_bytes
 
     size = estimated_bytes(df) or target_bytes
-    return max(1, math.ceil(size / target_bytes))
+    return max(1, math.ceil(size / target_bytes), math.ceil(df.count() / rows))
 
 
 def compact_partitioned(df: DataFrame, location: str, partition_col: str = "action") -> None:

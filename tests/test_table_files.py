@@ -2,11 +2,19 @@
 
 import os
 
+from clickflow.operators.tables import compacted_file_count
 from clickflow.plans import streams
 from clickflow.schemas import EVENT_LOG_DDL
 from clickflow.session import local_path, shared_dir
 
 
+def test_rewritten_files_hold_a_bounded_number_of_rows(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "rows"))
+    rows = spark.read.parquet(str(tmp_path / "rows"))
+    assert compacted_file_count(rows) == 1
+    assert compacted_file_count(rows, rows=4) == 3
+
+
 def test_a_table_of_many_files_is_streamed_in_one_batch(spark, tmp_path):
     row = "(1L, timestamp'2024-01-01', 2, 3, 'VIEW', timestamp'2024-01-01', 0, 0)"
     table = spark.sql(f"SELECT * FROM VALUES {', '.join([row] * 6)}")
