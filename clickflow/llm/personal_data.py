@@ -42,8 +42,6 @@ CONTEXT = re.compile(
 LIKE_PHONE = re.compile(r"(?:[0-9]{1,3}[ .-])?\(?0?[0-9]{3}(?:\) ?|[ ./-])[0-9]{3}[ .-]?[0-9]{4}")
 DATE = re.compile(r"(?:[0-9]{4}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2[0-9]{4})(?:[ :.][0-9 :.]*)?")
 
-# Examples that the trees learn from, at most about this many.
-TRAINING_ROWS = 50_000
 HELD_OUT = 0.3
 PRECISION = 0.99
 
@@ -191,20 +189,30 @@ def overlaps_known(found: Column, span: Column) -> Column:
     )
 
 
-def train(found: DataFrame, training_rows: int = TRAINING_ROWS, precision: float = PRECISION):
+def weighted_examples(found: DataFrame) -> DataFrame:
+    """``(label, features, held_out, weight)``: all examples, those that look alike as one row with their number.
+
+    Formats are few, so the rows hardly grow with the corpus.
+    """
+    rows = found.select(F.explode("examples").alias("e")).select("e.*", (F.rand(7) < HELD_OUT).alias("held_out"))
+    alike = rows.groupBy("label", "features", "held_out").agg(F.count("*").cast("double").alias("weight"))
+    return alike.withColumn("features", array_to_vector("features"))
+
+
+def train(found: DataFrame, precision: float = PRECISION):
     """The trees and the least score at which held-out examples reach ``precision``.
 
-    None if the corpus lacks examples of either sort, or no score is precise enough.
+    Both come from all examples. None if the corpus lacks examples of either sort, or no score is precise enough.
     """
-    rows = found.select(F.explode("examples").alias("e")).select("e.label", array_to_vector("e.features").alias("features"))
-    share = min(1.0, training_rows / max(1, rows.count()))
-    rows = saved(rows.sample(share, seed=7).withColumn("held_out", F.rand(7) < HELD_OUT), "examples")
+    rows = saved(weighted_examples(found), "examples")
     sorts = {(r.label, r.held_out) for r in rows.select("label", "held_out").distinct().collect()}
     if len(sorts) < 4:
         return None
-    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7).fit(rows.where("not held_out"))
-    scored = model.transform(rows.where("held_out")).select("label", score(F.col("probability")).alias("score"))
-    by_score = scored.groupBy(F.round("score", 2).alias("score")).agg(F.sum("label"), F.count("*")).collect()
+    model = GBTClassifier(maxIter=10, maxDepth=4, seed=7, weightCol="weight").fit(rows.where("not held_out"))
+    scored = model.transform(rows.where("held_out")).select("label", "weight", score(F.col("probability")).alias("score"))
+    by_score = scored.groupBy(F.round("score", 2).alias("score")).agg(
+        F.sum(F.col("label") * F.col("weight")), F.sum("weight")
+    ).collect()
     threshold, right, chosen = None, 0.0, 0
     for value, labels, n in sorted(by_score, reverse=True):  # at most 101 scores
         right, chosen = right + labels, chosen + n
@@ -218,7 +226,7 @@ def score(probability: Column) -> Column:
     return vector_to_array(probability)[1]
 
 
-def find_personal_data(docs: DataFrame, training_rows: int = TRAINING_ROWS, precision: float = PRECISION) -> DataFrame:
+def find_personal_data(docs: DataFrame, precision: float = PRECISION) -> DataFrame:
     """``(doc_id, spans)`` for each row of ``docs(doc_id, text)``.
 
     ``spans`` is an array of kind, start and end, in code points, end exclusive:
@@ -229,7 +237,7 @@ def find_personal_data(docs: DataFrame, training_rows: int = TRAINING_ROWS, prec
     found = saved(find_proposals(docs).withColumn("row", F.monotonically_increasing_id()), "personal-data")
     known = F.filter("found", lambda s: s["kind"].isNotNull())
     plain = F.transform(known, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")))
-    trained = train(found, training_rows, precision)
+    trained = train(found, precision)
     if trained is None:
         return found.select("doc_id", plain.alias("spans"))
     model, threshold = trained

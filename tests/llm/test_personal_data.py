@@ -85,3 +85,12 @@ def test_wider_forms_are_found_and_plain_numbers_are_not(spark):
 def test_no_documents_and_extra_columns(spark):
     assert personal_data.find_personal_data(corpora.no_docs(spark)).count() == 0
     assert personal_data.find_personal_data(corpora.odd_docs(spark)).count() == len(corpora.odd_rows())
+
+
+def test_trees_learn_from_every_example(spark):
+    found = spark.range(60_000).selectExpr(
+        "array(struct(double(id % 2) AS label, array(double(id % 3), 1D) AS features)) AS examples"
+    )
+    rows = personal_data.weighted_examples(found).collect()
+    assert sum(r.weight for r in rows) == 60_000
+    assert len(rows) == 2 * 3 * 2  # one for each label, form and side of the split
