@@ -5,8 +5,9 @@ stretches have one token of each per group, so the arrays of token ends agree at
 a constant shift of the index: slices of doubling length are compared at the
 current shift and skipped whole, and only where they differ are the ends walked
 one by one until they meet again, which gives the next shift. Neither tokenizer
-reaches across words, so each worker does this once for every word it meets, over
-the joined token ends of all words that are new to it.
+reaches across words, nor from a Latin word into the marks behind it, so each worker
+does this once for every word and every tail of marks that it meets, over the joined
+token ends of all that are new to it in several documents.
 
 Tokens that share a group are linked. How many documents hold a pair of ids
 linked is counted over the whole corpus. Documents are handled in blocks of
@@ -16,9 +17,11 @@ are aggregated and looked up, never a row per link.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +43,8 @@ SPACE = "▁"  # how pieces write a space
 
 # Links that one block of documents may hold before it is closed.
 BLOCK_LINKS = 1_000_000
+# Characters of text whose new words are aligned together.
+TEXT_TOGETHER = 1_000_000
 # Groups with more links than this are counted by distinct ids, not link by link.
 LARGE_GROUP = 4096
 
@@ -50,6 +55,9 @@ OTHER_WHITE = "[^\\S \x1c-\x1f]"
 # not white. A part lies between two such places, without its first space.
 PART = re.compile(f" ({WHITE}*(?:{BLACK}+(?:{OTHER_WHITE}{WHITE}*)?)*)")
 WHITE_THEN_SPACE = re.compile(f"{WHITE} ")
+LATIN = "".join(c for c in map(chr, range(0x130)) if c.isalpha())
+MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~\n"  # no apostrophe: A keeps "'s" and the like together
+STEM = "a"  # stands for the word before a tail: one token on either side
 
 SCHEMA = (
     "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string, "
@@ -77,9 +85,12 @@ class TokenPairing:
         if any(crossing.search(self.b.id_to_piece(i).replace(SPACE, " ")) for i in range(len(self.bytes_b))):
             raise ValueError(f"{path_b} has pieces that reach across words")
         self.letters = byte_letters()
-        self.words = WordMemory(self.encode_words, limit=200_000)
-        self.marks = WordMemory(self.encode_all, limit=10_000)
-        self.parts = WordMemory(self.align_parts, limit=300_000)
+        reached = "".join({m for i in range(len(self.bytes_b)) for m in re.findall(f"[{LATIN}]([^{LATIN}])", self.b.id_to_piece(i))})
+        marks = re.escape("".join(c for c in MARKS if c not in reached))
+        self.word_and_tail = re.compile(f"([{LATIN}]+)([{marks}].*)?", re.DOTALL)
+        self.words = WordMemory(self.align_words, limit=200_000)
+        self.tails = WordMemory(self.align_tails, limit=50_000)
+        self.parts = WordMemory(self.align_parts, limit=200_000)
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """A's ids of Latin words behind a space, each of which is one word for the model as it stands."""
@@ -91,40 +102,61 @@ class TokenPairing:
             for word in words
         ]
 
-    def encode_all(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode_all(self, parts: list[str]) -> list[list[int]]:
+        """A's ids of any parts behind a space."""
+        return [e.ids for e in self.a.encode_batch_fast([" " + part for part in parts], add_special_tokens=False)]
 
-    def encode_a(self, parts: list[str]) -> list[list[int]]:
-        """A's ids of parts. Latin words, with or without marks behind them, skip the word splitter."""
-        ids: list = [None] * len(parts)
-        plain, words, tails, other = [], [], [], []
+    def align_parts(self, parts: list[str]) -> list[tuple | None]:
+        """``align_tokens`` of each part. Latin words and their tails are looked up apart and joined."""
+        aligned: list = [None] * len(parts)
+        at, words, at_tail, tails, at_other, other = [], [], [], [], [], []
         for i, part in enumerate(parts):
-            word = part.rstrip(".,;:!?")
-            if word.isalpha() and max(word) < "\u0130":
-                plain.append(i)
+            if found := self.word_and_tail.fullmatch(part):
+                word, tail = found.groups()
+                at.append(i)
                 words.append(word)
-                tails.append(part[len(word):])
+                if tail:
+                    at_tail.append(i)
+                    tails.append(tail)
             else:
-                other.append(i)
-        for i, start, end in zip(plain, self.words(words), self.marks(tails)):
-            ids[i] = start + end
-        for i, found in zip(other, self.encode_all([" " + parts[i] for i in other])):
-            ids[i] = found
-        return ids
+                at_other.append(i)
+                other.append(part)
+        for i, word in zip(at, self.words(words)):
+            aligned[i] = word
+        for i, tail in zip(at_tail, self.tails(tails)):
+            word = aligned[i]
+            if word and tail:
+                groups, links, *numbers = zip(word, tail)
+                aligned[i] = (";".join(groups), b"".join(links), *map(sum, numbers))
+            else:
+                aligned[i] = None
+        for i, whole in zip(at_other, self.align_tokens(other, self.encode_all(other))):
+            aligned[i] = whole
+        return aligned
 
-    def align_parts(self, parts: list[str]) -> list[tuple | None]:
+    def align_words(self, words: list[str]) -> list[tuple | None]:
+        return self.align_tokens(words, self.encode_words(words))
+
+    def align_tails(self, tails: list[str]) -> list[tuple | None]:
+        """``align_tokens`` of what follows a word, without the word."""
+        parts = [STEM + tail for tail in tails]
+        found = self.align_tokens(parts, self.encode_all(parts))
+        return [
+            part and (part[0].split(";", 1)[1], part[1][16:], *(number - 1 for number in part[2:])) for part in found
+        ]
+
+    def align_tokens(self, parts: list[str], tokens_a: list[list[int]]) -> list[tuple | None]:
         """``(groups, links, tokens of A, tokens of B, number of groups, number of links)`` of each part.
 
-        ``links`` packs each pair of ids with how often it is linked. A part has
-        None where either tokenizer does not give back its bytes.
+        ``tokens_a`` are A's ids of the parts. ``links`` packs each pair of ids with
+        how often it is linked. A part has None where either tokenizer does not give
+        back its bytes.
         """
         bytes_a, bytes_b = self.bytes_a, self.bytes_b
         space = [self.b.piece_to_id(SPACE)]  # a text's last space, which encodes to nothing on its own
         aligned: list = [None] * len(parts)
         same, a, b, sizes = [], [], [], []
-        for i, (part, ids_a, ids_b) in enumerate(
-            zip(parts, self.encode_a(parts), self.b.encode(parts, num_threads=1))
-        ):
+        for i, (part, ids_a, ids_b) in enumerate(zip(parts, tokens_a, self.b.encode(parts, num_threads=1))):
             text, ids_b = b" " + part.encode("utf-8", "replace"), ids_b or space
             if text == b"".join([bytes_a[i] for i in ids_a]) == b"".join([bytes_b[i] for i in ids_b]):
                 same.append(i)
@@ -165,11 +197,23 @@ class TokenPairing:
 
     def __call__(self, text: str | None) -> list[tuple]:
         """The aligned parts of space and text; none where either tokenizer does not give back its bytes."""
-        if not text:
-            return []
-        parts = PART.findall(" " + text) if text[0] == " " or WHITE_THEN_SPACE.search(text) else text.split(" ")
-        aligned = self.parts(parts)
-        return [] if None in aligned else aligned
+        return next(self.align_texts([text]))
+
+    def align_texts(self, texts: list[str | None]) -> Iterator[list[tuple]]:
+        """The aligned parts of each text; words new to this worker are aligned together."""
+        parts = [parts_of(text) for text in texts]
+        aligned, end = self.parts(list(chain.from_iterable(parts))), 0
+        for n in map(len, parts):
+            start, end = end, end + n
+            found = aligned[start:end]
+            yield [] if None in found else found
+
+
+def parts_of(text: str | None) -> list[str]:
+    """The text cut where both tokenizers end a token; see ``PART``."""
+    if not text:
+        return []
+    return PART.findall(" " + text) if text[0] == " " or WHITE_THEN_SPACE.search(text) else text.split(" ")
 
 
 def stretches(ends_a: np.ndarray, ends_b: np.ndarray) -> Iterator[tuple[int, int, int, int, bool]]:
@@ -235,15 +279,15 @@ def link_pairs(a: np.ndarray, b: np.ndarray, sizes_a: np.ndarray, sizes_b: np.nd
 class Block:
     """Aligned documents whose links share one list of distinct pairs."""
 
-    def __init__(self, number: int, pairing: TokenPairing):
-        self.number, self.pairing = number, pairing
+    def __init__(self, number: int):
+        self.number = number
         self.rows: list[tuple] = []
         self.pairs: list[np.ndarray] = []
         self.times: list[np.ndarray] = []
         self.n_links = 0
 
-    def add(self, doc_id: int | None, text: str | None) -> None:
-        groups, packed, *numbers = list(zip(*self.pairing(text))) or [()] * 6
+    def add(self, doc_id: int | None, parts: list[tuple]) -> None:
+        groups, packed, *numbers = list(zip(*parts)) or [()] * 6
         links = np.frombuffer(b"".join(packed), "int64").reshape(-1, 2)
         distinct, place = np.unique(links[:, 0], return_inverse=True)
         self.pairs.append(distinct)
@@ -266,6 +310,22 @@ class Block:
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
 
+def read_together(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list]]:
+    """The ids and texts of several documents at a time."""
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            raw = text.as_py()
+            ids.append(doc_id)
+            texts.append(raw and raw.decode("utf-8", "replace"))
+            size += len(raw or b"")
+            if size >= TEXT_TOGETHER:
+                yield ids, texts
+                ids, texts, size = [], [], 0
+    if ids:
+        yield ids, texts
+
+
 _PAIRINGS: dict[tuple[str, str], TokenPairing] = {}
 
 
@@ -286,16 +346,19 @@ def align(docs: DataFrame, path_a: str | None = None, path_b: str | None = None)
         if (path_a, path_b) not in _PAIRINGS:
             _PAIRINGS[path_a, path_b] = TokenPairing(path_a, path_b)
         pairing = _PAIRINGS[path_a, path_b]
-        block = Block(TaskContext.get().partitionId() << 32, pairing)
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                raw = text.as_py()
-                block.add(doc_id, raw and raw.decode("utf-8", "replace"))
-                if block.n_links >= BLOCK_LINKS:
-                    yield block.batch()
-                    block = Block(block.number + 1, pairing)
-        if block.rows:
-            yield block.batch()
+        block = Block(TaskContext.get().partitionId() << 32)
+        gc.disable()  # it would walk all remembered words, over and over, and there are no cycles to find
+        try:
+            for ids, texts in read_together(batches):
+                for doc_id, parts in zip(ids, pairing.align_texts(texts)):
+                    block.add(doc_id, parts)
+                    if block.n_links >= BLOCK_LINKS:
+                        yield block.batch()
+                        block = Block(block.number + 1)
+            if block.rows:
+                yield block.batch()
+        finally:
+            gc.enable()
 
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary")).mapInArrow(align_partition, SCHEMA)
 

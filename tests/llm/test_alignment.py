@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -105,6 +106,25 @@ def test_white_space_and_marks(tokenizers):
         assert ";".join(part[0] for part in parts) == joined, text
 
 
+def test_words_and_what_follows_them(tokenizers):
+    """A word is aligned once, whatever marks come behind it, and joined to them as the tokenizers would."""
+    folder = os.environ["TOKENIZER_DIR"]
+    pairing = alignment.TokenPairing(*(
+        os.path.join(folder, name) for name in (alignment.BYTE_VOCABULARY, alignment.PIECE_VOCABULARY)
+    ))
+    marks = [chr(c) for c in range(33, 127) if not chr(c).isalnum()] + ["\n", "²", "º", ".'"]
+    texts = [f"rope{m} Größe{m}{m} it{m}s x{m}\nThe{m}1 ª{m}" for m in marks]
+    for text, parts in zip(texts, pairing.align_texts(texts)):
+        joined = ";".join(",".join(map(str, i)) + "|" + ",".join(map(str, j)) for i, j in groups(*tokens(text, tokenizers)))
+        assert ";".join(part[0] for part in parts) == joined, text
+
+    encoded, b = [], pairing.b
+    pairing.b = SimpleNamespace(piece_to_id=b.piece_to_id, encode=lambda parts, **k: encoded.extend(parts) or b.encode(parts, **k))
+    pairing("anchor")
+    pairing("anchor, anchor; anchor.")
+    assert sum("anchor" in part for part in encoded) == 1
+
+
 def test_stretches_meet_wherever_both_end():
     draw = np.random.default_rng(5)
     for n in range(1, 200):
