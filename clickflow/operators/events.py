@@ -40,6 +40,8 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
 
     Returns ``topic, partition, offset, timestamp`` (or ``keep``) followed by
     ``user_id INT, product_id INT, action STRING, event_timestamp TIMESTAMP``.
+    The time passes through a one-element ``explode`` for the same reason as the
+    payload: filters and watermarks use it several times.
     """
     keep = POSITION_COLUMNS if keep is None else keep
     return with_payload(messages).select(
@@ -47,7 +49,7 @@ def decode_messages(messages: DataFrame, keep: list[str] | None = None) -> DataF
         F.col("event.user_id").alias("user_id"),
         F.col("event.product_id").alias("product_id"),
         F.col("event.action").alias("action"),
-        event_time(F.col("event.event_timestamp")).alias("event_timestamp"),
+        F.explode(F.array(event_time(F.col("event.event_timestamp")))).alias("event_timestamp"),
     )
 
 

@@ -3,6 +3,7 @@ from collections import Counter
 import brute
 from helpers import as_bag, load_rows, spark_bag
 
+from clickflow.functions.payload import ISO_TIME_PATTERN
 from clickflow.operators import events as E
 from clickflow.plans import topic, tutorial
 
@@ -113,3 +114,9 @@ def test_payload_edge_cases(spark):
         r = rows[i]
         ts = None if r["event_timestamp"] is None else str(r["event_timestamp"])
         assert (r["user_id"], r["product_id"], r["action"], ts) == want, cases[i][0]
+
+
+def test_a_filter_on_the_time_does_not_work_it_out_again(spark, capsys):
+    messages = spark.range(1).selectExpr("cast(cast(id AS STRING) AS BINARY) AS value")
+    E.decode_messages(messages, keep=[]).where("event_timestamp IS NULL OR second(event_timestamp) = 1").explain()
+    assert capsys.readouterr().out.count(ISO_TIME_PATTERN) == 1
