@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickflow.operators.events import EVENT_FIELDS, decode_messages
-from clickflow.session import ROCKSDB_PROVIDER, settings_of
+from clickflow.session import ROCKSDB_STATE, settings_of
 from clickflow.streaming import jobs
 from clickflow.streaming.sinks import append_parquet
 
@@ -73,7 +73,7 @@ def state_contents(spark: SparkSession, messages: DataFrame, checkpoint: str,
         # Run the batch so that every state store commits its version.
         df.write.format("noop").mode("overwrite").save()
 
-    with settings_of(spark, {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_PROVIDER}):
+    with settings_of(spark, ROCKSDB_STATE):
         query = jobs.each_batch(counts, consume, checkpoint, "available_now", "update")
     jobs.drain(query)
     meta = spark.read.format("state-metadata").load(checkpoint)
