@@ -148,7 +148,7 @@ def caught_up(plan: DataFrame, name: str, mode: str = "append", show: BatchFn |
     def run() -> StreamingQuery:
         log = replay_safe_parquet(location, "micro_batch")
         with settings_of(spark, settings):
-            return jobs.each_batch(plan, fan_out(show, log) if show else log, checkpoint, "available_now", mode)
+            return jobs.each_batch(plan, fan_out(log, show) if show else log, checkpoint, "available_now", mode)
 
     drain_whole(spark, run, stop_after)
     return latest_writes(spark.read.parquet(location), "micro_batch").drop("micro_batch")

@@ -157,9 +157,9 @@ def upsert_job(counts: DataFrame, sink: BatchFn, checkpoint: str, trigger: str |
     def each(df: DataFrame, batch_id: int) -> None:
         df.persist()
         try:
+            sink(df, batch_id)  # first, since printing alone would compute one part of the batch on its own
             if show:
                 print_batch(df, batch_id)
-            sink(df, batch_id)
         finally:
             df.unpersist()
 
@@ -251,6 +251,16 @@ def first_seen_stream(prepared: DataFrame) -> DataFrame:
     return prepared.dropDuplicates(["action"])
 
 
+def known_of_action(timed: DataFrame, action: str) -> DataFrame:
+    """Events of one action with a user, product and time, under a watermark that follows every event.
+
+    A filter on other columns alone would move below the watermark, which would
+    then wait for this action.
+    """
+    known = (F.col("action") == action) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+    return timed.where(F.when(known, F.col("event_timestamp")).isNotNull())
+
+
 def view_purchase_stream(messages: DataFrame, within: str = "10 minutes", delay: str = "10 minutes") -> DataFrame:
     """``view_purchase_pairs`` of a stream of messages."""
     return view_purchase_pairs(decode_messages(messages, keep=[]), within, delay)
@@ -263,13 +273,12 @@ def view_purchase_pairs(events: DataFrame, within: str = "10 minutes", delay: st
     join state older than the watermark is dropped; pairs are emitted once,
     in append mode.
     """
-    known = events.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
-    deduped = known.withWatermark("event_timestamp", delay).dropDuplicates(EVENT_FIELDS)
-    views = deduped.where(F.col("action") == "view").select(
+    timed = events.withWatermark("event_timestamp", delay)
+    views = known_of_action(timed, "view").dropDuplicates(EVENT_FIELDS).select(
         F.col("user_id").alias("v_user"), F.col("product_id").alias("v_product"),
         F.col("event_timestamp").alias("view_time"),
     )
-    purchases = deduped.where(F.col("action") == "purchase").select(
+    purchases = known_of_action(timed, "purchase").dropDuplicates(EVENT_FIELDS).select(
         "user_id", "product_id", F.col("event_timestamp").alias("purchase_time"),
     )
     cond = (
@@ -288,17 +297,10 @@ def abandoned_carts(events: DataFrame, within: str = "30 minutes", delay: str =
     comes out, once, when the watermark has passed its last moment.
     """
     timed = events.withWatermark("event_timestamp", delay)
-
-    def of_action(action: str) -> DataFrame:
-        # The watermark follows every event. A filter on other columns alone
-        # would move below it, and the watermark would wait for this action.
-        known = (F.col("action") == action) & F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
-        return timed.where(F.when(known, F.col("event_timestamp")).isNotNull())
-
-    carts = of_action("add_to_cart").dropDuplicates(EVENT_FIELDS).select(
+    carts = known_of_action(timed, "add_to_cart").dropDuplicates(EVENT_FIELDS).select(
         "user_id", "product_id", F.col("event_timestamp").alias("cart_time")
     )
-    purchases = of_action("purchase").select(
+    purchases = known_of_action(timed, "purchase").select(
         F.col("user_id").alias("p_user"), F.col("product_id").alias("p_product"),
         F.col("event_timestamp").alias("purchase_time"),
     )

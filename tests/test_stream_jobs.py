@@ -130,3 +130,13 @@ def test_a_large_batch_stays_spread_over_tasks(spark, tmp_path):
     with settings_of(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
         rows = sinks.latest_writes(spark.read.parquet(log))
         assert sorted(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()) == [2000] * 4
+
+
+def test_only_views_and_purchases_reach_the_dedup_state(spark, capsys):
+    events = spark.readStream.format("rate").load().selectExpr(
+        "int(value) AS user_id", "int(value) AS product_id", "string(value) AS action", "timestamp AS event_timestamp"
+    )
+    jobs.view_purchase_pairs(events).explain()
+    sides = capsys.readouterr().out.split("StreamingDeduplicate [")[1:]
+    assert len(sides) == 2
+    assert all(f"= {action})" in side for action, side in zip(("purchase", "view"), sides))
