@@ -108,17 +108,18 @@ def changed_counts(first: DataFrame, products: DataFrame, size: str = JOB_WINDOW
 
 def activity_change_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The changed window counts each batch of the live job upserts."""
-    return streamed_changes(backlog.archived_topic(spark, base_dir), read_table(spark, base_dir, "products"))
+    events = backlog.decoded_topic(backlog.archived_topic(spark, base_dir))
+    return streamed_changes(events, job_marks(events), read_table(spark, base_dir, "products"))
 
 
-def job_marks(messages: DataFrame) -> DataFrame:
+def job_marks(events: DataFrame) -> DataFrame:
     """The batch and the watermark of each of the job's trigger slots."""
-    return backlog.slot_marks(messages, JOB_TRIGGER_SECONDS, JOB_DELAY)
+    return backlog.slot_marks(events, JOB_TRIGGER_SECONDS, JOB_DELAY)
 
 
-def streamed_changes(messages: DataFrame, products: DataFrame) -> DataFrame:
-    """The change feed of a stream of messages."""
-    return named_changes(backlog.admitted_stream(messages, job_marks(messages), JOB_TRIGGER_SECONDS), products)
+def streamed_changes(events: DataFrame, marks: DataFrame, products: DataFrame) -> DataFrame:
+    """The change feed of a stream of decoded events, over the trigger slots in ``marks``."""
+    return named_changes(backlog.admitted_stream(events, marks, JOB_TRIGGER_SECONDS), products)
 
 
 def named_changes(events: DataFrame, products: DataFrame, stop_after: int | None = None) -> DataFrame:
@@ -127,16 +128,17 @@ def named_changes(events: DataFrame, products: DataFrame, stop_after: int | None
     return name_products(changes, products).select("batch_id", *ACTIVITY_COLUMNS)
 
 
-def run_activity_job(messages: DataFrame, products: DataFrame, name: str, trigger: str = "available_now") -> None:
-    """Run the deployed job over a stream of messages until it has caught up, upserting into the live table ``name``.
+def run_activity_job(events: DataFrame, marks: DataFrame, products: DataFrame, name: str,
+                     trigger: str = "available_now") -> None:
+    """Run the deployed job over a stream of decoded events until it has caught up, upserting into the live table ``name``.
 
     Each micro-batch counts in the stream's state, prints changed rows and merges
     them into the table. A key with a null part matches nothing, so the table gets
     a row for every trigger slot that changed it; as a micro-batch of a backlog
     spans many slots, these rows come from a second stream, over such keys only.
     """
-    spark = messages.sparkSession
-    admitted = backlog.admitted_stream(messages, job_marks(messages), JOB_TRIGGER_SECONDS)
+    spark = events.sparkSession
+    admitted = backlog.admitted_stream(events, marks, JOB_TRIGGER_SECONDS)
     is_whole = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("action").isNotNull()
     counts = jobs.named_counts(admitted.where(is_whole).select(*EVENT_FIELDS), products, JOB_DELAY, JOB_WINDOW)
     checkpoint = new_location(spark, "activity-checkpoint")
@@ -151,9 +153,9 @@ def activity_stream(spark: SparkSession, base_dir: str, name: str = "streamed_ac
     latest count; a key with a null part never matches and keeps one row per
     batch that changed it.
     """
-    messages = backlog.archived_topic(spark, base_dir)
+    events = backlog.decoded_topic(backlog.archived_topic(spark, base_dir))
     create_live_table(spark, name)
-    run_activity_job(messages, read_table(spark, base_dir, "products"), name, f"{JOB_TRIGGER_SECONDS} seconds")
+    run_activity_job(events, job_marks(events), read_table(spark, base_dir, "products"), name, f"{JOB_TRIGGER_SECONDS} seconds")
     return spark.table(name)
 
 
@@ -200,16 +202,17 @@ def activity_from_latest(messages: DataFrame, products: DataFrame, started_at, n
     ``kafka_options(..., starting_offsets="latest")``.
     """
     spark = messages.sparkSession
+    events = backlog.decoded_topic(messages.where(F.col("timestamp") > F.lit(started_at)))
     create_live_table(spark, name)
-    run_activity_job(messages.where(F.col("timestamp") > F.lit(started_at)), products, name)
+    run_activity_job(events, job_marks(events), products, name)
     return spark.table(name)
 
 
 def live_activity_table(spark: SparkSession, base_dir: str, name: str = "live_activity") -> DataFrame:
     """The named activity table, from its stored rows, after the job has merged every batch into it."""
-    messages = backlog.archived_topic(spark, base_dir)
+    events = backlog.decoded_topic(backlog.archived_topic(spark, base_dir))
     create_live_table(spark, name, read_table(spark, base_dir, "activity_counts"))
-    run_activity_job(messages, read_table(spark, base_dir, "products"), name)
+    run_activity_job(events, job_marks(events), read_table(spark, base_dir, "products"), name)
     return spark.table(name)
 
 
@@ -219,24 +222,24 @@ def restore_activity_table(spark: SparkSession, base_dir: str, moment: str = "20
 
     The undone versions stay readable (``read_live_version``) and can be restored in turn.
     """
-    messages, products = backlog.archived_topic(spark, base_dir), read_table(spark, base_dir, "products")
+    events, products = backlog.decoded_topic(backlog.archived_topic(spark, base_dir)), read_table(spark, base_dir, "products")
+    marks = job_marks(events)
     create_live_table(spark, name, read_table(spark, base_dir, "activity_counts"))
     before_job = last_version(spark, name)
-    run_activity_job(messages, products, name)
-    replace_live(activity_at(messages, products, read_live_version(spark, name, before_job), moment), name)
+    run_activity_job(events, marks, products, name)
+    replace_live(activity_at(events, marks, products, read_live_version(spark, name, before_job), moment), name)
     return spark.table(name)
 
 
-def activity_at(messages: DataFrame, products: DataFrame, start: DataFrame, moment: str) -> DataFrame:
+def activity_at(events: DataFrame, marks: DataFrame, products: DataFrame, start: DataFrame, moment: str) -> DataFrame:
     """The table that began as ``start``, after all batches of the job whose trigger slot had ended at ``moment``.
 
     A merge of a backlog spans many slots, so the counts are taken from the
-    changes of each slot up to then; later messages are not counted.
+    changes of each slot up to then; later events are not counted.
     """
     slot_end = (F.col("slot") + 1) * F.lit(JOB_TRIGGER_SECONDS * MICROS)
-    ended = job_marks(messages).where(slot_end <= F.unix_micros(F.lit(moment).cast("timestamp")))
-    changes = named_changes(backlog.admitted_stream(messages, ended, JOB_TRIGGER_SECONDS), products)
-    return merge_counts(start, fold_changes(changes))
+    ended = marks.where(slot_end <= F.unix_micros(F.lit(moment).cast("timestamp")))
+    return merge_counts(start, fold_changes(streamed_changes(events, ended, products)))
 
 
 def activity_job_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,9 +249,9 @@ def activity_job_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repair_late_counts(spark: SparkSession, base_dir: str, name: str = "repaired_activity") -> DataFrame:
     """Keys that the live job undercounted as it dropped late events; the named table gets their full counts."""
-    messages = backlog.archived_topic(spark, base_dir)
+    events = backlog.decoded_topic(backlog.archived_topic(spark, base_dir))
     create_live_table(spark, name)
-    run_activity_job(messages, read_table(spark, base_dir, "products"), name)
+    run_activity_job(events, job_marks(events), read_table(spark, base_dir, "products"), name)
     repairs = stored(undercounted(spark.table(name), activity_batch(spark, base_dir)), "count-repairs")
     merge_into_live(repairs, name)
     return repairs
@@ -281,8 +284,9 @@ def compare_restarted_job(messages: DataFrame, products: DataFrame, stop_after:
     ``resumed_rows`` and ``resumed_counts`` those of the run that stopped after
     ``stop_after`` micro-batches, ``differing`` the rows that only one run has.
     """
-    marks = job_marks(messages)
-    admitted = backlog.admitted_stream(messages, marks, JOB_TRIGGER_SECONDS)
+    events = decode_messages(messages, keep=["timestamp"])  # not stored, which would cut the micro-batches anew
+    marks = job_marks(events)
+    admitted = backlog.admitted_stream(events, marks, JOB_TRIGGER_SECONDS)
 
     def changes(stop: int | None) -> DataFrame:
         return stored(named_changes(admitted, products, stop), "activity-changes")

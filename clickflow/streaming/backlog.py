@@ -10,6 +10,9 @@ since it lags behind the slots' own, drops nothing more. That holds while files
 come in broker-time order, so larger archives are put in that order first, and a
 stream that drops a row all the same fails. Results do not depend on how the
 backlog is cut into files and micro-batches, nor on stops and restarts.
+
+Parsing payloads takes longer than all that follows. Where several streams read the
+same messages, one stream decodes them first and stores the events (``decoded_topic``).
 """
 
 from __future__ import annotations
@@ -21,12 +24,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from clickflow.functions.payload import event_time, floor_div
-from clickflow.operators.events import EVENT_FIELDS, decode_messages, prepared_from_messages, with_payload
+from clickflow.functions.payload import floor_div
+from clickflow.operators.events import EVENT_FIELDS, decode_messages, prepared_from_messages
 from clickflow.operators.joins import size_checked_broadcast
 from clickflow.operators.windows import flatten_window
 from clickflow.session import STATEFUL_STREAM, new_location, settings_of, use_utc
-from clickflow.sources.tables import stored, table_path
+from clickflow.sources.tables import read_table_stream, stored, table_path
 from clickflow.sources.topic import file_topic_stream
 from clickflow.streaming import jobs
 from clickflow.streaming.progress import progress_table
@@ -36,17 +39,31 @@ from clickflow.streaming.slots import logged_slots, numbered
 
 # Archived files per micro-batch: bounds what one batch holds, whatever the backlog.
 FILES_PER_BATCH = 256
+# Decoded events per stored file: with the above, it bounds what a micro-batch of them holds.
+EVENTS_PER_FILE = 1_000_000
+EVENTS_DDL = "timestamp TIMESTAMP, user_id INT, product_id INT, action STRING, event_timestamp TIMESTAMP"
 
 
 def archived_topic(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored topic as a stream from its earliest message."""
     use_utc(spark)
-    path = table_path(base_dir, "messages")
-    messages = spark.read.parquet(path)
-    files = len(messages.inputFiles())
-    if files > FILES_PER_BATCH and not is_in_time_order(messages):
-        path = in_time_order(messages, files)
-    return file_topic_stream(spark, path, FILES_PER_BATCH)
+    return file_topic_stream(spark, ordered_files(spark, table_path(base_dir, "messages")), FILES_PER_BATCH)
+
+
+def decoded_topic(messages: DataFrame) -> DataFrame:
+    """The events of a stream's backlog with their broker time, decoded and stored once, as a stream."""
+    spark = messages.sparkSession
+    path, checkpoint = new_location(spark, "decoded-topic"), new_location(spark, "decoded-topic-checkpoint")
+    events = decode_messages(messages, keep=["timestamp"])
+    jobs.drain(jobs.file_sink(events, path, checkpoint, "available_now", rows_per_file=EVENTS_PER_FILE))
+    return read_table_stream(spark, ordered_files(spark, path, EVENTS_DDL), EVENTS_DDL, FILES_PER_BATCH)
+
+
+def ordered_files(spark: SparkSession, path: str, schema: str | None = None) -> str:
+    """``path``, or a copy in broker-time order if it needs several micro-batches and its files are in another order."""
+    rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    files = len(rows.inputFiles())
+    return in_time_order(rows, files) if files > FILES_PER_BATCH and not is_in_time_order(rows) else path
 
 
 def is_in_time_order(messages: DataFrame) -> bool:
@@ -98,22 +115,22 @@ def drain_whole(spark: SparkSession, start: Callable[[], StreamingQuery], stop_a
 def slot_times(excluded_user: int | None) -> Callable[[DataFrame], DataFrame]:
     """A report of each slot's greatest event time, without one user's events."""
 
-    def report(messages: DataFrame) -> DataFrame:
-        time = event_time(F.col("event.event_timestamp"))
+    def report(events: DataFrame) -> DataFrame:
+        time = F.col("event_timestamp")
         if excluded_user is not None:
-            time = F.when(F.col("event.user_id") != excluded_user, time)
-        return with_payload(messages).groupBy("slot").agg(F.max(time).alias("event_timestamp"))
+            time = F.when(F.col("user_id") != excluded_user, time)
+        return events.groupBy("slot").agg(F.max(time).alias("event_timestamp"))
 
     return report
 
 
-def slot_marks(messages: DataFrame, seconds: int, delay: str, excluded_user: int | None = None) -> DataFrame:
+def slot_marks(events: DataFrame, seconds: int, delay: str, excluded_user: int | None = None) -> DataFrame:
     """``(batch_id, slot, late_us)``: each slot's batch and the watermark that it filters with.
 
-    One row per slot that has messages, so the size follows the time covered,
+    ``events`` is a stream of decoded events with their broker time. One row per slot that has messages, so the size follows the time covered,
     not the traffic.
     """
-    log = logged_slots(messages, slot_times(excluded_user), seconds)
+    log = logged_slots(events, slot_times(excluded_user), seconds)
     numbers = numbered(log)
     late = watermarks(numbers, log.join(numbers, "slot"), duration_seconds(delay))
     return stored(numbers.join(late, "batch_id"), "slot-marks")
@@ -124,10 +141,15 @@ def with_marks(messages: DataFrame, marks: DataFrame, seconds: int) -> DataFrame
     return messages.withColumn("slot", slot_of(F.col("timestamp"), seconds)).join(size_checked_broadcast(marks), "slot")
 
 
-def admitted_stream(messages: DataFrame, marks: DataFrame, seconds: int) -> DataFrame:
+def admitted_stream(events: DataFrame, marks: DataFrame, seconds: int) -> DataFrame:
     """Decoded events that were not late in their slot's batch, with its ``batch_id``."""
-    decoded = decode_messages(with_marks(messages, marks, seconds), keep=["batch_id", "late_us"])
-    return decoded.where(~is_late()).select("batch_id", *EVENT_FIELDS)
+    return with_marks(events, marks, seconds).where(~is_late()).select("batch_id", *EVENT_FIELDS)
+
+
+def admitted_events(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
+    """The events of a stream of messages that were not late, decoded once."""
+    events = decoded_topic(messages)
+    return admitted_stream(events, slot_marks(events, seconds, delay), seconds).select(*EVENT_FIELDS)
 
 
 def caught_up(plan: DataFrame, name: str, mode: str = "append", show: BatchFn | None = print_batch,
@@ -194,19 +216,19 @@ def message_accounts(messages: DataFrame, seconds: int, delay: str, size: str) -
     ``messages``. ``changed_rows`` is the number of window counts that the batch
     changed. Shares of each slot are logged while the streams run, safe against replays.
     """
-    marks = slot_marks(messages, seconds, delay)
+    events = decoded_topic(messages)
+    marks = slot_marks(events, seconds, delay)
 
     def report(batch: DataFrame) -> DataFrame:
-        decoded = decode_messages(batch.join(size_checked_broadcast(marks), "slot"), keep=["slot", "late_us"])
-        return decoded.groupBy("slot").agg(
+        return batch.join(size_checked_broadcast(marks), "slot").groupBy("slot").agg(
             F.count("*").alias("messages"), F.count_if(F.col("event_timestamp").isNull()).alias("undated"),
             F.count_if(is_late()).alias("late"),
         )
 
-    log = logged_slots(messages, report, seconds)
+    log = logged_slots(events, report, seconds)
     read = log.groupBy("slot").agg(*[F.sum(c).alias(c) for c in ("messages", "undated", "late")])
     keys = ["batch_id", "user_id", "product_id", "action", "window_start"]
-    counted = counted_events(admitted_stream(messages, marks, seconds), delay, size).groupBy(*keys).count()
+    counted = counted_events(admitted_stream(events, marks, seconds), delay, size).groupBy(*keys).count()
     per_batch = counted.groupBy("batch_id").agg(F.sum("count").alias("counted"), F.count("*").alias("changed_rows"))
     accounts = read.join(marks, "slot").join(per_batch, "batch_id", "left").fillna(0, ["counted", "changed_rows"])
     return accounts.select(
@@ -218,19 +240,19 @@ def message_accounts(messages: DataFrame, seconds: int, delay: str, size: str) -
 
 def distinct_admitted(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
     """Distinct events that were not late; those without a time are never late."""
-    events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds).select(*EVENT_FIELDS)
+    events = admitted_events(messages, seconds, delay)
     return caught_up(events.withWatermark("event_timestamp", delay).dropDuplicates(EVENT_FIELDS), "distinct-events")
 
 
 def late_drops(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
     """``(batch_id, slot_start, messages, dropped)``: what each batch read and left out as late."""
-    marks = slot_marks(messages, seconds, delay)
+    events = decoded_topic(messages)
+    marks = slot_marks(events, seconds, delay)
 
     def report(batch: DataFrame) -> DataFrame:
-        decoded = decode_messages(batch.join(size_checked_broadcast(marks), "slot"), keep=["slot", "late_us"])
-        return decoded.groupBy("slot").agg(F.count("*").alias("messages"), F.count_if(is_late()).alias("dropped"))
+        return batch.join(size_checked_broadcast(marks), "slot").groupBy("slot").agg(F.count("*").alias("messages"), F.count_if(is_late()).alias("dropped"))
 
-    log = logged_slots(messages, report, seconds)
+    log = logged_slots(events, report, seconds)
     totals = log.groupBy("slot").agg(F.sum("messages").alias("messages"), F.sum("dropped").alias("dropped"))
     return totals.join(marks, "slot").select(
         "batch_id", F.timestamp_micros(F.col("slot") * F.lit(seconds * MICROS)).alias("slot_start"),
@@ -240,20 +262,20 @@ def late_drops(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
 
 def view_purchases(messages: DataFrame, within: str, seconds: int, delay: str) -> DataFrame:
     """Purchases joined, stream to stream, with the same user's views of the product shortly before."""
-    events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds)
-    return caught_up(jobs.view_purchase_pairs(events.select(*EVENT_FIELDS), within, delay), "view-purchases")
+    events = admitted_events(messages, seconds, delay)
+    return caught_up(jobs.view_purchase_pairs(events, within, delay), "view-purchases")
 
 
 def abandoned_carts(messages: DataFrame, within: str, seconds: int, delay: str) -> DataFrame:
     """Cart adds without a purchase in time, as far as the backlog decides them."""
-    events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds).select(*EVENT_FIELDS)
+    events = admitted_events(messages, seconds, delay)
     return caught_up(jobs.abandoned_carts(events, within, delay), "abandoned-carts", settle=True)
 
 
 def republished(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
     """``(key, value)`` of the clean topic: complete events that were not late, each once."""
     spark = messages.sparkSession
-    events = admitted_stream(messages, slot_marks(messages, seconds, delay), seconds).select(*EVENT_FIELDS)
+    events = admitted_events(messages, seconds, delay)
     clean = events.dropna().withWatermark("event_timestamp", delay).dropDuplicates(EVENT_FIELDS)
     topic = new_location(spark, "clean-topic")
     checkpoint = new_location(spark, "clean-topic-checkpoint")
@@ -263,7 +285,7 @@ def republished(messages: DataFrame, seconds: int, delay: str) -> DataFrame:
 
 def tumbling_counts(messages: DataFrame, seconds: int, delay: str, size: str, excluded_user: int = 1) -> DataFrame:
     """Prepared events per product, action and window; a window takes rows until the watermark passes its end."""
-    marks = slot_marks(messages, seconds, delay, excluded_user)
+    marks = slot_marks(decode_messages(messages, keep=["timestamp"]), seconds, delay, excluded_user)
     events = prepared_from_messages(with_marks(messages, marks, seconds), excluded_user, ["late_us"])
     width = duration_seconds(size) * MICROS
     window_end = (floor_div(F.unix_micros("event_timestamp"), width) + 1) * F.lit(width)
@@ -278,7 +300,7 @@ def tumbling_counts(messages: DataFrame, seconds: int, delay: str, size: str, ex
 
 def first_per_action(messages: DataFrame, seconds: int, delay: str = "0 seconds") -> DataFrame:
     """One prepared event per distinct action, from the first batch that has one. The state is kept forever."""
-    marks = slot_marks(messages, seconds, delay)
+    marks = slot_marks(decode_messages(messages, keep=["timestamp"]), seconds, delay)
     events = prepared_from_messages(with_marks(messages, marks, seconds), keep_cols=["batch_id"])
     event = F.struct("batch_id", "user_id", "product_id", "event_timestamp", "minute", "second")
     first = events.groupBy("action").agg(F.min_by(event, "batch_id").alias("event"))

@@ -190,10 +190,10 @@ def each_batch(df: DataFrame, fn: BatchFn, checkpoint: str | None, trigger: str
 
 
 def file_sink(df: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
-              partition_by: list[str] | None = None) -> StreamingQuery:
-    """Append rows as Parquet files; the sink's own log of committed files
-    makes the output exactly once across restarts."""
-    writer = df.writeStream.format("parquet").outputMode("append")
+              partition_by: list[str] | None = None, rows_per_file: int = 0) -> StreamingQuery:
+    """Append rows as Parquet files, of at most ``rows_per_file`` rows if given; the sink's
+    own log of committed files makes the output exactly once across restarts."""
+    writer = df.writeStream.format("parquet").outputMode("append").option("maxRecordsPerFile", rows_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     return start(writer, trigger, checkpoint, path=path)

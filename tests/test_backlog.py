@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from clickflow.schemas import MESSAGE_DDL
 from clickflow.session import settings_of
 from clickflow.sources.topic import file_topic_stream, new_files_only
 from clickflow.streaming import backlog
@@ -75,3 +76,18 @@ def test_a_stream_from_the_latest_file(spark, tmp_path):
             "checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
         query.awaitTermination(300)
         assert spark.read.parquet(str(tmp_path / "out")).count() == added
+
+
+def test_a_topic_is_decoded_into_files_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(backlog, "EVENTS_PER_FILE", 2)
+    value = "{'user_id': 7, 'product_id': 8, 'action': 'view', 'event_timestamp': '2024-01-01T00:00:00'}"
+    row = f"(NULL, CAST(\"{value}\" AS BINARY), 'clicks', 0, 1L, timestamp'2024-01-01 00:00:01', 1)"
+    messages = spark.sql(f"SELECT * FROM VALUES {', '.join([row] * 5)}").toDF(*[c.split()[0] for c in MESSAGE_DDL.split(", ")])
+    messages.coalesce(1).write.parquet(str(tmp_path / "messages.parquet"))
+    events = backlog.decoded_topic(backlog.archived_topic(spark, str(tmp_path)))
+    query = events.selectExpr("*", "_metadata.file_path AS file").writeStream.format("parquet").option(
+        "path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start()
+    query.awaitTermination(300)
+    found = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(r["count"] for r in found.groupBy("file").count().collect()) == [1, 2, 2]
+    assert [tuple(r) for r in found.select("user_id", "product_id", "action").collect()] == [(7, 8, "view")] * 5
