@@ -17,6 +17,7 @@ same messages, one stream decodes them first and stores the events (``decoded_to
 
 from __future__ import annotations
 
+import math
 import time
 from collections.abc import Callable
 
@@ -42,6 +43,8 @@ FILES_PER_BATCH = 256
 # Decoded events per stored file: with the above, it bounds what a micro-batch of them holds.
 EVENTS_PER_FILE = 1_000_000
 EVENTS_DDL = "timestamp TIMESTAMP, user_id INT, product_id INT, action STRING, event_timestamp TIMESTAMP"
+# Window counts that one task puts together. Each brings the times of its events along.
+WINDOWS_PER_TASK = 500_000
 
 
 def archived_topic(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,6 +179,12 @@ def caught_up(plan: DataFrame, name: str, mode: str = "append", show: BatchFn |
     return latest_writes(spark.read.parquet(location), "micro_batch").drop("micro_batch")
 
 
+def dealt_by(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Stored window counts dealt out by key, to more tasks than the session's setting if they are many."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, math.ceil(rows.count() / WINDOWS_PER_TASK)), *keys)
+
+
 def counted_events(events: DataFrame, delay: str, size: str, stop_after: int | None = None) -> DataFrame:
     """``(user_id, product_id, action, window_start, window_end, before, batch_id)``: each distinct event with its first batch.
 
@@ -192,7 +201,7 @@ def counted_events(events: DataFrame, delay: str, size: str, stop_after: int | N
     )
     log = flatten_window(caught_up(held, "slot-changes", "update", show=None, stop_after=stop_after))
     keys += ["window_start", "window_end"]
-    latest = log.groupBy(*keys).agg(F.max_by("seen", F.size("seen")).alias("seen"))
+    latest = dealt_by(log, keys[:-1]).groupBy(*keys).agg(F.max_by("seen", F.size("seen")).alias("seen"))
     # A repeated event counts in its first batch: the first of equal times, in order.
     in_order = latest.withColumn("seen", F.array_sort("seen"))
     first = "filter(seen, (s, i) -> i = 0 OR seen[greatest(i - 1, 0)].event_timestamp <> s.event_timestamp)"

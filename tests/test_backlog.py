@@ -91,3 +91,9 @@ def test_a_topic_is_decoded_into_files_of_bounded_size(spark, tmp_path, monkeypa
     found = spark.read.parquet(str(tmp_path / "out"))
     assert sorted(r["count"] for r in found.groupBy("file").count().collect()) == [1, 2, 2]
     assert [tuple(r) for r in found.select("user_id", "product_id", "action").collect()] == [(7, 8, "view")] * 5
+
+
+def test_many_window_counts_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(backlog, "WINDOWS_PER_TASK", 10)
+    assert backlog.dealt_by(spark.range(200), ["id"]).rdd.getNumPartitions() == 20
+    assert backlog.dealt_by(spark.range(20), ["id"]).rdd.getNumPartitions() == 8
