@@ -140,7 +140,7 @@ def run_activity_job(events: DataFrame, marks: DataFrame, products: DataFrame, n
     spark = events.sparkSession
     admitted = backlog.admitted_stream(events, marks, JOB_TRIGGER_SECONDS)
     is_whole = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("action").isNotNull()
-    counts = jobs.named_counts(admitted.where(is_whole).select(*EVENT_FIELDS), products, JOB_DELAY, JOB_WINDOW)
+    counts = jobs.on_time_counts(admitted.where(is_whole).select(*EVENT_FIELDS), products, JOB_DELAY, JOB_WINDOW)
     checkpoint = new_location(spark, "activity-checkpoint")
     backlog.drain_whole(spark, lambda: jobs.upsert_job(counts, merge_into_table(name), checkpoint, trigger))
     merge_into_live(named_changes(admitted.where(~is_whole), products), name)

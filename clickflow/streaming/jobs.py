@@ -131,6 +131,22 @@ def named_counts(events: DataFrame, products: DataFrame, delay: str = "10 minute
     return enrich(flat, products, "left").select(*ACTIVITY_COLUMNS)
 
 
+def on_time_counts(events: DataFrame, products: DataFrame, delay: str = "10 minutes",
+                   size: str = "10 minutes") -> DataFrame:
+    """``named_counts`` of events without late ones, which takes one state instead of two.
+
+    Each window's state holds the distinct times of its events, so every event is
+    shuffled, looked up and stored once. A window stays open longer than the
+    dedup of ``named_counts`` would take an event: leave out late events before.
+    """
+    counts = (
+        events.withWatermark("event_timestamp", delay)
+        .groupBy("user_id", "product_id", "action", F.window("event_timestamp", size).alias("window"))
+        .agg(F.size(F.collect_set("event_timestamp")).cast("bigint").alias("count"))
+    )
+    return enrich(flatten_window(counts), products, "left").select(*ACTIVITY_COLUMNS)
+
+
 def activity_job(
     messages: DataFrame,
     products: DataFrame,

@@ -140,3 +140,23 @@ def test_only_views_and_purchases_reach_the_dedup_state(spark, capsys):
     sides = capsys.readouterr().out.split("StreamingDeduplicate [")[1:]
     assert len(sides) == 2
     assert all(f"= {action})" in side for action, side in zip(("purchase", "view"), sides))
+
+
+def test_events_on_time_are_counted_with_one_state(spark, tmp_path):
+    """Repeats count once, within a micro-batch and across them, as they do with a dedup of their own."""
+    minutes = [[1, 1, 2, 11], [1, 3, None, 11]]
+    for i, batch in enumerate(minutes):
+        times = ", ".join("(NULL)" if m is None else f"(timestamp'2024-01-01 00:{m:02}:00')" for m in batch)
+        rows = spark.sql(f"SELECT 7 AS user_id, 8 AS product_id, 'view' AS action, t AS event_timestamp FROM VALUES {times} AS v(t)")
+        rows.coalesce(1).write.mode("append").parquet(str(tmp_path / "events"))
+    spark.sql("SELECT 8L AS product_id, 'lamp' AS product_name").write.parquet(str(tmp_path / "products"))
+    products = spark.read.parquet(str(tmp_path / "products"))
+    found = {}
+    for counts in (jobs.on_time_counts, jobs.named_counts):
+        events = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "events"))
+        log = str(tmp_path / counts.__name__)
+        query = jobs.drain(jobs.upsert_job(counts(events, products), sinks.upsert_change_log(log), f"{log}-checkpoint", "available_now", False))
+        found[counts] = len(query.lastProgress["stateOperators"]), spark_bag(sinks.read_upserted(spark, log))
+    assert found[jobs.on_time_counts][0] == 1
+    assert found[jobs.on_time_counts][1] == found[jobs.named_counts][1]
+    assert sorted(row[-1] for row in found[jobs.on_time_counts][1]) == [1, 3]
